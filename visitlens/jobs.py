@@ -148,7 +148,8 @@ def page_transitions(spark, data_dir) -> DataFrame:
 
 
 def jumps_in_flow(spark, data_dir, flow=SAMPLE_FLOW) -> DataFrame:
-    return flows.jumps_in_flow(flows.page_transitions(_wh(spark, data_dir).visit_actions()), flow)
+    jumps = flows.jumps_in_flow(flows.page_transitions(_wh(spark, data_dir).visit_actions()), flow)
+    return jumps.select("action_id", "session_id", "from_page", "to_page")
 
 
 def page_visit_counts(spark, data_dir, flow=SAMPLE_FLOW) -> DataFrame:

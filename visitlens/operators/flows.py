@@ -245,7 +245,7 @@ def flow_funnel(actions: DataFrame, flow: Sequence[int], order: str = TIME_ORDER
     )
     depth = (
         votes.groupBy("session_id", (F.col("pos") - F.col("j")).alias("start"))
-        .agg(F.bit_or(F.shiftleft(F.lit(1).cast("bigint"), F.col("j") - 1)).alias("mask"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, j - 1)")).alias("mask"))
         .select("session_id", (F.bit_count(F.col("mask").bitwiseXOR(F.col("mask") + 1)) - 1).alias("depth"))
         .groupBy("session_id")
         .agg(F.max("depth").alias("depth"))

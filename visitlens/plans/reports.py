@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from visitlens.functions.actions import all_category_tokens, norm_label
 from visitlens.operators.categories import (
     COUNT_COLUMNS,
-    RANK_ORDER,
     category_tokens,
     count_categories,
     rank_categories,
+    rank_order,
     top_category_sessions,
 )
 from visitlens.operators.filters import Conditions, dedupe_actions, filter_actions, flow_sources
@@ -233,7 +233,7 @@ def category_report_per_task(
         F.sum(F.when(F.col("action") == "order", F.col("n")).otherwise(0)).alias("order_count"),
         F.sum(F.when(F.col("action") == "pay", F.col("n")).otherwise(0)).alias("pay_count"),
     )
-    w = Window.partitionBy("task_id").orderBy(*RANK_ORDER)
+    w = Window.partitionBy("task_id").orderBy(*rank_order())
     out = (
         counts.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") <= k)
