@@ -317,3 +317,110 @@ def merge_daily_ad_counts(spark, data_dir, tz="UTC") -> DataFrame:
 
 def approx_daily_ad_clickers(spark, data_dir, tz="UTC") -> DataFrame:
     return ads.approx_daily_ad_clickers(ads.parse_ad_clicks(_wh(spark, data_dir).ads_log()), tz)
+
+
+# ---- streams, replayed from the stored log --------------------------------------------------
+# Each run keeps its checkpoint and tables under a fresh folder of the shared
+# work dir, reads the log as a file stream until it is exhausted, and returns
+# the durable result.
+
+STREAM_ORIGIN = "2025-06-23 00:00:00"
+
+
+def _stream_root(spark, name):
+    return new_run_dir(spark, f"streams/{name}")
+
+
+def _log_stream(spark, data_dir):
+    from visitlens.streaming.sources import ads_log_stream
+
+    pin_utc(spark)
+    return ads_log_stream(spark, data_dir.rstrip("/"), pattern="ads_log.parquet")
+
+
+def ad_click_ingest_stream(spark, data_dir) -> DataFrame:
+    from visitlens.streaming import adclicks
+
+    root = _stream_root(spark, "ingest")
+    adclicks.run_until_stopped(adclicks.start_ad_click_ingest(_log_stream(spark, data_dir), root))
+    return adclicks.ingested_clicks(spark, root)
+
+
+def stream_record_counts(spark, data_dir) -> DataFrame:
+    from visitlens.streaming import adclicks
+
+    root = _stream_root(spark, "record_counts")
+    adclicks.run_until_stopped(adclicks.start_ad_click_ingest(_log_stream(spark, data_dir), root, preview_rows=0))
+    return adclicks.stream_record_counts(spark, root)
+
+
+def daily_ad_clicks_stream(spark, data_dir, tz="UTC") -> DataFrame:
+    from visitlens.streaming import adclicks
+
+    root = _stream_root(spark, "daily_counts")
+    adclicks.run_until_stopped(adclicks.start_daily_ad_clicks(_log_stream(spark, data_dir), root, tz))
+    return adclicks.daily_ad_clicks_result(spark, root)
+
+
+def ad_blacklist_stream(spark, data_dir, threshold=50, tz="UTC") -> DataFrame:
+    from visitlens.streaming import adclicks
+
+    wh = _wh(spark, data_dir)
+    root = _stream_root(spark, "blacklist")
+    q = adclicks.start_ad_blacklist(
+        _log_stream(spark, data_dir), root, wh.click_totals(), wh.blacklist(), threshold, tz
+    )
+    adclicks.run_until_stopped(q)
+    return adclicks.ad_blacklist_result(spark, root, wh.blacklist())
+
+
+def accepted_ad_clicks_stream(spark, data_dir, threshold=50, tz="UTC", batch_minutes=60) -> DataFrame:
+    from visitlens.streaming import adclicks
+
+    wh = _wh(spark, data_dir)
+    root = _stream_root(spark, "accepted")
+    q = adclicks.start_accepted_ad_clicks(
+        _log_stream(spark, data_dir), root, wh.click_totals(), wh.blacklist(),
+        origin=STREAM_ORIGIN, batch_minutes=batch_minutes, threshold=threshold, tz=tz,
+    )
+    adclicks.run_until_stopped(q)
+    return adclicks.accepted_ad_clicks_result(spark, root)
+
+
+def daily_ad_clicks_watermarked_stream(spark, data_dir, delay_minutes=120, tz="UTC", batch_minutes=60) -> DataFrame:
+    from visitlens.streaming import adclicks
+
+    root = _stream_root(spark, "watermarked")
+    q = adclicks.start_watermarked_daily_ad_clicks(
+        _log_stream(spark, data_dir), root, origin=STREAM_ORIGIN, batch_minutes=batch_minutes,
+        delay_minutes=delay_minutes, tz=tz,
+    )
+    adclicks.run_until_stopped(q)
+    return adclicks.watermarked_daily_ad_clicks_result(spark, root)
+
+
+def windowed_ad_clicks_by_city_stream(spark, data_dir) -> DataFrame:
+    from visitlens.streaming import adclicks
+
+    root = _stream_root(spark, "windowed")
+    adclicks.run_until_stopped(adclicks.start_windowed_clicks_by_city(_log_stream(spark, data_dir), root))
+    return adclicks.windowed_clicks_by_city_result(spark, root)
+
+
+def distinct_ad_lines_stream(spark, data_dir) -> DataFrame:
+    from visitlens.streaming import adclicks
+
+    root = _stream_root(spark, "distinct_lines")
+    adclicks.run_until_stopped(adclicks.start_distinct_ad_lines(_log_stream(spark, data_dir), root))
+    return adclicks.distinct_ad_lines_result(spark, root)
+
+
+def running_word_counts_stream(spark, data_dir) -> DataFrame:
+    from visitlens.streaming import words
+    from visitlens.streaming.sources import text_lines_stream
+
+    pin_utc(spark)
+    root = _stream_root(spark, "word_counts")
+    lines = text_lines_stream(spark, data_dir.rstrip("/"), pattern="text_lines.parquet")
+    words.start_running_word_counts(lines, root).awaitTermination()
+    return words.running_word_counts_result(spark, root)

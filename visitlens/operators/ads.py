@@ -200,24 +200,47 @@ def accepted_ad_clicks(
     return accepted, deltas, new_members
 
 
+def batch_maxima(clicks: DataFrame) -> DataFrame:
+    """Largest event time of each logical batch: one row per batch."""
+    return clicks.groupBy("batch").agg(F.max("event_time").alias("max_event_time"))
+
+
+def watermark_marks(maxima: DataFrame, delay_minutes: int) -> DataFrame:
+    """Watermark at the start of each batch: max event time of earlier batches minus the delay.
+
+    One row per logical batch, so the global window is bounded by the
+    stream's duration divided by the batch length.
+    """
+    w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    per_batch = maxima.groupBy("batch").agg(F.max("max_event_time").alias("_max"))
+    return per_batch.select(
+        "batch", (F.max("_max").over(w) - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")).alias("watermark")
+    )
+
+
+def day_end(day_col, tz: str):
+    """The instant at which ``day`` ends in ``tz``."""
+    return F.to_utc_timestamp(F.date_add(day_col, 1).cast("timestamp"), tz)
+
+
 def watermarked_daily_clicks(
-    clicks: DataFrame, delay_minutes: int = 120, tz: str = "UTC"
+    clicks: DataFrame,
+    delay_minutes: int = 120,
+    tz: str = "UTC",
+    earlier_maxima: DataFrame | None = None,
 ) -> DataFrame:
     """Daily counts with a lateness limit, over records carrying a logical ``batch``.
 
     The watermark at the start of batch b is the largest event time of all
     earlier batches minus the delay; a record is dropped when its day in
-    ``tz`` ended at or before that watermark.  Per-batch maxima are a tiny
-    table (one row per batch), so the running maximum is cheap.
+    ``tz`` ended at or before that watermark.  ``earlier_maxima`` (batch,
+    max_event_time) carries batches seen before these records.
     """
-    maxima = clicks.groupBy("batch").agg(F.max("event_time").alias("_max"))
-    w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = maxima.select(
-        "batch", (F.max("_max").over(w) - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")).alias("_wm")
-    )
-    days = with_event_day(clicks, tz)
-    day_end = F.to_utc_timestamp(F.date_add(F.col("day"), 1).cast("timestamp"), tz)
-    kept = days.join(marks, "batch", "left").where(
-        F.col("_wm").isNull() | (day_end > F.col("_wm"))
+    maxima = batch_maxima(clicks)
+    if earlier_maxima is not None:
+        maxima = maxima.unionByName(earlier_maxima.select("batch", "max_event_time"))
+    marks = watermark_marks(maxima, delay_minutes)
+    kept = with_event_day(clicks, tz).join(marks, "batch", "left").where(
+        F.col("watermark").isNull() | (day_end(F.col("day"), tz) > F.col("watermark"))
     )
     return kept.groupBy(*KEY).agg(F.count(F.lit(1)).alias("click_count"))
