@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitlens.operators import ads, categories, filters, flows, joins, quality, sessions
 from visitlens.operators.filters import Conditions
@@ -424,3 +425,32 @@ def running_word_counts_stream(spark, data_dir) -> DataFrame:
     lines = text_lines_stream(spark, data_dir.rstrip("/"), pattern="text_lines.parquet")
     words.start_running_word_counts(lines, root).awaitTermination()
     return words.running_word_counts_result(spark, root)
+
+
+# ---- stand-in data -------------------------------------------------------------------------
+
+def generate_user_dimension(spark, data_dir, seed=7) -> DataFrame:
+    """Stand-in users for every user id seen in the actions or the user table."""
+    from visitlens.sources import synthetic
+
+    wh = _wh(spark, data_dir)
+    ids = wh.visit_actions().select("user_id").unionByName(wh.users().select("user_id"))
+    return synthetic.generate_users(ids, seed)
+
+
+def generate_visit_actions(spark, data_dir, seed=7) -> DataFrame:
+    """Stand-in sessions for every (session, user) of the action table."""
+    from visitlens.sources import synthetic
+
+    sessions = _wh(spark, data_dir).visit_actions().groupBy("session_id").agg(
+        F.min("user_id").alias("user_id")
+    )
+    return synthetic.generate_actions(sessions, seed)
+
+
+def generate_ad_clicks(spark, data_dir, seed=7) -> DataFrame:
+    """A stand-in line for every record of the ad-click log."""
+    from visitlens.sources import synthetic
+
+    wh = _wh(spark, data_dir)
+    return synthetic.generate_ad_clicks(wh.ads_log(), wh.cities(), wh.users(), seed)
