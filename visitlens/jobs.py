@@ -112,7 +112,9 @@ def category_session_clicks(spark, data_dir) -> DataFrame:
 
 
 def top_category_sessions(spark, data_dir, k=10) -> DataFrame:
-    acts = filters.dedupe_actions(_wh(spark, data_dir).visit_actions())
+    acts = filters.dedupe_actions(
+        _wh(spark, data_dir).visit_actions(), "session_id", "click_category_id", "order_category_ids", "pay_category_ids"
+    )
     top = categories.top_categories(acts, k)
     return categories.top_category_sessions(acts, top, k)
 

@@ -38,13 +38,21 @@ class Conditions:
     category_ids: Sequence[str] = field(default_factory=tuple)
 
 
-def dedupe_actions(actions: DataFrame) -> DataFrame:
+def dedupe_actions(actions: DataFrame, *columns: str) -> DataFrame:
     """One row per ``action_id``: rows sharing it are identical redeliveries.
 
-    A hash shuffle on ``action_id``, which is evenly spread however skewed
-    sessions, users or pages are.
+    Because copies are identical, ``distinct()`` over the columns a query
+    needs (``action_id`` among them) equals keeping one row per id, and it
+    runs as a hash aggregate on grouping keys only.  ``dropDuplicates`` on
+    the id alone would carry text columns through ``first()``, which forces
+    a sort-based aggregate.  The shuffle hashes all kept columns, so it is
+    as evenly spread as ``action_id`` itself however skewed sessions, users
+    or pages are.
     """
-    return actions.dropDuplicates(["action_id"])
+    if columns:
+        keep = list(dict.fromkeys(["action_id", *columns]))
+        actions = actions.select(*keep)
+    return actions.distinct()
 
 
 def filter_dates(actions: DataFrame, start_date=None, end_date=None) -> DataFrame:
@@ -128,7 +136,9 @@ def filter_segments(actions: DataFrame, users: DataFrame, cond: Conditions) -> D
 
     Returns ``action_id, user_id``, one row per (action, matching user row).
     """
-    acts = dedupe_actions(actions)
+    acts = dedupe_actions(
+        actions, "user_id", "search_keyword", "city_id", "click_category_id", "order_category_ids", "pay_category_ids"
+    )
     u = users.select("user_id", "professional", "gender")
     return acts.join(u, "user_id", "inner").where(segment_predicate(cond)).select("action_id", "user_id")
 

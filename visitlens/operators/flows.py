@@ -29,7 +29,6 @@ from visitlens.operators.filters import dedupe_actions, filter_flow_pages, flow_
 TIME_ORDER = "time"
 ARRIVAL_ORDER = "arrival"
 
-_CHUNK = ["session_id", "_ca", "_cb"]
 _LOWEST = -(2**63)
 
 
@@ -53,30 +52,24 @@ def flow_pairs_frame(spark, flow: Sequence[int]) -> DataFrame:
     return spark.createDataFrame(flow_pairs(flow), _PAIR_SCHEMA).select("from_page", "to_page").distinct()
 
 
-def sequence_sessions(
-    actions: DataFrame,
-    order: str = TIME_ORDER,
-    chunk_seconds: int = 3600,
-    id_chunk_bits: int = 20,
-) -> DataFrame:
-    """Distinct actions with their next page and 1-based position in the session.
+def _chunked(actions: DataFrame, order: str, chunk_seconds: int, id_chunk_bits: int) -> tuple[DataFrame, list[str]]:
+    """Distinct actions with sort keys ``_o1, _o2`` and chunk keys, one shuffle on (session, chunk).
 
-    ``order="time"`` sorts a session by (action_time, action_id);
-    ``order="arrival"`` by (date, action_id), ignoring action_time.
-    Returns ``action_id, session_id, date, from_page, to_page, pos``;
-    ``to_page`` is NULL for a session's last action.
+    The deduplication and the window that follows both cluster on keys that
+    contain the shuffle keys, so neither adds an exchange.
     """
     if order == TIME_ORDER:
         o1, o2 = F.col("action_time"), F.col("action_id")
-        ca = F.floor(F.unix_seconds(F.col("action_time")) / F.lit(chunk_seconds)).cast("bigint")
-        cb = F.lit(0).cast("bigint")
+        chunks = {"_ca": F.floor(F.unix_seconds(F.col("action_time")) / F.lit(chunk_seconds)).cast("bigint")}
     elif order == ARRIVAL_ORDER:
         o1, o2 = F.col("date"), F.col("action_id")
-        ca = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
-        cb = F.shiftright(F.col("action_id"), id_chunk_bits)
+        chunks = {
+            "_ca": F.datediff(F.col("date"), F.lit("1970-01-01").cast("date")).cast("bigint"),
+            "_cb": F.shiftright(F.col("action_id"), id_chunk_bits),
+        }
     else:
         raise ValueError(f"unknown order {order!r}")
-
+    keys = ["session_id", *chunks]
     rows = (
         actions.select(
             "session_id",
@@ -85,25 +78,32 @@ def sequence_sessions(
             "date",
             o1.alias("_o1"),
             o2.alias("_o2"),
-            F.coalesce(ca, F.lit(_LOWEST)).alias("_ca"),
-            F.coalesce(cb, F.lit(_LOWEST)).alias("_cb"),
+            *[F.coalesce(c, F.lit(_LOWEST)).alias(n) for n, c in chunks.items()],
         )
-        .repartition(*_CHUNK)
-        .dropDuplicates([*_CHUNK, "action_id"])
+        .repartition(*keys)
+        .dropDuplicates([*keys, "action_id"])
     )
-
-    inside = Window.partitionBy(*_CHUNK).orderBy("_o1", "_o2")
+    inside = Window.partitionBy(*keys).orderBy("_o1", "_o2")
     paired = rows.withColumns(
-        {"_next": F.lead("page_id").over(inside), "_rn": F.row_number().over(inside)}
+        {
+            "_next": F.lead("page_id").over(inside),
+            "_rn": F.row_number().over(inside),
+            "_first": F.first("page_id").over(inside),
+        }
     )
+    return paired, keys
 
-    across = Window.partitionBy("session_id").orderBy("_ca", "_cb")
-    chunks = (
-        rows.groupBy(*_CHUNK)
-        .agg(
-            F.min_by("page_id", F.struct("_o1", "_o2")).alias("_first"),
-            F.count(F.lit(1)).alias("_n"),
-        )
+
+def _chunk_links(paired: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per chunk: its last page, the next chunk's first page and its position offset.
+
+    Built from the last row of each chunk, so it has as many rows as chunks;
+    the window per session runs over chunks, never over actions.
+    """
+    across = Window.partitionBy("session_id").orderBy(*keys[1:])
+    return (
+        paired.where(F.col("_next").isNull())
+        .select(*keys, "date", F.col("page_id").alias("_last"), "_first", F.col("_rn").alias("_n"))
         .withColumns(
             {
                 "_next_first": F.lead("_first").over(across),
@@ -112,10 +112,27 @@ def sequence_sessions(
                 ),
             }
         )
-        .select(*_CHUNK, "_next_first", "_offset")
     )
 
-    return paired.join(chunks, _CHUNK, "inner").select(
+
+def sequence_sessions(
+    actions: DataFrame,
+    order: str = TIME_ORDER,
+    chunk_seconds: int = 3600,
+    id_chunk_bits: int = 20,
+) -> DataFrame:
+    """Distinct actions with their next page and 1-based position in the session.
+
+    ``order="time"`` sorts a session by (action_time, action_id);
+    ``order="arrival"`` by (date, action_id), ignoring action_time.
+    Returns ``action_id, session_id, date, from_page, to_page, pos``;
+    ``to_page`` is NULL for a session's last action.  The per-chunk links
+    are joined back on (session, chunk), which the action side is already
+    partitioned by, so only the small chunk table moves.
+    """
+    paired, keys = _chunked(actions, order, chunk_seconds, id_chunk_bits)
+    links = _chunk_links(paired, keys).select(*keys, "_next_first", "_offset")
+    return paired.join(links, keys, "inner").select(
         "action_id",
         "session_id",
         "date",
@@ -125,6 +142,40 @@ def sequence_sessions(
     )
 
 
+def transition_counts_of(
+    actions: DataFrame,
+    sources: Sequence[int] | None = None,
+    order: str = TIME_ORDER,
+    by_date: bool = False,
+    chunk_seconds: int = 3600,
+    id_chunk_bits: int = 20,
+) -> DataFrame:
+    """Transitions counted per (from_page, to_page), ``to_page`` NULL at a session end.
+
+    Aggregates only: transitions inside a chunk are counted where the window
+    produced them, and the one transition leaving each chunk is counted from
+    the chunk table, so no per-action row is joined back.  ``sources``
+    restricts the source pages; ``by_date`` keeps the source action's date.
+    """
+    paired, keys = _chunked(actions, order, chunk_seconds, id_chunk_bits)
+    dkey = ["date"] if by_date else []
+    within = paired.where(F.col("_next").isNotNull()).select(
+        *dkey, F.col("page_id").alias("from_page"), F.col("_next").alias("to_page")
+    )
+    leaving = _chunk_links(paired, keys).select(
+        *dkey, F.col("_last").alias("from_page"), F.col("_next_first").alias("to_page")
+    )
+    if sources is not None:
+        keep = sorted({int(p) for p in sources}) or [None]
+        within = within.where(F.col("from_page").isin(keep))
+        leaving = leaving.where(F.col("from_page").isin(keep))
+    return (
+        within.unionByName(leaving)
+        .groupBy(*dkey, "from_page", "to_page")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def page_transitions(actions: DataFrame, order: str = TIME_ORDER) -> DataFrame:
     """Every distinct action with the page of the next action in its session."""
     return sequence_sessions(actions, order).select("action_id", "session_id", "from_page", "to_page")
@@ -146,10 +197,10 @@ def transition_counts(transitions: DataFrame, *keys: str) -> DataFrame:
 
 def page_jump_counts(actions: DataFrame, flow: Sequence[int], order: str = TIME_ORDER) -> DataFrame:
     """Occurrences of each flow pair as a direct transition (not distinct sessions)."""
-    return (
-        jumps_in_flow(page_transitions(actions, order), flow)
-        .groupBy("from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("jump_count"))
+    counts = transition_counts_of(actions, flow_sources(flow), order)
+    pairs = F.broadcast(flow_pairs_frame(actions.sparkSession, flow))
+    return counts.join(pairs, ["from_page", "to_page"], "inner").select(
+        "from_page", "to_page", F.col("n").alias("jump_count")
     )
 
 
@@ -160,7 +211,7 @@ def page_visit_counts(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     shuffled.
     """
     return (
-        dedupe_actions(filter_flow_pages(actions, flow).select("action_id", "page_id"))
+        dedupe_actions(filter_flow_pages(actions, flow), "page_id")
         .groupBy("page_id")
         .agg(F.count(F.lit(1)).alias("visit_count"))
     )
@@ -169,23 +220,27 @@ def page_visit_counts(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
 def conversion_from_counts(counts: DataFrame, pairs: DataFrame, *keys: str) -> DataFrame:
     """Ratios of jumps to visits from per-transition counts.
 
-    ``counts`` has ``keys, from_page, to_page, n``; ``pairs`` has
+    ``counts`` has ``keys, from_page, to_page, n`` (session ends included, so
+    that the sum over ``to_page`` is the visit count); ``pairs`` has
     ``from_page, to_page`` and possibly some of ``keys`` (such as a task id).
     Both are small, so this stays cheap however large the action table is.
     """
-    visits = counts.groupBy(*keys, "from_page").agg(F.sum("n").alias("visits"))
+    visits = F.sum("n").over(Window.partitionBy(*keys, "from_page"))
     on = ["from_page", "to_page"] + [k for k in pairs.columns if k in keys]
     extra = [c for c in pairs.columns if c not in on]
-    jumps = counts.join(pairs, on, "inner").select(*keys, *extra, "from_page", "to_page", F.col("n").alias("jumps"))
-    return jumps.join(visits, [*keys, "from_page"], "inner").select(
-        *keys,
-        *extra,
-        F.concat_ws("-", F.col("from_page").cast("string"), F.col("to_page").cast("string")).alias("page_jump"),
-        "from_page",
-        "to_page",
-        "jumps",
-        "visits",
-        (F.col("jumps") / F.col("visits")).alias("ratio"),
+    return (
+        counts.withColumn("visits", visits)
+        .join(pairs, on, "inner")
+        .select(
+            *keys,
+            *extra,
+            F.concat_ws("-", F.col("from_page").cast("string"), F.col("to_page").cast("string")).alias("page_jump"),
+            "from_page",
+            "to_page",
+            F.col("n").alias("jumps"),
+            "visits",
+            (F.col("n") / F.col("visits")).alias("ratio"),
+        )
     )
 
 
@@ -195,25 +250,14 @@ def page_conversion(actions: DataFrame, flow: Sequence[int], order: str = TIME_O
     One pass: after pairing, the source-page transitions (session ends
     included) give both the denominators and the numerators.
     """
-    spark = actions.sparkSession
-    sources = sorted(set(flow_sources(flow)))
-    if not sources:
-        return conversion_from_counts(
-            transition_counts(page_transitions(actions, order)).where(F.lit(False)),
-            flow_pairs_frame(spark, flow),
-        )
-    trans = page_transitions(actions, order).where(F.col("from_page").isin(sources))
-    return conversion_from_counts(transition_counts(trans), F.broadcast(flow_pairs_frame(spark, flow)))
+    counts = transition_counts_of(actions, flow_sources(flow), order)
+    return conversion_from_counts(counts, F.broadcast(flow_pairs_frame(actions.sparkSession, flow)))
 
 
 def page_conversion_by_day(actions: DataFrame, flow: Sequence[int], order: str = TIME_ORDER) -> DataFrame:
     """Conversion per date of the source visit; the next action may fall on the next day."""
-    spark = actions.sparkSession
-    sources = sorted(set(flow_sources(flow))) or [None]
-    trans = sequence_sessions(actions, order).where(F.col("from_page").isin(sources))
-    out = conversion_from_counts(
-        transition_counts(trans, "date"), F.broadcast(flow_pairs_frame(spark, flow)), "date"
-    )
+    counts = transition_counts_of(actions, flow_sources(flow), order, by_date=True)
+    out = conversion_from_counts(counts, F.broadcast(flow_pairs_frame(actions.sparkSession, flow)), "date")
     return out.select("date", "from_page", "to_page", "jumps", "visits", "ratio")
 
 

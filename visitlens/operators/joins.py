@@ -25,7 +25,7 @@ def actions_with_users(actions: DataFrame, users: DataFrame) -> DataFrame:
 
 def lookup_dimensions(actions: DataFrame, cities: DataFrame, products: DataFrame, area: str, seller: str) -> DataFrame:
     """Left lookups whose conditions restrict only the dimension rows, never the actions."""
-    acts = dedupe_actions(actions.select("action_id", "city_id", "click_product_id"))
+    acts = dedupe_actions(actions, "city_id", "click_product_id")
     city = cities.where(F.col("area") == F.lit(area)).select("city_id", "city_name", "area")
     prod = (
         products.where(F.col("extend_info") == F.lit(seller))

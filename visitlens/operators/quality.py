@@ -71,7 +71,7 @@ def duplicate_user_report(users: DataFrame) -> DataFrame:
 
 def explode_id_lists(actions: DataFrame) -> DataFrame:
     """One row per non-empty token of each filled list column of each distinct action."""
-    acts = dedupe_actions(actions.select("action_id", *LIST_COLUMNS))
+    acts = dedupe_actions(actions, *LIST_COLUMNS)
     stacked = F.array(
         *[F.struct(F.lit(c).alias("list_column"), F.col(c).alias("ids")) for c in LIST_COLUMNS]
     )

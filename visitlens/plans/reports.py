@@ -22,7 +22,7 @@ from visitlens.operators.categories import (
     top_category_sessions,
 )
 from visitlens.operators.filters import Conditions, dedupe_actions, filter_actions, flow_sources
-from visitlens.operators.flows import conversion_from_counts, page_conversion, page_transitions, transition_counts
+from visitlens.operators.flows import conversion_from_counts, page_conversion, transition_counts_of
 from visitlens.plans.tasks import task_flow_pairs
 from visitlens.sources.sinks import ReportSink
 
@@ -84,7 +84,7 @@ def conversion_report_per_task(actions: DataFrame, parsed_tasks: DataFrame, sink
     The expensive part, pairing each action with its successor, runs once;
     every task's ratios are then read off the small per-transition count table.
     """
-    counts = transition_counts(page_transitions(actions))
+    counts = transition_counts_of(actions)
     pairs = task_flow_pairs(parsed_tasks).select("task_id", "from_page", "to_page").distinct()
     # Visits count per source page, so restrict the counts to each task's sources.
     sources = pairs.select("task_id", "from_page").distinct()
@@ -156,7 +156,9 @@ def category_report_per_task(
     a task does not grow with the action table.  Tasks join on expanded
     date and age keys (equi-joins, no range join).
     """
-    acts = dedupe_actions(actions)
+    acts = dedupe_actions(
+        actions, "date", "user_id", "search_keyword", "city_id", "click_category_id", "order_category_ids", "pay_category_ids"
+    )
     seg_cols = []
     if with_segments:
         acts = acts.withColumns(
