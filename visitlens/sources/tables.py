@@ -58,13 +58,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str |
 
 
 def parse_day(c: Column) -> Column:
-    """``yyyy-MM-dd`` text to a date; text that does not parse becomes NULL."""
-    return F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
+    """``yyyy-MM-dd`` text to a date; text that does not parse becomes NULL.
+
+    A length check plus ``try_cast`` is a fraction of the cost of pattern
+    parsing and gives the same result on text of this form.
+    """
+    return F.when(F.length(c) == 10, c.try_cast("date"))
 
 
 def parse_time(c: Column) -> Column:
-    """Zoneless ``yyyy-MM-dd HH:mm:ss`` text to a timestamp (UTC session)."""
-    return F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))
+    """Zoneless ``yyyy-MM-dd HH:mm:ss`` text to a timestamp (UTC session); else NULL."""
+    return F.when(F.length(c) == 19, c.try_cast("timestamp"))
 
 
 def type_visit_actions(raw: DataFrame) -> DataFrame:
