@@ -115,11 +115,22 @@ def test_chunked_transitions_equal_plain_window(spark, seed):
     df = builders.actions(spark, rows + rows[:20])
     want = _brute_sessions(rows)
     expect = {int(r.action_id): (None if pd.isna(r.to_page) else int(r.to_page), int(r.pos)) for r in want.itertuples()}
-    for chunk in (60, 3600):
-        got = {r.action_id: (r.to_page, r.pos) for r in flows.sequence_sessions(df, chunk_seconds=chunk).collect()}
+    for chunk, hot, target in ((60, None, 1), (3600, None, 1), (3600, 100, 7), (3600, 100, 1)):
+        seq = flows.sequence_sessions(df, chunk_seconds=chunk, hot_rows=hot, target_rows=target)
+        got = {r.action_id: (r.to_page, r.pos) for r in seq.collect()}
         assert got == expect
 
 
+def test_hot_sessions_get_finer_chunks(spark):
+    rows = _random_rows(5)
+    df = builders.actions(spark, rows)
+    paired, keys = flows._chunked(df, flows.TIME_ORDER, 3600, 20, hot_rows=100, target_rows=10)
+    per_chunk = paired.groupBy(*keys).count()
+    crawler = per_chunk.where("session_id = 's000'")
+    assert crawler.count() > 10
+    assert crawler.agg(F.max("count")).first()[0] < 300
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_funnel_matches_brute_force(spark, seed):
     rows = _random_rows(seed)

@@ -52,15 +52,62 @@ def flow_pairs_frame(spark, flow: Sequence[int]) -> DataFrame:
     return spark.createDataFrame(flow_pairs(flow), _PAIR_SCHEMA).select("from_page", "to_page").distinct()
 
 
-def _chunked(actions: DataFrame, order: str, chunk_seconds: int, id_chunk_bits: int) -> tuple[DataFrame, list[str]]:
+HOT_SESSION_ROWS = 1_000_000
+CHUNK_TARGET_ROWS = 1_000_000
+BROADCAST_HOT_LIMIT = 100_000
+
+
+def _hot_session_steps(actions: DataFrame, hot_rows: int, target_rows: int) -> DataFrame | None:
+    """Chunk lengths (seconds) for sessions with more than ``hot_rows`` actions.
+
+    A hot session is cut into chunks of about ``target_rows`` actions,
+    assuming an even rate over its span.  The session sizes come from a
+    two-phase aggregate, so the hot sessions themselves never meet in one
+    task.  The result is checkpointed (it is small: at most total rows /
+    ``hot_rows`` sessions) and broadcast only when its counted size allows;
+    otherwise it is joined normally and AQE splits skewed partitions.
+    """
+    t = F.unix_seconds(F.col("action_time"))
+    stats = actions.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
+    )
+    hot = stats.where(F.col("_rows") > hot_rows).select(
+        "session_id",
+        F.greatest(
+            F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * F.lit(target_rows) / F.col("_rows"))
+        ).cast("bigint").alias("_step"),
+    ).checkpoint(eager=True)
+    n = hot.count()
+    if n == 0:
+        return None
+    return F.broadcast(hot) if n <= BROADCAST_HOT_LIMIT else hot
+
+
+def _chunked(
+    actions: DataFrame,
+    order: str,
+    chunk_seconds: int,
+    id_chunk_bits: int,
+    hot_rows: int | None = HOT_SESSION_ROWS,
+    target_rows: int = CHUNK_TARGET_ROWS,
+) -> tuple[DataFrame, list[str]]:
     """Distinct actions with sort keys ``_o1, _o2`` and chunk keys, one shuffle on (session, chunk).
 
+    Time order cuts sessions into ``chunk_seconds`` buckets, and sessions
+    above ``hot_rows`` actions into finer buckets of about ``target_rows``
+    actions; arrival order cuts by day and ``2**id_chunk_bits`` action ids.
     The deduplication and the window that follows both cluster on keys that
     contain the shuffle keys, so neither adds an exchange.
     """
     if order == TIME_ORDER:
         o1, o2 = F.col("action_time"), F.col("action_id")
-        chunks = {"_ca": F.floor(F.unix_seconds(F.col("action_time")) / F.lit(chunk_seconds)).cast("bigint")}
+        step = F.lit(chunk_seconds)
+        if hot_rows is not None:
+            hot = _hot_session_steps(actions, hot_rows, target_rows)
+            if hot is not None:
+                actions = actions.join(hot, "session_id", "left")
+                step = F.coalesce(F.col("_step"), F.lit(chunk_seconds))
+        chunks = {"_ca": F.floor(F.unix_seconds(F.col("action_time")) / step).cast("bigint")}
     elif order == ARRIVAL_ORDER:
         o1, o2 = F.col("date"), F.col("action_id")
         chunks = {
@@ -120,6 +167,8 @@ def sequence_sessions(
     order: str = TIME_ORDER,
     chunk_seconds: int = 3600,
     id_chunk_bits: int = 20,
+    hot_rows: int | None = HOT_SESSION_ROWS,
+    target_rows: int = CHUNK_TARGET_ROWS,
 ) -> DataFrame:
     """Distinct actions with their next page and 1-based position in the session.
 
@@ -130,7 +179,7 @@ def sequence_sessions(
     are joined back on (session, chunk), which the action side is already
     partitioned by, so only the small chunk table moves.
     """
-    paired, keys = _chunked(actions, order, chunk_seconds, id_chunk_bits)
+    paired, keys = _chunked(actions, order, chunk_seconds, id_chunk_bits, hot_rows, target_rows)
     links = _chunk_links(paired, keys).select(*keys, "_next_first", "_offset")
     return paired.join(links, keys, "inner").select(
         "action_id",
@@ -149,6 +198,8 @@ def transition_counts_of(
     by_date: bool = False,
     chunk_seconds: int = 3600,
     id_chunk_bits: int = 20,
+    hot_rows: int | None = HOT_SESSION_ROWS,
+    target_rows: int = CHUNK_TARGET_ROWS,
 ) -> DataFrame:
     """Transitions counted per (from_page, to_page), ``to_page`` NULL at a session end.
 
@@ -157,7 +208,7 @@ def transition_counts_of(
     the chunk table, so no per-action row is joined back.  ``sources``
     restricts the source pages; ``by_date`` keeps the source action's date.
     """
-    paired, keys = _chunked(actions, order, chunk_seconds, id_chunk_bits)
+    paired, keys = _chunked(actions, order, chunk_seconds, id_chunk_bits, hot_rows, target_rows)
     dkey = ["date"] if by_date else []
     within = paired.where(F.col("_next").isNotNull()).select(
         *dkey, F.col("page_id").alias("from_page"), F.col("_next").alias("to_page")
