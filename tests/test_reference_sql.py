@@ -7,7 +7,7 @@ from visitlens import jobs
 from visitlens.operators import sql
 
 # category_report carries a run id; it is compared without it.
-IGNORED = {"category_report": ("task_id",)}
+IGNORED = {"category_report": ("task_id",), "category_session_report": ("task_id",)}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])

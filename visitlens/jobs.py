@@ -171,6 +171,10 @@ def page_conversion_arrival_order(spark, data_dir, flow=SAMPLE_FLOW) -> DataFram
     return flows.page_conversion(_wh(spark, data_dir).visit_actions(), flow, order=flows.ARRIVAL_ORDER)
 
 
+def page_exit_rates(spark, data_dir) -> DataFrame:
+    return flows.page_exit_rates(_wh(spark, data_dir).visit_actions())
+
+
 def page_conversion_by_day(spark, data_dir, flow=SAMPLE_FLOW) -> DataFrame:
     return flows.page_conversion_by_day(_wh(spark, data_dir).visit_actions(), flow)
 
@@ -318,6 +322,10 @@ def merge_daily_ad_counts(spark, data_dir, tz="UTC") -> DataFrame:
     return ads.merge_daily_counts(ads.parse_counter_keys(wh.click_totals()), new)
 
 
+def top_ads_per_area_day(spark, data_dir, tz="UTC", k=3) -> DataFrame:
+    return ads.top_ads_per_area_day(ads.parse_ad_clicks(_wh(spark, data_dir).ads_log()), tz, k)
+
+
 def approx_daily_ad_clickers(spark, data_dir, tz="UTC") -> DataFrame:
     return ads.approx_daily_ad_clickers(ads.parse_ad_clicks(_wh(spark, data_dir).ads_log()), tz)
 

@@ -81,6 +81,25 @@ def ad_clicks_by_area_city_day(clicks: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def top_ads_per_area_day(clicks: DataFrame, tz: str = "UTC", k: int = 3) -> DataFrame:
+    """The ``k`` most clicked ads of each (event day, area), ties by adid text.
+
+    Counted per (day, area, ad) first; the window then ranks that aggregate
+    with ``row_number() <= k``, which Spark limits before the shuffle.
+    """
+    counts = (
+        with_event_day(clicks, tz)
+        .groupBy("day", "area", "adid")
+        .agg(F.count(F.lit(1)).alias("click_count"))
+    )
+    w = Window.partitionBy("day", "area").orderBy(F.desc("click_count"), F.asc("adid"))
+    return (
+        counts.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("day", "area", "rank", "adid", "click_count")
+    )
+
+
 def blacklist_users(counts: DataFrame, threshold: int = 50) -> DataFrame:
     """Users with some (day, ad) count at or above the threshold."""
     return counts.where(F.col("click_count") >= threshold).select("userid").distinct()

@@ -305,6 +305,19 @@ def page_conversion(actions: DataFrame, flow: Sequence[int], order: str = TIME_O
     return conversion_from_counts(counts, F.broadcast(flow_pairs_frame(actions.sparkSession, flow)))
 
 
+def page_exit_rates(actions: DataFrame, order: str = TIME_ORDER) -> DataFrame:
+    """Per page: visits, visits that end their session, and the exit rate.
+
+    Read off the same transition counts as conversion (a session end is a
+    transition to NULL), so it costs one pass and no join of action rows.
+    """
+    counts = transition_counts_of(actions, None, order)
+    return counts.groupBy(F.col("from_page").alias("page_id")).agg(
+        F.sum("n").alias("visits"),
+        F.sum(F.when(F.col("to_page").isNull(), F.col("n")).otherwise(0)).alias("exits"),
+    ).withColumn("exit_rate", F.col("exits") / F.col("visits"))
+
+
 def page_conversion_by_day(actions: DataFrame, flow: Sequence[int], order: str = TIME_ORDER) -> DataFrame:
     """Conversion per date of the source visit; the next action may fall on the next day."""
     counts = transition_counts_of(actions, flow_sources(flow), order, by_date=True)

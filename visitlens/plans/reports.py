@@ -19,7 +19,7 @@ from visitlens.operators.categories import (
     count_categories,
     rank_categories,
     rank_order,
-    top_category_sessions,
+    top_sessions,
 )
 from visitlens.operators.filters import Conditions, dedupe_actions, filter_actions, flow_sources
 from visitlens.operators.flows import conversion_from_counts, page_conversion, transition_counts_of
@@ -46,18 +46,37 @@ def category_report(
 ) -> tuple[DataFrame, DataFrame]:
     """Top ``k`` categories of a task and the top ``k`` sessions of each.
 
-    The top list is computed once and checkpointed (k rows) so that the
-    session ranking reuses it instead of recomputing the ranking.  Returns
-    (category rows, session rows); with a sink both are appended, categories
-    first, and a failed write fails the run.
+    The filtered actions are read once: they are aggregated into counts per
+    (category, kind, session), which is checkpointed and then feeds both the
+    category ranking and the session ranking.  Returns (category rows,
+    session rows); with a sink both are appended, categories first, under
+    one task id, and a failed write fails the run.
     """
     selected = filter_actions(actions, users, cond)
+    per_session = (
+        category_tokens(selected, "session_id")
+        .groupBy("category_id", "action", "session_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
+    counts = per_session.groupBy("category_id").agg(
+        *[
+            F.sum(F.when(F.col("action") == kind, F.col("n")).otherwise(0)).alias(f"{kind}_count")
+            for kind in ("click", "order", "pay")
+        ]
+    )
     top = (
-        rank_categories(count_categories(selected), k)
+        rank_categories(counts, k)
         .select(F.lit(task_id).alias("task_id"), *COUNT_COLUMNS)
         .checkpoint(eager=True)
     )
-    sessions = top_category_sessions(selected, top, k).select(
+    listed = F.broadcast(top.select("category_id"))
+    session_clicks = (
+        per_session.where(F.col("action") == "click")
+        .join(listed, "category_id", "left_semi")
+        .select(F.col("category_id").cast("bigint").alias("click_category_id"), "session_id", F.col("n").alias("click_count"))
+    )
+    sessions = top_sessions(session_clicks, k).select(
         F.lit(task_id).alias("task_id"), "category_id", "session_id", "click_count"
     )
     if sink is not None:

@@ -239,17 +239,17 @@ def start_accepted_ad_clicks(
         listed = initial_listed.unionByName(store.read(spark, "listed", LISTED, before=epoch).drop("epoch"))
         prior = _counter_state(spark, store, initial_totals, epoch, compact_every)
         accepted, deltas, new = ads.accepted_ad_clicks(clicks, prior, listed, threshold, tz)
-        store.write(
-            accepted.select("batch", "log_partition", "log_offset", "event_time", "area", "city", "userid", "adid"),
-            "accepted",
-            epoch,
-        )
-        store.write(deltas, "deltas", epoch)
+        accepted = accepted.select(
+            "batch", "log_partition", "log_offset", "event_time", "area", "city", "userid", "adid", "day"
+        ).persist()
+        store.write(accepted.drop("day"), "accepted", epoch)
+        store.write(accepted.groupBy(*ads.KEY).agg(F.count(F.lit(1)).alias("click_count")), "deltas", epoch)
         store.write(new, "listed", epoch)
         if compact_every and epoch > 0 and epoch % compact_every == 0:
             snap = prior.unionByName(store.read(spark, "deltas", DAILY, before=epoch + 1).where(
                 F.col("epoch") == epoch).drop("epoch"))
             store.write(snap.groupBy(*ads.KEY).agg(F.sum("click_count").alias("click_count")), "snapshots", epoch)
+        accepted.unpersist()
         clicks.unpersist()
 
     return _start(log, store, handle, trigger)
