@@ -17,14 +17,20 @@ def _log(spark, values):
 
 def test_parse_and_reject_cases(spark):
     # Log lines made up for the test, including damaged ones.
-    values = ["1 a b 2 3 extra", "x a b 2 3", "1 a b 2", "", "-5 a  2 3", "99999999999999999999 a b c d", "+1 a b c d"]
+    values = [
+        "1 a b 2 3 extra", "x a b 2 3", "1 a b 2", "", "-5 a  2 3", "99999999999999999999 a b c d", "+1 a b c d",
+        "7\n a b c d",
+    ]
     log = _log(spark, values)
     valid = {r.log_offset: r for r in ads.parse_ad_clicks(log).collect()}
     assert set(valid) == {0, 4}
     assert (valid[0].event_ms, valid[0].area, valid[0].city, valid[0].userid, valid[0].adid) == (1, "a", "b", "2", "3")
     assert (valid[4].event_ms, valid[4].city, valid[4].userid) == (-5, "", "2")
     rejects = {r.log_offset: r.reason for r in ads.ad_click_rejects(log).collect()}
-    assert rejects == {1: "bad_timestamp", 2: "too_few_fields", 3: "too_few_fields", 5: "bad_timestamp", 6: "bad_timestamp"}
+    assert rejects == {
+        1: "bad_timestamp", 2: "too_few_fields", 3: "too_few_fields", 5: "bad_timestamp", 6: "bad_timestamp",
+        7: "bad_timestamp",
+    }
 
 
 def test_event_day_follows_the_zone(spark):

@@ -246,3 +246,48 @@ def test_record_counts_and_rejects(spark, tmp_path):
     assert adclicks.ingest_rejects(spark, root).count() == counts.rejected_records
     metrics = [p["observedMetrics"]["ad_log"]["records"] for p in q.recentProgress if "ad_log" in p.get("observedMetrics", {})]
     assert sum(metrics) == total
+
+
+def test_native_watermark_lags_one_micro_batch(spark, tmp_path):
+    """Spark filters late rows with the watermark of the previous micro-batch.
+
+    So with one arrival hour per micro-batch, a record of batch b is dropped
+    only when its day ended before (largest event time of batches before
+    b - 1) minus the delay; the logical-batch job applies the stricter
+    watermark of batch b itself.
+    """
+    folder = data_dir("odd")
+    wh = Warehouse(spark, folder)
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    origin = F.lit("2025-06-23 00:00:00").cast("timestamp")
+    hours = ((F.unix_seconds("arrival_ts") - F.unix_seconds(origin)) / 3600).cast("bigint")
+    pdf = wh.ads_log().withColumn("_h", F.floor(hours)).toPandas()
+    pdf["arrival_ts"] = pdf["arrival_ts"].dt.tz_localize("UTC")
+    order = sorted(pdf["_h"].unique())
+    for i, h in enumerate(order):
+        part = pdf[pdf["_h"] == h].drop(columns=["_h"])
+        path = f"{src}/ads_log-{i:05d}.parquet"
+        part.to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    clicks = [r.asDict() for r in ads.parse_ad_clicks(wh.ads_log(), "arrival_ts").collect()]
+    o = dt.datetime(2025, 6, 23)
+    by_batch = collections.defaultdict(list)
+    for c in clicks:
+        by_batch[int((c["arrival_ts"] - o).total_seconds() // 3600)].append(c)
+    batches = sorted(by_batch)
+    maxima = [max(c["event_time"] for c in by_batch[b]) for b in batches]
+    want = collections.Counter()
+    for i, b in enumerate(batches):
+        wm = max(maxima[: i - 1]) - dt.timedelta(minutes=120) if i >= 2 else None
+        for c in by_batch[b]:
+            end = dt.datetime.combine(c["event_time"].date() + dt.timedelta(days=1), dt.time())
+            if wm is None or end > wm:
+                want[(c["event_time"].date(), c["userid"], c["adid"])] += 1
+    native = str(tmp_path / "native")
+    adclicks.run_until_stopped(adclicks.start_native_watermarked_daily_ad_clicks(
+        ads_log_stream(spark, src, max_files_per_trigger=1), native))
+    got = {(r.day, r.userid, r.adid): r.click_count for r in adclicks.native_watermarked_daily_ad_clicks_result(spark, native).collect()}
+    closed_days = {k[0] for k in got}
+    assert len(closed_days) >= 3
+    assert got == {k: v for k, v in want.items() if k[0] in closed_days}

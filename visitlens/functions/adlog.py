@@ -20,7 +20,7 @@ def line_fields(value: Column) -> Column:
 
 def epoch_ms(first_field: Column) -> Column:
     """A base-10 64-bit integer with an optional leading minus, else NULL."""
-    return F.when(F.regexp_like(first_field, F.lit(r"^-?[0-9]+$")), first_field.try_cast("bigint"))
+    return F.when(F.regexp_like(first_field, F.lit(r"\A-?[0-9]+\z")), first_field.try_cast("bigint"))
 
 
 def reject_reason(value: Column) -> Column:

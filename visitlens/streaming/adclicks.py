@@ -324,6 +324,43 @@ def _close_days(spark, store: EpochStore, epoch: int, earlier: DataFrame, delay_
     store.write(closing.groupBy(*ads.KEY).agg(F.sum("click_count").alias("click_count")), "closed_days", epoch)
 
 
+def start_native_watermarked_daily_ad_clicks(
+    log: DataFrame,
+    state_root: str,
+    delay_minutes: int = 120,
+    tz: str = "UTC",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Daily counts with Spark's own watermark: one-day event-time windows in ``tz``, append mode.
+
+    Event times are shifted to wall time in ``tz`` so that day windows align
+    with local midnight.  Each day is emitted once, when the watermark passes
+    its end, and its state is evicted.  Spark filters late records with the
+    watermark of the previous micro-batch, so this is one micro-batch more
+    lenient than ``start_watermarked_daily_ad_clicks``, whose rule uses the
+    watermark at the start of each logical batch and does not depend on how
+    micro-batches are cut.
+    """
+    store = EpochStore(state_root)
+    clicks = ads.parse_ad_clicks(log).withColumn("_local", F.from_utc_timestamp("event_time", tz))
+    counts = (
+        clicks.withWatermark("_local", f"{int(delay_minutes)} minutes")
+        .groupBy(F.window("_local", "1 day").alias("w"), "userid", "adid")
+        .agg(F.count(F.lit(1)).alias("click_count"))
+        .select(F.to_date(F.col("w.start")).alias("day"), "userid", "adid", "click_count")
+    )
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        store.write(batch, "closed_days", epoch)
+
+    return _start(counts, store, handle, trigger, mode="append")
+
+
+def native_watermarked_daily_ad_clicks_result(spark: SparkSession, state_root: str) -> DataFrame:
+    """Days emitted so far (a day appears once its end has passed the watermark)."""
+    return EpochStore(state_root).read(spark, "closed_days", DAILY).drop("epoch")
+
+
 def watermarked_daily_ad_clicks_result(spark: SparkSession, state_root: str) -> DataFrame:
     """Final counts: closed days plus the days still open when the stream stopped."""
     counts = EpochStore(state_root).read(spark, "counts", DAILY)
