@@ -12,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PRELUDES = ("_actions.sql", "_transitions.sql", "_adlog.sql")
+_PRELUDES = ("_raw.sql", "_actions.sql", "_transitions.sql", "_adlog.sql")
 
 
 def _strip_comments(text: str) -> str:
