@@ -77,3 +77,23 @@ def test_write_actions_by_date_round_trip(spark, tmp_path):
     assert folders.agg(F.sum("row_count")).first()[0] == distinct
     r = folders.orderBy("dt").first()
     assert r.path == f"y={r.y}/m={r.m}/dt={r.dt}" and r.m.startswith(r.y + "-")
+
+
+def test_preview_table_orders_by_key(spark, tmp_path):
+    from visitlens.sources.tables import preview_table
+
+    db = f"preview_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path}/db'")
+    spark.range(100).selectExpr("99 - id AS k").write.saveAsTable(f"{db}.t")
+    assert [r.k for r in preview_table(spark, f"{db}.t", 3, ["k"]).collect()] == [0, 1, 2]
+
+
+def test_preview_stream_prints_batches(spark, tmp_path):
+    from visitlens.streaming.sources import ads_log_stream, preview_stream
+
+    q = preview_stream(ads_log_stream(spark, data_dir("sf0.001"), pattern="ads_log.parquet"), 2,
+                       trigger={"availableNow": True}, checkpoint=str(tmp_path / "ck"))
+    q.awaitTermination()
+    progress = q.recentProgress
+    assert sum(p["numInputRows"] for p in progress) == Warehouse(spark, data_dir("sf0.001")).ads_log().count()
+    assert "Console" in progress[-1]["sink"]["description"]

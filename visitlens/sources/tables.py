@@ -78,6 +78,14 @@ def type_visit_actions(raw: DataFrame) -> DataFrame:
     )
 
 
+def preview_table(spark: SparkSession, name: str, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a catalog table, by ``order_by`` when given (a top-n, not a full sort)."""
+    df = spark.table(name)
+    if order_by:
+        df = df.orderBy(*order_by)
+    return df.limit(n)
+
+
 class Warehouse:
     """The input tables of one data set, stored as ``<data_dir>/<name>.parquet``."""
 

@@ -53,3 +53,11 @@ def kafka_ads_log_stream(
         F.col("timestamp").alias("arrival_ts"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def preview_stream(df: DataFrame, n: int = 10, trigger: dict | None = None, checkpoint: str | None = None):
+    """Print the first ``n`` records of every micro-batch to the console, for operators."""
+    writer = df.writeStream.format("console").option("numRows", n).option("truncate", False)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "3 seconds"})).start()
