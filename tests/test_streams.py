@@ -291,3 +291,64 @@ def test_native_watermark_lags_one_micro_batch(spark, tmp_path):
     closed_days = {k[0] for k in got}
     assert len(closed_days) >= 3
     assert got == {k: v for k, v in want.items() if k[0] in closed_days}
+
+
+def _hourly_spool(spark, log, folder):
+    origin = F.lit("2025-06-23 00:00:00").cast("timestamp")
+    hours = F.floor((F.unix_seconds("arrival_ts") - F.unix_seconds(origin)) / 3600)
+    pdf = log.withColumn("_h", hours).toPandas()
+    pdf["arrival_ts"] = pdf["arrival_ts"].dt.tz_localize("UTC")
+    for i, h in enumerate(sorted(pdf["_h"].unique())):
+        path = f"{folder}/ads_log-{i:05d}.parquet"
+        pdf[pdf["_h"] == h].drop(columns=["_h"]).to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+
+
+def test_compacted_state_gives_the_same_results(spark, tmp_path):
+    """Many micro-batches with snapshots every few batches equal one batch over the whole log."""
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, folder)
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    _hourly_spool(spark, wh.ads_log(), src)
+
+    def run(start, root, source, **kw):
+        adclicks.run_until_stopped(start(source, root, **kw))
+
+    one = ads_log_stream(spark, folder, pattern="ads_log.parquet")
+    many = ads_log_stream(spark, src, max_files_per_trigger=6)
+
+    kw = dict(origin="2025-06-23 00:00:00")
+    run(adclicks.start_watermarked_daily_ad_clicks, str(tmp_path / "w1"), one, **kw)
+    run(adclicks.start_watermarked_daily_ad_clicks, str(tmp_path / "w2"), many, compact_every=3, **kw)
+    a = sorted(tuple(r) for r in adclicks.watermarked_daily_ad_clicks_result(spark, str(tmp_path / "w1")).collect())
+    b = sorted(tuple(r) for r in adclicks.watermarked_daily_ad_clicks_result(spark, str(tmp_path / "w2")).collect())
+    assert a == b
+    closed = adclicks.EpochStore(str(tmp_path / "w2")).read(spark, "closed_days", adclicks.DAILY)
+    assert closed.select("day").distinct().count() >= 5
+
+    kw = dict(prior_totals=wh.click_totals(), initial_blacklist=wh.blacklist(), threshold=4)
+    run(adclicks.start_ad_blacklist, str(tmp_path / "b1"), one, **kw)
+    run(adclicks.start_ad_blacklist, str(tmp_path / "b2"), ads_log_stream(spark, src, max_files_per_trigger=6), compact_every=3, **kw)
+    a = {r.userid for r in adclicks.ad_blacklist_result(spark, str(tmp_path / "b1"), wh.blacklist()).collect()}
+    b = {r.userid for r in adclicks.ad_blacklist_result(spark, str(tmp_path / "b2"), wh.blacklist()).collect()}
+    assert a == b and len(a) > 1
+
+    kw = dict(prior_totals=wh.click_totals(), initial_blacklist=wh.blacklist(), origin="2025-06-23 00:00:00", threshold=4)
+    run(adclicks.start_accepted_ad_clicks, str(tmp_path / "a1"), one, **kw)
+    run(adclicks.start_accepted_ad_clicks, str(tmp_path / "a2"), ads_log_stream(spark, src, max_files_per_trigger=6), compact_every=3, **kw)
+    a = sorted(tuple(r) for r in adclicks.accepted_ad_clicks_result(spark, str(tmp_path / "a1")).collect())
+    b = sorted(tuple(r) for r in adclicks.accepted_ad_clicks_result(spark, str(tmp_path / "a2")).collect())
+    assert a == b
+    # Each counter snapshot equals the initial counters plus every delta up to its batch.
+    store = adclicks.EpochStore(str(tmp_path / "a2"))
+    snaps = store.read(spark, "deltas__snapshots", adclicks.DAILY)
+    deltas = store.read(spark, "deltas", adclicks.DAILY)
+    initial = ads.parse_counter_keys(wh.click_totals())
+    snap_ids = sorted(r.epoch for r in snaps.select("epoch").distinct().collect())
+    assert len(snap_ids) >= 3
+    for e in snap_ids:
+        want = initial.unionByName(deltas.where(F.col("epoch") <= e).drop("epoch")).groupBy(*ads.KEY).agg(
+            F.sum("click_count").alias("click_count"))
+        got = snaps.where(F.col("epoch") == e).drop("epoch")
+        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())

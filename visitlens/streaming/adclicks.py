@@ -168,6 +168,7 @@ def start_ad_blacklist(
     initial_blacklist: DataFrame,
     threshold: int = 50,
     tz: str = "UTC",
+    compact_every: int = 50,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """List every user whose streamed plus prior count on one (day, ad) reaches the threshold.
@@ -175,7 +176,7 @@ def start_ad_blacklist(
     Streamed counts live in checkpointed state; each batch writes the updated
     totals of the keys it touched and only the users not listed before.
     """
-    store = EpochStore(state_root)
+    store = EpochStore(state_root, compact_every)
     counts = ads.daily_ad_clicks(ads.parse_ad_clicks(log), tz)
     prior = ads.parse_counter_keys(prior_totals).select(*ads.KEY, F.col("click_count").alias("_prior"))
     initial = initial_blacklist.select("userid")
@@ -187,9 +188,10 @@ def start_ad_blacklist(
         )
         totals = totals.persist()
         store.write(totals, "totals", epoch)
-        known = initial.unionByName(store.read(spark, "blacklist_added", USERS, before=epoch).select("userid"))
+        known = store.read_state(spark, "blacklist_added", USERS, epoch, _distinct_users, initial)
         new = ads.blacklist_users(totals, threshold).join(known, "userid", "left_anti")
         store.write(new, "blacklist_added", epoch)
+        store.maybe_snapshot(spark, "blacklist_added", USERS, epoch, _distinct_users, initial)
         totals.unpersist()
 
     return _start(counts, store, handle, trigger, mode="update")
@@ -227,7 +229,7 @@ def start_accepted_ad_clicks(
     users under its own id.  Every ``compact_every`` batches the counters are
     compacted into a snapshot so that reads do not grow with the batch count.
     """
-    store = EpochStore(state_root)
+    store = EpochStore(state_root, compact_every)
     initial_totals = ads.parse_counter_keys(prior_totals)
     initial_listed = initial_blacklist.select("userid", F.lit(_LOW_BATCH).cast("bigint").alias("listed_batch"))
 
@@ -236,36 +238,37 @@ def start_accepted_ad_clicks(
         clicks = ads.parse_ad_clicks(batch, "arrival_ts").withColumn(
             "batch", ads.arrival_batch(F.col("arrival_ts"), origin, batch_minutes)
         ).persist()
-        listed = initial_listed.unionByName(store.read(spark, "listed", LISTED, before=epoch).drop("epoch"))
-        prior = _counter_state(spark, store, initial_totals, epoch, compact_every)
-        accepted, deltas, new = ads.accepted_ad_clicks(clicks, prior, listed, threshold, tz)
+        listed = store.read_state(spark, "listed", LISTED, epoch, _first_listing, initial_listed)
+        prior = store.read_state(spark, "deltas", DAILY, epoch, _sum_counts, initial_totals)
+        accepted, _, new = ads.accepted_ad_clicks(clicks, prior, listed, threshold, tz)
         accepted = accepted.select(
             "batch", "log_partition", "log_offset", "event_time", "area", "city", "userid", "adid", "day"
         ).persist()
         store.write(accepted.drop("day"), "accepted", epoch)
         store.write(accepted.groupBy(*ads.KEY).agg(F.count(F.lit(1)).alias("click_count")), "deltas", epoch)
         store.write(new, "listed", epoch)
-        if compact_every and epoch > 0 and epoch % compact_every == 0:
-            snap = prior.unionByName(store.read(spark, "deltas", DAILY, before=epoch + 1).where(
-                F.col("epoch") == epoch).drop("epoch"))
-            store.write(snap.groupBy(*ads.KEY).agg(F.sum("click_count").alias("click_count")), "snapshots", epoch)
+        store.maybe_snapshot(spark, "deltas", DAILY, epoch, _sum_counts, initial_totals)
+        store.maybe_snapshot(spark, "listed", LISTED, epoch, _first_listing, initial_listed)
         accepted.unpersist()
         clicks.unpersist()
 
     return _start(log, store, handle, trigger)
 
 
-def _counter_state(spark, store: EpochStore, initial: DataFrame, epoch: int, compact_every: int) -> DataFrame:
-    """Counter totals before ``epoch``: the latest snapshot (or the initial counters) plus later deltas."""
-    base_epoch = -1
-    base = initial
-    if compact_every:
-        last = (epoch - 1) // compact_every * compact_every
-        if last > 0:
-            base_epoch = last
-            base = store.read(spark, "snapshots", DAILY).where(F.col("epoch") == last).drop("epoch")
-    deltas = store.read(spark, "deltas", DAILY, before=epoch).where(F.col("epoch") > base_epoch).drop("epoch")
-    return base.unionByName(deltas).groupBy(*ads.KEY).agg(F.sum("click_count").alias("click_count"))
+def _sum_counts(df: DataFrame) -> DataFrame:
+    return df.groupBy(*ads.KEY).agg(F.sum("click_count").alias("click_count"))
+
+
+def _first_listing(df: DataFrame) -> DataFrame:
+    return df.groupBy("userid").agg(F.min("listed_batch").alias("listed_batch"))
+
+
+def _distinct_users(df: DataFrame) -> DataFrame:
+    return df.select("userid").distinct()
+
+
+def _max_per_batch(df: DataFrame) -> DataFrame:
+    return df.groupBy("batch").agg(F.max("max_event_time").alias("max_event_time"))
 
 
 def accepted_ad_clicks_result(spark: SparkSession, state_root: str) -> DataFrame:
@@ -284,6 +287,7 @@ def start_watermarked_daily_ad_clicks(
     batch_minutes: int = 60,
     delay_minutes: int = 120,
     tz: str = "UTC",
+    compact_every: int = 50,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Daily counts that drop records of days already closed by the watermark.
@@ -294,75 +298,62 @@ def start_watermarked_daily_ad_clicks(
     has passed are closed: their final counts are emitted once to
     ``closed_days`` and their counters are never read again.
     """
-    store = EpochStore(state_root)
+    store = EpochStore(state_root, compact_every)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         clicks = ads.parse_ad_clicks(batch, "arrival_ts").withColumn(
             "batch", ads.arrival_batch(F.col("arrival_ts"), origin, batch_minutes)
         ).persist()
-        earlier = store.read(spark, "batch_max", MAXIMA, before=epoch).drop("epoch")
+        earlier = store.read_state(spark, "batch_max", MAXIMA, epoch, _max_per_batch)
         store.write(ads.watermarked_daily_clicks(clicks, delay_minutes, tz, earlier), "counts", epoch)
         store.write(ads.batch_maxima(clicks), "batch_max", epoch)
         _close_days(spark, store, epoch, earlier, delay_minutes, tz)
+        store.maybe_snapshot(spark, "batch_max", MAXIMA, epoch, _max_per_batch)
+        store.maybe_snapshot(spark, "counts", DAILY, epoch, _open_day_counts(store, epoch, delay_minutes, tz))
         clicks.unpersist()
 
     return _start(log, store, handle, trigger)
 
 
-def _close_days(spark, store: EpochStore, epoch: int, earlier: DataFrame, delay_minutes: int, tz: str) -> None:
-    """Emit the final counts of days closed by this batch's advance of the watermark."""
-    delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
-    # Two scalars: the watermark before and after this batch.
-    wm_now = store.read(spark, "batch_max", MAXIMA, before=epoch + 1).agg((F.max("max_event_time") - delay)).first()[0]
-    wm_before = earlier.agg((F.max("max_event_time") - delay)).first()[0]
-    counts = store.read(spark, "counts", DAILY, before=epoch + 1).drop("epoch")
-    end = ads.day_end(F.col("day"), tz)
-    closing = counts.where(F.lit(False)) if wm_now is None else counts.where(end <= F.lit(wm_now))
-    if wm_before is not None:
-        closing = closing.where(end > F.lit(wm_before))
-    store.write(closing.groupBy(*ads.KEY).agg(F.sum("click_count").alias("click_count")), "closed_days", epoch)
+def _watermark_after(spark, store: EpochStore, epoch: int, delay_minutes: int):
+    """The watermark once batch ``epoch`` is done: largest event time so far minus the delay."""
+    maxima = store.read_state(spark, "batch_max", MAXIMA, epoch + 1, _max_per_batch)
+    return maxima.agg(F.max("max_event_time") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")).first()[0]
 
 
-def start_native_watermarked_daily_ad_clicks(
-    log: DataFrame,
-    state_root: str,
-    delay_minutes: int = 120,
-    tz: str = "UTC",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Daily counts with Spark's own watermark: one-day event-time windows in ``tz``, append mode.
-
-    Event times are shifted to wall time in ``tz`` so that day windows align
-    with local midnight.  Each day is emitted once, when the watermark passes
-    its end, and its state is evicted.  Spark filters late records with the
-    watermark of the previous micro-batch, so this is one micro-batch more
-    lenient than ``start_watermarked_daily_ad_clicks``, whose rule uses the
-    watermark at the start of each logical batch and does not depend on how
-    micro-batches are cut.
+def _open_day_counts(store: EpochStore, epoch: int, delay_minutes: int, tz: str):
+    """Merge for the counter snapshot: sums per key, keeping only days the watermark has not closed.
+
+    Closed days were emitted to ``closed_days`` when they closed, so their
+    counters are released from the state that later batches read.
     """
-    store = EpochStore(state_root)
-    clicks = ads.parse_ad_clicks(log).withColumn("_local", F.from_utc_timestamp("event_time", tz))
-    counts = (
-        clicks.withWatermark("_local", f"{int(delay_minutes)} minutes")
-        .groupBy(F.window("_local", "1 day").alias("w"), "userid", "adid")
-        .agg(F.count(F.lit(1)).alias("click_count"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "userid", "adid", "click_count")
-    )
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        store.write(batch, "closed_days", epoch)
+    def merge(df: DataFrame) -> DataFrame:
+        summed = _sum_counts(df)
+        wm = _watermark_after(df.sparkSession, store, epoch, delay_minutes)
+        if wm is None:
+            return summed
+        return summed.where(ads.day_end(F.col("day"), tz) > F.lit(wm))
 
-    return _start(counts, store, handle, trigger, mode="append")
+    return merge
 
 
-def native_watermarked_daily_ad_clicks_result(spark: SparkSession, state_root: str) -> DataFrame:
-    """Days emitted so far (a day appears once its end has passed the watermark)."""
-    return EpochStore(state_root).read(spark, "closed_days", DAILY).drop("epoch")
+def _close_days(spark, store: EpochStore, epoch: int, earlier: DataFrame, delay_minutes: int, tz: str) -> None:
+    """Emit the final counts of days closed by this batch's advance of the watermark."""
+    delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
+    wm_now = _watermark_after(spark, store, epoch, delay_minutes)
+    wm_before = earlier.agg(F.max("max_event_time") - delay).first()[0]
+    counts = store.read_state(spark, "counts", DAILY, epoch + 1, _sum_counts)
+    end = ads.day_end(F.col("day"), tz)
+    closing = counts.where(F.lit(False)) if wm_now is None else counts.where(end <= F.lit(wm_now))
+    if wm_before is not None:
+        closing = closing.where(end > F.lit(wm_before))
+    store.write(closing, "closed_days", epoch)
 
 
 def watermarked_daily_ad_clicks_result(spark: SparkSession, state_root: str) -> DataFrame:
-    """Final counts: closed days plus the days still open when the stream stopped."""
+    """Final counts: every accepted record, closed days and days still open alike."""
     counts = EpochStore(state_root).read(spark, "counts", DAILY)
     return (
         counts.groupBy(*ads.KEY)
