@@ -1,4 +1,4 @@
-"""Each batch job equals its reference SQL (run in DuckDB) on several table sets."""
+"""Each batch job equals its expected-result SQL (run in DuckDB) on several table sets."""
 
 import pytest
 
@@ -12,10 +12,10 @@ IGNORED = {"category_report": ("task_id",), "category_session_report": ("task_id
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_reference_sql(spark, dataset, name):
+def test_job_matches_expected_sql(spark, dataset, name):
     folder = data_dir(dataset)
     con = duck(folder)
-    rel = con.execute(sql.reference_sql(name))
+    rel = con.execute(sql.expected_sql(name))
     cols = [d[0] for d in rel.description]
     rows = rel.fetchall()
     ignore = IGNORED.get(name, ())

@@ -67,6 +67,7 @@ def test_approximate_distinct_users_within_bounds(spark, dataset):
 
 
 def test_keyword_counts_ignore_case_and_spaces(spark):
+    # Searches made up for the test: case, padding, full-width letters, a blank and a click.
     acts = builders.actions(spark, [
         dict(action_id=1, user_id=1, session_id="a", page_id=1, action_time="2025-06-02 10:00:00", search_keyword=" Laptop "),
         dict(action_id=2, user_id=2, session_id="b", page_id=1, action_time="2025-06-02 10:00:00", search_keyword="laptop"),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the batch queries return.
 
 Each ``<query>.sql`` file here is an independent formulation of one query
 over the raw input tables; the test suite runs it in DuckDB and compares the
@@ -23,7 +23,7 @@ def names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.name.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """One self-contained SELECT: the shared definitions as CTEs, then the query."""
     ctes = ",\n".join(_strip_comments((_HERE / p).read_text()) for p in _PRELUDES)
     body = _strip_comments((_HERE / f"{name}.sql").read_text())

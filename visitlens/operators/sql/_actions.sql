@@ -1,5 +1,5 @@
 -- Distinct visit actions with typed date and time, the kind and the counted category tokens.
--- Shared prelude of the category and flow reference queries (DuckDB).
+-- Shared prelude of the category and flow expected-result queries (DuckDB).
 acts AS (
 SELECT * EXCLUDE (rn) FROM (
   SELECT action_id,
