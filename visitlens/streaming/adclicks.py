@@ -229,7 +229,7 @@ def start_accepted_ad_clicks(
     users under its own id.  Every ``compact_every`` batches the counters are
     compacted into a snapshot so that reads do not grow with the batch count.
     """
-    store = EpochStore(state_root, compact_every)
+    store = EpochStore(state_root, compact_every, partitions={"deltas": ["day"]})
     initial_totals = ads.parse_counter_keys(prior_totals)
     initial_listed = initial_blacklist.select("userid", F.lit(_LOW_BATCH).cast("bigint").alias("listed_batch"))
 
@@ -239,7 +239,10 @@ def start_accepted_ad_clicks(
             "batch", ads.arrival_batch(F.col("arrival_ts"), origin, batch_minutes)
         ).persist()
         listed = store.read_state(spark, "listed", LISTED, epoch, _first_listing, initial_listed)
-        prior = store.read_state(spark, "deltas", DAILY, epoch, _sum_counts, initial_totals)
+        # Only the counters of days this batch touches are needed: a few days, collected as a short list.
+        days = [r.day for r in ads.with_event_day(clicks, tz).select("day").distinct().collect()]
+        touched = F.col("day").isin(days) if days else F.lit(False)
+        prior = store.read_state(spark, "deltas", DAILY, epoch, _sum_counts, initial_totals, where=touched)
         accepted, _, new = ads.accepted_ad_clicks(clicks, prior, listed, threshold, tz)
         accepted = accepted.select(
             "batch", "log_partition", "log_offset", "event_time", "area", "city", "userid", "adid", "day"

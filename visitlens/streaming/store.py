@@ -30,9 +30,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class EpochStore:
     """Tables written one folder per micro-batch id, so replays overwrite, never add."""
 
-    def __init__(self, root: str, compact_every: int = 50):
+    def __init__(self, root: str, compact_every: int = 50, partitions: dict[str, list[str]] | None = None):
+        """``partitions`` names, per table, columns to lay its folders out by (for pruning on read)."""
         self.root = root.rstrip("/")
         self.compact_every = compact_every
+        self.partitions = dict(partitions or {})
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -41,7 +43,11 @@ class EpochStore:
         return f"{self.path(table)}/epoch={int(epoch)}"
 
     def write(self, df: DataFrame, table: str, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(self.folder(table, epoch))
+        by = self.partitions.get(table.removesuffix("__snapshots"), [])
+        writer = df.write.mode("overwrite")
+        if by:
+            writer = writer.partitionBy(*by)
+        writer.parquet(self.folder(table, epoch))
 
     def _with_epoch(self, schema: T.StructType) -> T.StructType:
         return T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
@@ -57,18 +63,19 @@ class EpochStore:
         full = self._with_epoch(schema)
         if not _exists(spark, self.path(table)):
             return spark.createDataFrame([], full)
-        df = spark.read.schema(full).parquet(self.path(table))
+        df = spark.read.schema(full).parquet(self.path(table)).select(*full.fieldNames())
         if before is not None:
             df = df.where(F.col("epoch") < F.lit(int(before)))
         return df
 
     def read_epochs(self, spark: SparkSession, table: str, schema: T.StructType, epochs) -> DataFrame:
-        """The named batch folders only (missing ones skipped), with ``epoch``; no listing."""
+        """The named batch folders only (missing ones skipped), with ``epoch``; no listing of the table."""
         frames = []
         for e in epochs:
             path = self.folder(table, e)
             if _exists(spark, path):
-                frames.append(spark.read.schema(schema).parquet(path).withColumn("epoch", F.lit(int(e)).cast("bigint")))
+                part = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+                frames.append(part.withColumn("epoch", F.lit(int(e)).cast("bigint")))
         if not frames:
             return spark.createDataFrame([], self._with_epoch(schema))
         out = frames[0]
@@ -100,11 +107,14 @@ class EpochStore:
         before: int,
         merge: Callable[[DataFrame], DataFrame],
         initial: DataFrame | None = None,
+        where=None,
     ) -> DataFrame:
         """State as of the start of batch ``before``: latest snapshot plus later batch folders, merged.
 
         ``initial`` is the state before the first batch; it is part of every
-        snapshot, so it is only added when no snapshot exists yet.
+        snapshot, so it is only added when no snapshot exists yet.  ``where``
+        restricts the rows read before merging; on a partition column it
+        prunes whole folders.
         """
         snap = self._snapshot_epoch(spark, table, before)
         if snap is not None:
@@ -116,6 +126,8 @@ class EpochStore:
         parts = self.read_epochs(spark, table, schema, recent).drop("epoch")
         if base is not None:
             parts = base.unionByName(parts)
+        if where is not None:
+            parts = parts.where(where)
         return merge(parts)
 
     def maybe_snapshot(
