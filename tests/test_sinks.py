@@ -97,3 +97,35 @@ def test_preview_stream_prints_batches(spark, tmp_path):
     progress = q.recentProgress
     assert sum(p["numInputRows"] for p in progress) == Warehouse(spark, data_dir("sf0.001")).ads_log().count()
     assert "Console" in progress[-1]["sink"]["description"]
+
+
+def test_maintenance_writers_round_trip(spark, tmp_path):
+    from visitlens.operators import ads
+    from visitlens.plans import maintenance
+
+    wh = Warehouse(spark, data_dir("odd"))
+    acts = wh.visit_actions()
+    dedup = maintenance.write_deduplicated_actions(acts, str(tmp_path / "dedup"))
+    assert dedup.count() == acts.select("action_id").distinct().count()
+
+    reasons = maintenance.quarantine_actions(
+        acts, wh.users(), wh.cities(), wh.products(), str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    )
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert clean.count() + quarantined.count() == dedup.count()
+    assert quarantined.select("action_id").distinct().count() == reasons.select("action_id").distinct().count()
+
+    clicks = ads.parse_ad_clicks(wh.ads_log())
+    first = sorted(map(tuple, maintenance.replace_counter_table(wh.click_totals(), clicks, str(tmp_path / "totals")).collect()))
+    again = sorted(map(tuple, maintenance.replace_counter_table(wh.click_totals(), clicks, str(tmp_path / "totals")).collect()))
+    want = ads.merge_daily_counts(ads.parse_counter_keys(wh.click_totals()), ads.daily_ad_clicks(clicks))
+    assert first == again == sorted(map(tuple, want.collect()))
+
+    offenders = ads.blacklist_users(ads.daily_ad_clicks(clicks), 5)
+    path = str(tmp_path / "blacklist")
+    maintenance.add_blacklist_members(wh.blacklist(), offenders, path)
+    added = spark.read.parquet(path).count()
+    grown = wh.blacklist().unionByName(spark.read.parquet(path))
+    maintenance.add_blacklist_members(grown, offenders, path)
+    assert spark.read.parquet(path).count() == added

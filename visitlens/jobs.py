@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from visitlens.operators import ads, categories, filters, flows, joins, quality, sessions
 from visitlens.operators.filters import Conditions
-from visitlens.plans import reports, tasks, warehouse
+from visitlens.plans import maintenance, reports, tasks, warehouse
 from visitlens.session import new_run_dir, pin_utc
 from visitlens.sources.sinks import ParquetSink
 from visitlens.sources.tables import Warehouse
@@ -70,7 +70,8 @@ def flow_source_actions(spark, data_dir, flow=SAMPLE_FLOW) -> DataFrame:
 
 
 def dedupe_visit_actions(spark, data_dir) -> DataFrame:
-    return filters.dedupe_actions(_wh(spark, data_dir).visit_actions())
+    out = new_run_dir(spark, "deduplicated_actions")
+    return maintenance.write_deduplicated_actions(_wh(spark, data_dir).visit_actions(), out)
 
 
 def classify_actions(spark, data_dir) -> DataFrame:
@@ -199,7 +200,10 @@ def keyword_search_counts(spark, data_dir) -> DataFrame:
 
 def validate_visit_actions(spark, data_dir) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return quality.validate_visit_actions(wh.visit_actions(), wh.users(), wh.cities(), wh.products())
+    out = new_run_dir(spark, "validated_actions")
+    return maintenance.quarantine_actions(
+        wh.visit_actions(), wh.users(), wh.cities(), wh.products(), f"{out}/clean", f"{out}/quarantine"
+    )
 
 
 def duplicate_user_report(spark, data_dir) -> DataFrame:
@@ -285,7 +289,8 @@ def ad_click_rejects(spark, data_dir) -> DataFrame:
 
 
 def format_ad_click_lines(spark, data_dir) -> DataFrame:
-    return ads.format_ad_click_lines(ads.parse_ad_clicks(_wh(spark, data_dir).ads_log()))
+    clicks = ads.parse_ad_clicks(_wh(spark, data_dir).ads_log())
+    return maintenance.report_unformattable(clicks, new_run_dir(spark, "unformattable_clicks"))
 
 
 def ad_click_days_in_zone(spark, data_dir, tz="Asia/Shanghai") -> DataFrame:
@@ -313,13 +318,13 @@ def drop_blacklisted_clicks(spark, data_dir) -> DataFrame:
 def merge_blacklist(spark, data_dir, threshold=50, tz="UTC") -> DataFrame:
     wh = _wh(spark, data_dir)
     offenders = ads.blacklist_users(ads.daily_ad_clicks(ads.parse_ad_clicks(wh.ads_log()), tz), threshold)
-    return ads.merge_blacklist(wh.blacklist(), offenders)
+    return maintenance.add_blacklist_members(wh.blacklist(), offenders, new_run_dir(spark, "blacklist_additions"))
 
 
 def merge_daily_ad_counts(spark, data_dir, tz="UTC") -> DataFrame:
     wh = _wh(spark, data_dir)
-    new = ads.daily_ad_clicks(ads.parse_ad_clicks(wh.ads_log()), tz)
-    return ads.merge_daily_counts(ads.parse_counter_keys(wh.click_totals()), new)
+    out = new_run_dir(spark, "ad_click_totals")
+    return maintenance.replace_counter_table(wh.click_totals(), ads.parse_ad_clicks(wh.ads_log()), out, tz)
 
 
 def top_ads_per_area_day(spark, data_dir, tz="UTC", k=3) -> DataFrame:

@@ -131,7 +131,9 @@ def parse_counter_keys(totals: DataFrame) -> DataFrame:
 
 
 def counter_key(day, userid, adid):
-    return F.concat_ws(":", F.date_format(day, "yyyy-MM-dd"), userid, adid)
+    """``yyyy-MM-dd:userid:adid``; a missing part stays an empty field so positions never shift."""
+    parts = [F.date_format(day, "yyyy-MM-dd"), userid, adid]
+    return F.concat_ws(":", *[F.coalesce(p, F.lit("")) for p in parts])
 
 
 def merge_daily_counts(prior: DataFrame, new: DataFrame) -> DataFrame:
