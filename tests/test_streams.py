@@ -352,3 +352,24 @@ def test_compacted_state_gives_the_same_results(spark, tmp_path):
             F.sum("click_count").alias("click_count"))
         got = snaps.where(F.col("epoch") == e).drop("epoch")
         assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_ingest_resumes_without_loss_or_duplication(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, folder)
+    src, held = str(tmp_path / "src"), str(tmp_path / "held")
+    os.makedirs(src)
+    os.makedirs(held)
+    _hourly_spool(spark, wh.ads_log(), src)
+    files = sorted(glob.glob(f"{src}/*.parquet"))
+    for f in files[len(files) // 2:]:
+        os.rename(f, f"{held}/{os.path.basename(f)}")
+    root = str(tmp_path / "ingest")
+    adclicks.run_until_stopped(adclicks.start_ad_click_ingest(ads_log_stream(spark, src, max_files_per_trigger=20), root, preview_rows=0))
+    for f in sorted(glob.glob(f"{held}/*.parquet")):
+        os.rename(f, f"{src}/{os.path.basename(f)}")
+    adclicks.run_until_stopped(adclicks.start_ad_click_ingest(ads_log_stream(spark, src, max_files_per_trigger=20), root, preview_rows=0))
+    got = sorted(tuple(r) for r in adclicks.ingested_clicks(spark, root).collect())
+    want = sorted(tuple(r) for r in ads.parse_ad_clicks(wh.ads_log()).select(*adclicks.INGESTED).collect())
+    assert got == want
+    assert adclicks.stream_record_counts(spark, root).first().records == wh.ads_log().count()
