@@ -45,14 +45,16 @@ def dedupe_actions(actions: DataFrame, *columns: str) -> DataFrame:
     needs (``action_id`` among them) equals keeping one row per id, and it
     runs as a hash aggregate on grouping keys only.  ``dropDuplicates`` on
     the id alone would carry text columns through ``first()``, which forces
-    a sort-based aggregate.  The shuffle hashes all kept columns, so it is
-    as evenly spread as ``action_id`` itself however skewed sessions, users
-    or pages are.
+    a sort-based aggregate.  The shuffle is keyed by ``action_id`` alone
+    (cheaper to hash than every column, and copies are too rare for a
+    map-side pass to pay off); that partitioning already clusters every
+    copy together, so the aggregate adds no second exchange, and it is even
+    however skewed sessions, users or pages are.
     """
     if columns:
         keep = list(dict.fromkeys(["action_id", *columns]))
         actions = actions.select(*keep)
-    return actions.distinct()
+    return actions.repartition("action_id").distinct()
 
 
 def filter_dates(actions: DataFrame, start_date=None, end_date=None) -> DataFrame:
