@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitlens.operators.filters import dedupe_actions, filter_flow_pages, flow_sources
+from visitlens.session import checkpointed
 
 TIME_ORDER = "time"
 ARRIVAL_ORDER = "arrival"
@@ -71,12 +72,14 @@ def _hot_session_steps(actions: DataFrame, hot_rows: int, target_rows: int) -> D
     stats = actions.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
     )
-    hot = stats.where(F.col("_rows") > hot_rows).select(
-        "session_id",
-        F.greatest(
-            F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * F.lit(target_rows) / F.col("_rows"))
-        ).cast("bigint").alias("_step"),
-    ).checkpoint(eager=True)
+    hot = checkpointed(
+        stats.where(F.col("_rows") > hot_rows).select(
+            "session_id",
+            F.greatest(
+                F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * F.lit(target_rows) / F.col("_rows"))
+            ).cast("bigint").alias("_step"),
+        )
+    )
     n = hot.count()
     if n == 0:
         return None

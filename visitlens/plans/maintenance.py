@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from visitlens.operators import ads, quality
 from visitlens.operators.filters import dedupe_actions
+from visitlens.session import checkpointed
 
 
 def write_deduplicated_actions(actions: DataFrame, path: str) -> DataFrame:
@@ -32,7 +33,7 @@ def quarantine_actions(
     The checks run once and are checkpointed, so both tables come from the
     same evaluation.  Returns the (action_id, reason) rows of the quarantine.
     """
-    checked = quality.action_problems(actions, users, cities, products).checkpoint(eager=True)
+    checked = checkpointed(quality.action_problems(actions, users, cities, products))
     checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
     checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
     return checked.select("action_id", F.explode("reasons").alias("reason"))
@@ -61,7 +62,7 @@ def replace_counter_table(prior_totals: DataFrame, clicks: DataFrame, path: str,
 
 def add_blacklist_members(existing: DataFrame, offenders: DataFrame, path: str) -> DataFrame:
     """Append to ``path`` only offenders not already listed; return the merged list with ``is_new``."""
-    merged = ads.merge_blacklist(existing, offenders).checkpoint(eager=True)
+    merged = checkpointed(ads.merge_blacklist(existing, offenders))
     merged.where("is_new").select("userid").write.mode("append").parquet(path)
     return merged
 

@@ -24,6 +24,7 @@ from visitlens.operators.categories import (
 from visitlens.operators.filters import Conditions, dedupe_actions, filter_actions, flow_sources
 from visitlens.operators.flows import conversion_from_counts, page_conversion, transition_counts_of
 from visitlens.plans.tasks import task_flow_pairs
+from visitlens.session import checkpointed
 from visitlens.sources.sinks import ReportSink
 
 CATEGORY_TOP10 = "category_top10"
@@ -53,11 +54,10 @@ def category_report(
     one task id, and a failed write fails the run.
     """
     selected = filter_actions(actions, users, cond)
-    per_session = (
+    per_session = checkpointed(
         category_tokens(selected, "session_id")
         .groupBy("category_id", "action", "session_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint(eager=True)
     )
     counts = per_session.groupBy("category_id").agg(
         *[
@@ -65,11 +65,7 @@ def category_report(
             for kind in ("click", "order", "pay")
         ]
     )
-    top = (
-        rank_categories(counts, k)
-        .select(F.lit(task_id).alias("task_id"), *COUNT_COLUMNS)
-        .checkpoint(eager=True)
-    )
+    top = checkpointed(rank_categories(counts, k).select(F.lit(task_id).alias("task_id"), *COUNT_COLUMNS))
     listed = F.broadcast(top.select("category_id"))
     session_clicks = (
         per_session.where(F.col("action") == "click")
@@ -81,7 +77,7 @@ def category_report(
     )
     if sink is not None:
         sink.append(top, CATEGORY_TOP10)
-        sessions = sessions.checkpoint(eager=True)
+        sessions = checkpointed(sessions)
         sink.append(sessions, CATEGORY_SESSION_TOP10)
     return top, sessions
 
@@ -92,7 +88,7 @@ def conversion_report(
     """``jump_page_ratio`` rows of one flow over every action (no date or age condition)."""
     rows = page_conversion(actions, flow).select(F.lit(task_id).alias("task_id"), "page_jump", "ratio")
     if sink is not None:
-        rows = rows.checkpoint(eager=True)
+        rows = checkpointed(rows)
         sink.append(rows, JUMP_PAGE_RATIO)
     return rows
 
@@ -110,7 +106,7 @@ def conversion_report_per_task(actions: DataFrame, parsed_tasks: DataFrame, sink
     per_task = counts.join(sources, "from_page", "inner")
     out = conversion_from_counts(per_task, pairs, "task_id").select("task_id", "page_jump", "ratio")
     if sink is not None:
-        out = out.checkpoint(eager=True)
+        out = checkpointed(out)
         sink.append(out, JUMP_PAGE_RATIO)
     return out
 
@@ -200,7 +196,7 @@ def category_report_per_task(
         norm_label(F.col("gender")).alias("_gender"),
     )
     user_cols = ["_prof", "_gender"] if with_segments else []
-    per_age = (
+    per_age = checkpointed(
         per_user.join(u, "user_id", "inner")
         .groupBy("date", "age", *user_cols, *seg_cols, "category_id", "action")
         .agg(F.sum("n").alias("n"))
@@ -210,7 +206,6 @@ def category_report_per_task(
                 "age_key": F.coalesce("age", F.lit(_NO_AGE)),
             }
         )
-        .checkpoint(eager=True)
     )
     edge_row = per_age.agg(
         F.min("date").alias("min_date"), F.max("date").alias("max_date"),
@@ -261,7 +256,7 @@ def category_report_per_task(
         .select("task_id", *COUNT_COLUMNS)
     )
     if sink is not None:
-        out = out.checkpoint(eager=True)
+        out = checkpointed(out)
         sink.append(out, CATEGORY_TOP10)
     return out
 

@@ -29,10 +29,17 @@ def shared_work_dir(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared work dir for one run of one job."""
     return f"{shared_work_dir(spark)}/visitlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder and read back: cuts lineage, survives lost executors."""
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
