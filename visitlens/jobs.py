@@ -116,8 +116,8 @@ def top_category_sessions(spark, data_dir, k=10) -> DataFrame:
     acts = filters.dedupe_actions(
         _wh(spark, data_dir).visit_actions(), "session_id", "click_category_id", "order_category_ids", "pay_category_ids"
     )
-    top = categories.top_categories(acts, k)
-    return categories.top_category_sessions(acts, top, k)
+    _, sessions = categories.top_categories_and_sessions(acts, k)
+    return sessions
 
 
 def clicks_in_top_categories(spark, data_dir, cond: Conditions = SAMPLE_CONDITIONS) -> DataFrame:

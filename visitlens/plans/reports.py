@@ -19,7 +19,7 @@ from visitlens.operators.categories import (
     count_categories,
     rank_categories,
     rank_order,
-    top_sessions,
+    top_categories_and_sessions,
 )
 from visitlens.operators.filters import Conditions, dedupe_actions, filter_actions, flow_sources
 from visitlens.operators.flows import conversion_from_counts, page_conversion, transition_counts_of
@@ -54,27 +54,9 @@ def category_report(
     one task id, and a failed write fails the run.
     """
     selected = filter_actions(actions, users, cond)
-    per_session = checkpointed(
-        category_tokens(selected, "session_id")
-        .groupBy("category_id", "action", "session_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    counts = per_session.groupBy("category_id").agg(
-        *[
-            F.sum(F.when(F.col("action") == kind, F.col("n")).otherwise(0)).alias(f"{kind}_count")
-            for kind in ("click", "order", "pay")
-        ]
-    )
-    top = checkpointed(rank_categories(counts, k).select(F.lit(task_id).alias("task_id"), *COUNT_COLUMNS))
-    listed = F.broadcast(top.select("category_id"))
-    session_clicks = (
-        per_session.where(F.col("action") == "click")
-        .join(listed, "category_id", "left_semi")
-        .select(F.col("category_id").cast("bigint").alias("click_category_id"), "session_id", F.col("n").alias("click_count"))
-    )
-    sessions = top_sessions(session_clicks, k).select(
-        F.lit(task_id).alias("task_id"), "category_id", "session_id", "click_count"
-    )
+    ranked, ranked_sessions = top_categories_and_sessions(selected, k)
+    top = ranked.select(F.lit(task_id).alias("task_id"), *COUNT_COLUMNS)
+    sessions = ranked_sessions.select(F.lit(task_id).alias("task_id"), "category_id", "session_id", "click_count")
     if sink is not None:
         sink.append(top, CATEGORY_TOP10)
         sessions = checkpointed(sessions)
