@@ -16,12 +16,10 @@ from visitlens.functions.actions import all_category_tokens, norm_label
 from visitlens.operators.categories import (
     COUNT_COLUMNS,
     category_tokens,
-    count_categories,
-    rank_categories,
     rank_order,
     top_categories_and_sessions,
 )
-from visitlens.operators.filters import Conditions, dedupe_actions, filter_actions, flow_sources
+from visitlens.operators.filters import Conditions, dedupe_actions, filter_actions
 from visitlens.operators.flows import conversion_from_counts, page_conversion, transition_counts_of
 from visitlens.plans.tasks import task_flow_pairs
 from visitlens.session import checkpointed
@@ -250,8 +248,9 @@ def category_report_from_conditions(actions, users, cond: Conditions, task_id: s
 
 __all__ = [
     "category_report",
+    "category_report_from_conditions",
     "category_report_per_task",
     "conversion_report",
     "conversion_report_per_task",
-    "flow_sources",
+    "new_task_id",
 ]
