@@ -65,12 +65,14 @@ def replace_table(df: DataFrame, database: str, table: str) -> None:
 def write_date_partitioned(df: DataFrame, ts: str, path: str) -> None:
     """Columnar files under ``y=<yyyy>/m=<yyyy-MM>/dt=<yyyy-MM-dd>`` folders of ``ts``.
 
-    Rows are clustered by folder before writing so that each folder gets few
-    files rather than one per task.
+    Rows are range-partitioned by (folder, ``ts``): the sampled ranges give
+    every writer task a similar share, a busy day is split across several
+    tasks instead of landing in one, and each task writes a contiguous slice
+    of one or two folders, so folders get few files.
     """
     parts = with_date_partitions(df, ts)
     (
-        parts.repartition("y", "m", "dt")
+        parts.repartitionByRange("y", "m", "dt", ts)
         .write.mode("overwrite")
         .partitionBy("y", "m", "dt")
         .parquet(path)
