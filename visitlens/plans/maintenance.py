@@ -44,20 +44,16 @@ def replace_counter_table(prior_totals: DataFrame, clicks: DataFrame, path: str,
 
     The merged counts are keyed ``yyyy-MM-dd:userid:adid`` as the prior table
     is.  Writing to a new location (not over the input) keeps a rerun with
-    the same input exact.  Returns the merged counts by (day, userid, adid).
+    the same input exact.  Returns the merged counts by (day, userid, adid),
+    checkpointed so that the table and the result come from one evaluation.
     """
-    merged = ads.merge_daily_counts(ads.parse_counter_keys(prior_totals), ads.daily_ad_clicks(clicks, tz))
+    merged = checkpointed(
+        ads.merge_daily_counts(ads.parse_counter_keys(prior_totals), ads.daily_ad_clicks(clicks, tz))
+    )
     merged.select(
         ads.counter_key(F.col("day"), F.col("userid"), F.col("adid")).alias("hash_field"), "click_count"
     ).write.mode("overwrite").parquet(path)
-    back = merged.sparkSession.read.parquet(path)
-    parts = F.split("hash_field", ":", -1)
-    return back.select(
-        F.to_date(F.try_to_timestamp(F.get(parts, 0), F.lit("yyyy-MM-dd"))).alias("day"),
-        F.get(parts, 1).alias("userid"),
-        F.get(parts, 2).alias("adid"),
-        "click_count",
-    )
+    return merged
 
 
 def add_blacklist_members(existing: DataFrame, offenders: DataFrame, path: str) -> DataFrame:
