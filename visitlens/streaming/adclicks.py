@@ -465,18 +465,6 @@ _FIRST_SCHEMA = T.StructType(
 )
 
 
-def _first_delivery(key, frames, state):
-    """Emit the earliest delivery of a line the first time it is seen; remember it."""
-    import pandas as pd
-
-    if state.exists:
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    first = pdf.sort_values(["arrival_ts", "log_partition", "log_offset"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[[f.name for f in _FIRST_SCHEMA.fields]]
-
-
 def start_distinct_ad_lines(log: DataFrame, state_root: str, trigger: dict | None = None) -> StreamingQuery:
     """Drop redelivered copies: keep each distinct line's first delivery, across batches.
 
@@ -486,10 +474,24 @@ def start_distinct_ad_lines(log: DataFrame, state_root: str, trigger: dict | Non
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    columns = [f.name for f in _FIRST_SCHEMA.fields]
+
+    # Defined here so that it travels to the Python workers by value, with no import of this package.
+    def first_delivery(key, frames, state):
+        """Emit the earliest delivery of a line the first time it is seen; remember it."""
+        import pandas as pd
+
+        if state.exists:
+            return
+        pdf = pd.concat(list(frames), ignore_index=True)
+        first = pdf.sort_values(["arrival_ts", "log_partition", "log_offset"], kind="mergesort").head(1)
+        state.update((True,))
+        yield first[columns]
+
     store = EpochStore(state_root)
     clicks = ads.parse_ad_clicks(log, "arrival_ts", "value")
     firsts = clicks.groupBy("value").applyInPandasWithState(
-        _first_delivery,
+        first_delivery,
         outputStructType=_FIRST_SCHEMA,
         stateStructType="seen boolean",
         outputMode="append",
