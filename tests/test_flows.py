@@ -155,3 +155,8 @@ def test_funnel_matches_brute_force(spark, seed):
 def test_plan_has_no_python_and_no_cartesian(spark, visits):
     plan = flows.page_conversion(visits, FLOW)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_funnel_share_is_null_without_first_step(spark, visits):
+    got = flows.flow_funnel(visits, [99, 1]).orderBy("step").collect()
+    assert [(r.step, r.page_id, r.sessions, r.share) for r in got] == [(1, 99, 0, None), (2, 1, 0, None)]

@@ -91,3 +91,17 @@ def test_generated_data_is_partition_independent(spark):
     x = sorted(tuple(r) for r in synthetic.generate_actions(sess.repartition(1)).collect())
     y = sorted(tuple(r) for r in synthetic.generate_actions(sess.repartition(5)).collect())
     assert x == y and len(x) > 50
+
+
+def test_approximate_daily_clickers_within_bounds(spark):
+    from visitlens.operators import ads
+
+    clicks = ads.parse_ad_clicks(Warehouse(spark, data_dir("sf0.01")).ads_log())
+    exact = {
+        r.day: r.n
+        for r in ads.with_event_day(clicks).groupBy("day").agg(F.count_distinct("userid").alias("n")).collect()
+    }
+    approx = {r.day: r.approx_users for r in ads.approx_daily_ad_clickers(clicks).collect()}
+    assert set(exact) == set(approx)
+    errors = [abs(approx[d] - exact[d]) / exact[d] for d in exact]
+    assert max(errors) <= 0.10 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
