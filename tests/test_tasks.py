@@ -89,3 +89,19 @@ def test_conversion_per_task_equals_single_flows(spark):
     for r in parsed.where("flow_ok").collect():
         want += [(r.task_id, x.page_jump, round(x.ratio, 12)) for x in flows.page_conversion(acts, r.flow).collect()]
     assert got == sorted(want)
+
+
+def test_far_bounds_are_clamped_to_the_data(spark):
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    # Task rows made up for the test: very wide bounds, and a range that lies outside the data.
+    rows = [
+        ("wide", '{startDate:"0001-01-01", endDate:"9999-12-31", startAge:"-5", endAge:"500"}'),
+        ("outside", '{startDate:"1990-01-01", endDate:"1990-12-31"}'),
+    ]
+    parsed = tasks.parse_task_conditions(spark.createDataFrame(rows, "task_id string, params string"))
+    got = reports.category_report_per_task(wh.visit_actions(), wh.users(), parsed)
+    wide = sorted(tuple(r)[1:] for r in got.where("task_id = 'wide'").collect())
+    same = Conditions("0001-01-01", "9999-12-31", -5, 500)
+    top, _ = reports.category_report(wh.visit_actions(), wh.users(), same, "wide")
+    assert wide == sorted(tuple(r)[1:] for r in top.collect())
+    assert got.where("task_id = 'outside'").count() == 0

@@ -95,22 +95,30 @@ _NO_DATE = "0001-01-01"
 _NO_AGE = -(2**31)
 
 
+def _clamped_range(lo, hi, low_edge, high_edge, empty_type: str):
+    """Values from ``lo`` to ``hi`` clamped to the data's edges; empty when the range holds none.
+
+    Open bounds take the edge.  Clamping keeps the expansion no larger than
+    the data's own span, whatever bound a task gives.
+    """
+    a = F.greatest(F.coalesce(lo, low_edge), low_edge)
+    b = F.least(F.coalesce(hi, high_edge), high_edge)
+    return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast(empty_type))
+
+
 def _task_keys(parsed_tasks: DataFrame, edges) -> tuple[DataFrame, DataFrame]:
     """Expand each task's date and age ranges into equi-join keys.
 
-    Open bounds extend to the data's own edges.  Rows with a NULL date (or
-    age) carry a sentinel key that only tasks without any date (or age) bound
-    accept, since a NULL fails any given bound.
+    Rows with a NULL date (or age) carry a sentinel key that only tasks
+    without any date (or age) bound accept, since a NULL fails any given bound.
     """
     t = parsed_tasks.where("bounds_ok")
+    min_date, max_date = F.lit(edges["min_date"]).cast("date"), F.lit(edges["max_date"]).cast("date")
     dates = t.select(
         "task_id",
         F.explode(
             F.concat(
-                F.sequence(
-                    F.coalesce("start_date", F.lit(edges["min_date"]).cast("date")),
-                    F.coalesce("end_date", F.lit(edges["max_date"]).cast("date")),
-                ),
+                _clamped_range(F.col("start_date"), F.col("end_date"), min_date, max_date, "array<date>"),
                 F.when(
                     F.col("start_date").isNull() & F.col("end_date").isNull(),
                     F.array(F.lit(_NO_DATE).cast("date")),
@@ -118,14 +126,12 @@ def _task_keys(parsed_tasks: DataFrame, edges) -> tuple[DataFrame, DataFrame]:
             )
         ).alias("date_key"),
     )
+    min_age, max_age = F.lit(edges["min_age"]).cast("int"), F.lit(edges["max_age"]).cast("int")
     ages = t.select(
         "task_id",
         F.explode(
             F.concat(
-                F.sequence(
-                    F.coalesce("start_age", F.lit(edges["min_age"])),
-                    F.coalesce("end_age", F.lit(edges["max_age"])),
-                ),
+                _clamped_range(F.col("start_age"), F.col("end_age"), min_age, max_age, "array<int>"),
                 F.when(
                     F.col("start_age").isNull() & F.col("end_age").isNull(), F.array(F.lit(_NO_AGE))
                 ).otherwise(F.array().cast("array<int>")),
