@@ -3,13 +3,19 @@
 Pairing each action with the next one of its session is a window over the
 session.  A plain ``Window.partitionBy("session_id")`` would put a crawler
 session (a tenth of all rows, or more) into one task, so sessions are cut
-into ordered chunks (time buckets, or day and id ranges for arrival order):
-
-1. one hash shuffle on (session, chunk) deduplicates redelivered rows and
-   feeds a window that pairs rows inside each chunk;
-2. a small per-chunk table (first page, row count) is windowed per session
-   to find each chunk's successor and its position offset;
-3. the last row of each chunk takes the first page of the next chunk.
+into ordered chunks: hour buckets of the action time (finer buckets of about
+a million actions for sessions above a million actions), or day and
+action-id ranges for arrival order.
+
+1. One hash shuffle on (session, chunk) deduplicates redelivered rows and
+   feeds a window that pairs rows inside each chunk.
+2. The last row of every chunk forms a per-chunk table (first page, last
+   page, row count), windowed per session to find each chunk's successor
+   and its position offset; it has as many rows as chunks.
+3. Counts (conversion, jumps, exits) add the transitions inside chunks to
+   the ones leaving each chunk, so no action row is joined back; per-row
+   output (transitions, positions) joins the chunk table on the keys the
+   action side is already partitioned by.
 
 Chunks keep the session order because the chunk key is monotone in the
 sort key.  Pages are never filtered before pairing, so 3, 9, 4 never
