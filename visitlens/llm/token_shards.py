@@ -8,16 +8,20 @@ itself, which can be memory-mapped.
 
 from __future__ import annotations
 
+import json
+import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.llm.text import WordIndex
+from visitlens.llm.text import LOWER, WordIndex
 from visitlens.session import new_run_dir
 
 MAGIC = b"WMTOKEN1"
@@ -132,56 +136,82 @@ def open_shard(data) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     return np.frombuffer(data, np.int64, n_docs, 32), np.frombuffer(data, np.int64, n_docs, 32 + 8 * n_docs), WaveletMatrix(n, planes, ranks)
 
 
+def _byte_letters() -> dict[int, int]:
+    """Byte-level vocabularies name printable bytes by themselves and number the others from 256."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(shown)))}
+
+
 class CachedEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Valid for tokenizers that drop white space and never look across it.  New
-    words are encoded together, parted by a special token.
+    Valid for byte-level tokenizers that lower-case, drop white space and never
+    join a run of letters to a mark after it.  A lower-case Latin word goes
+    straight to the tokenizer's merge rules; all else takes the full tokenizer.
     """
 
-    def __init__(self, definition: str, separator: str):
+    LATIN = re.compile("[a-zß-öø-ÿ]+")
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.separator, self.mark = separator, self.tokenizer.token_to_id(separator)
-        self.index, self.flat, self.ends = WordIndex(), np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.merges = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": None}))
+        self.letters = _byte_letters()
+        self.index, self.flat = WordIndex(), np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+        ids: list[list[int]] = [[]] * len(words)
+        latin, other = [], []
+        for i, w in enumerate(words):
+            if w.isalpha() and w.islower():
+                latin.append((i, w.decode()))
+            elif self.LATIN.fullmatch(t := w.decode()):
+                latin.append((i, w.decode("latin-1").translate(self.letters)))
+            else:
+                other.append((i, t))
+        for tokenizer, rows in ((self.merges, latin), (self.tokenizer, other)):
+            for (i, _), e in zip(rows, tokenizer.encode_batch_fast([t for _, t in rows], add_special_tokens=False), strict=True):
+                ids[i] = e.ids
+        return ids
+
+    def _gather(self, codes: np.ndarray) -> np.ndarray:
+        """The ids of numbered words, one after the other."""
+        size = self.sizes[codes]
+        stop = np.cumsum(size)
+        return self.flat[np.repeat(self.starts[codes] - stop + size, size) + np.arange(int(stop[-1]) if len(stop) else 0)]
 
     def _learn(self) -> None:
-        texts = [w.decode() for w in self.index.take_new()]
-        if not texts:
-            return
-        plain = [t for t in texts if self.separator not in t]
-        joined = self.tokenizer.encode(f" {self.separator} ".join(plain), add_special_tokens=False).ids if plain else []
-        ids = np.array([*joined, self.mark], np.int64)
-        cuts = np.flatnonzero(ids == self.mark)
-        if len(plain) == len(texts):
-            lengths = np.diff(np.concatenate([[-1], cuts])) - 1
-            flat = ids[ids != self.mark]
-        else:
-            pieces = iter(np.split(ids, cuts + 1))
-            each = [next(pieces)[:-1] if self.separator not in t else
-                    np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.int64) for t in texts]
-            lengths, flat = np.array([len(e) for e in each]), np.concatenate(each)
-        self.flat = np.concatenate([self.flat, flat])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        new = self.index.take_new()
+        marked = [i for i, w in enumerate(new) if w[-1] in b".," and w[:-1].isalpha()]
+        pairs = np.array([(self.index[new[i][:-1]], self.index[new[i][-1:]]) for i in marked], np.int64).reshape(-1, 2)
+        new += self.index.take_new()
+        first = len(self.sizes)
+        plain = np.setdiff1d(np.arange(len(new)), marked)
+        ids = self._encode_words([new[i] for i in plain])
+        self.sizes, self.starts = (np.concatenate([a, np.zeros(len(new), np.int64)]) for a in (self.sizes, self.starts))
+        for at, more in ((plain, lambda: np.fromiter(chain.from_iterable(ids), np.uint32)), (marked, lambda: self._gather(pairs.ravel()))):
+            size = np.fromiter(map(len, ids), np.int64, len(ids)) if at is plain else self.sizes[pairs].sum(axis=1)
+            self.sizes[first + np.asarray(at, np.int64)] = size
+            self.starts[first + np.asarray(at, np.int64)] = len(self.flat) + np.cumsum(size) - size
+            self.flat = np.concatenate([self.flat, more()])
 
     def encode(self, texts: list[bytes | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end_id``, and the number of ids of each text."""
-        codes = [self.index.codes(t.split() if t else []) for t in texts]
+        codes = []
+        for t in texts:  # special tokens are matched before lower-casing
+            codes.append(self.index.codes((t if b"<|" in t else t.translate(LOWER)).split() if t else []))
         self._learn()
-        sizes = np.diff(self.ends)
-        out, lengths = [], np.zeros(len(texts), np.int64)
+        out, lengths = [np.zeros(0, np.uint32)], np.zeros(len(texts), np.int64)
         for i, c in enumerate(codes):
-            size = sizes[c]
-            stop = np.cumsum(size)
-            n = int(stop[-1]) if len(c) else 0
-            take = np.repeat(self.ends[c] - stop + size, size) + np.arange(n)
-            out += [self.flat[take].astype(np.uint32), np.array([end_id], np.uint32)]
-            lengths[i] = n + 1
-        return (np.concatenate(out) if out else np.zeros(0, np.uint32)), lengths
+            out += [self._gather(c), np.array([end_id], np.uint32)]
+            lengths[i] = len(out[-2]) + 1
+        return np.concatenate(out), lengths
 
 
-def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int = 1, separator: str = "<|startoftext|>",
+def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int = 1,
                        id_col: str = "doc_id", text_col: str = "text", shard_bytes_target: int = SHARD_BYTES) -> DataFrame:
     """Encodes every text and writes the ids in ascending id order as shard files in the shared work folder.
 
@@ -205,7 +235,7 @@ def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int = 1, se
 
         store, folder = fs.FileSystem.from_uri(f"{run}/shards")
         store.create_dir(folder)
-        part, encoder = TaskContext.get().partitionId(), CachedEncoder(definition, separator)
+        part, encoder = TaskContext.get().partitionId(), CachedEncoder(definition)
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         number = 0
 
