@@ -23,7 +23,7 @@ def test_wavelet_matrix_answers_like_a_plain_array():
 def test_files_hold_the_tokenizers_own_ids(spark):
     """Ids of odd texts, made up for the test, equal those of encoding each text whole."""
     texts = ["It's  the\tend\n", None, "", " é é ́x ΑΣ Σ", "a<|startoftext|>b <|endoftext|>", "1234 don't\x1cstop　now",
-             "x" * 30_000, "the end " * 5000, "It's  the\tend\n"]
+             "x" * 30_000, "the end " * 5000, "So. it, it.. a., B.b e\u0301. é, it's. <|ENDOFTEXT|> ok", "ABC, ß. İ", "It's  the\tend\n"]
     rows = [(i * 3 - 4, t, "extra") for i, t in enumerate(texts)] + [(None, "no id", "extra")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, path string").repartition(3)
     files = token_shards.write_token_shards(docs, FILE, shard_bytes_target=20_000)

@@ -7,7 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import decontaminate, exact_dedup, language_id, token_shards
+from visitlens.llm import (
+    decontaminate,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    near_dedup,
+    paragraph_dedup,
+    token_shards,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +61,18 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 """What exact_duplicate_documents returns, as SQL."""
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of paragraphs that repeat, exactly or nearly, across the documents."""
+    return paragraph_dedup.repeated_paragraphs(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that already stand, exactly or with one edit, earlier in the corpus."""
+    return line_dedup.without_repeated_lines(_table(spark, data_dir, "documents"))
