@@ -11,6 +11,7 @@ from visitlens.llm import (
     decontaminate,
     exact_dedup,
     language_id,
+    language_model,
     line_dedup,
     near_dedup,
     paragraph_dedup,
@@ -76,3 +77,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that already stand, exactly or with one edit, earlier in the corpus."""
     return line_dedup.without_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model learned from nine of ten folds."""
+    return language_model.score_documents(_table(spark, data_dir, "documents"), held_out=id_fold("doc_id", 10) == 0)
