@@ -15,6 +15,7 @@ from visitlens.llm import (
     line_dedup,
     near_dedup,
     paragraph_dedup,
+    sampled_pieces,
     token_shards,
 )
 
@@ -82,3 +83,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a model learned from nine of ten folds."""
     return language_model.score_documents(_table(spark, data_dir, "documents"), held_out=id_fold("doc_id", 10) == 0)
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Two different random segmentations of every document, for training with subword regularisation."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return sampled_pieces.sample_segmentations(_table(spark, data_dir, "documents"), f"{folder}/piece_bpe_32k.model")
