@@ -82,14 +82,16 @@ def test_keyword_counts_ignore_case_and_spaces(spark):
 
 def test_generated_data_is_partition_independent(spark):
     ids = spark.range(1, 400).select(F.col("id").alias("user_id"))
-    a = sorted(tuple(r) for r in synthetic.generate_users(ids.repartition(1)).collect())
-    b = sorted(tuple(r) for r in synthetic.generate_users(ids.repartition(7)).collect())
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    users, actions = wh.users(), wh.visit_actions()
+    a = sorted(tuple(r) for r in synthetic.generate_users(ids.repartition(1), users).collect())
+    b = sorted(tuple(r) for r in synthetic.generate_users(ids.repartition(7), users).collect())
     assert a == b
     profs = collections.Counter(r[4] for r in a)
     assert profs["student"] > profs["teacher"]
     sess = spark.createDataFrame([(f"s{i}", i) for i in range(50)], "session_id string, user_id bigint")
-    x = sorted(tuple(r) for r in synthetic.generate_actions(sess.repartition(1)).collect())
-    y = sorted(tuple(r) for r in synthetic.generate_actions(sess.repartition(5)).collect())
+    x = sorted(tuple(r) for r in synthetic.generate_actions(sess.repartition(1), actions).collect())
+    y = sorted(tuple(r) for r in synthetic.generate_actions(sess.repartition(5), actions).collect())
     assert x == y and len(x) > 50
 
 

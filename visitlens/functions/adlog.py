@@ -11,6 +11,7 @@ BAD_TIMESTAMP = "bad_timestamp"
 
 # Largest |epoch ms| whose microsecond value still fits a Spark timestamp.
 _MAX_MS = 9_223_372_036_854_775
+_DAY_MS = 86_400_000
 
 
 def line_fields(value: Column) -> Column:
@@ -33,12 +34,19 @@ def reject_reason(value: Column) -> Column:
 
 def millis_to_time(ms: Column) -> Column:
     """Epoch milliseconds to a timestamp; values outside the timestamp range give NULL."""
-    return F.when(F.abs(ms) <= F.lit(_MAX_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_MS, _MAX_MS), F.timestamp_millis(ms))
 
 
 def event_day(event_time: Column, tz: str) -> Column:
-    """Calendar day of an instant in the IANA zone ``tz`` (UTC session)."""
-    return F.to_date(F.from_utc_timestamp(event_time, tz))
+    """Calendar day of an instant in the IANA zone ``tz`` (UTC session).
+
+    Near the ends of the timestamp range the shift to the zone is made two days
+    further in, where it cannot overflow.
+    """
+    ms = F.unix_millis(event_time)
+    inward = F.when(ms > _MAX_MS - 2 * _DAY_MS, -2).when(ms < 2 * _DAY_MS - _MAX_MS, 2).otherwise(0)
+    safe = F.timestamp_millis(ms + inward * _DAY_MS)
+    return F.date_sub(F.to_date(F.from_utc_timestamp(safe, tz)), inward)
 
 
 def format_line(ms: Column, area: Column, city: Column, userid: Column, adid: Column) -> Column:

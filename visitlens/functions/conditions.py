@@ -12,14 +12,9 @@ LIST_KEYS = ("professionals", "city", "gender", "keywords", "categoryIds")
 FLOW_KEY = "targetPageFlow"
 
 
-def strict_json(params: Column) -> Column:
-    """Quote bare object keys so that the text parses as JSON."""
-    return F.regexp_replace(params, r"([{,]\s*)([A-Za-z_][A-Za-z0-9_]*)\s*:", '$1"$2":')
-
-
 def params_map(params: Column) -> Column:
     """All condition values as text; bare numbers keep their digits."""
-    return F.from_json(strict_json(params), "map<string,string>")
+    return F.from_json(params, "map<string,string>", {"allowUnquotedFieldNames": "true"})
 
 
 def value_of(m: Column, key: str) -> Column:

@@ -21,11 +21,8 @@ def partition_path(y: Column, m: Column, dt: Column) -> Column:
     return F.format_string("y=%s/m=%s/dt=%s", y, m, dt)
 
 
-def format_action_times(df: DataFrame, ts: str) -> DataFrame:
-    """Render a timestamp as the stored ``date`` and ``action_time`` text."""
-    return df.withColumns(
-        {
-            "date": F.date_format(F.col(ts), "yyyy-MM-dd"),
-            "action_time": F.date_format(F.col(ts), "yyyy-MM-dd HH:mm:ss"),
-        }
-    )
+def format_action_times(df: DataFrame, ts: str, tz: str = "UTC") -> DataFrame:
+    """Render instants as the stored ``date`` and ``action_time`` text in the zone ``tz``; null outside the years 1 to 9999."""
+    near = F.when(F.unix_millis(ts).between(-62_135_700_000_000, 253_402_400_000_000), F.from_utc_timestamp(ts, tz))
+    local = F.when(F.year(near).between(1, 9999), near)
+    return df.withColumns({"date": F.date_format(local, "yyyy-MM-dd"), "action_time": F.date_format(local, "yyyy-MM-dd HH:mm:ss")})

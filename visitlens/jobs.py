@@ -13,12 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlens.functions import dates
 from visitlens.operators import ads, categories, filters, flows, joins, quality, sessions
 from visitlens.operators.filters import Conditions
 from visitlens.plans import maintenance, reports, tasks, warehouse
 from visitlens.session import new_run_dir, pin_utc
 from visitlens.sources.sinks import ParquetSink
-from visitlens.sources.tables import Warehouse
+from visitlens.sources.tables import Warehouse, numbered_table
 
 SAMPLE_CONDITIONS = Conditions(start_date="2025-06-03", end_date="2025-06-26", start_age=20, end_age=50)
 SAMPLE_FLOW = (1, 2, 3, 4, 5, 6, 7)
@@ -273,6 +274,16 @@ def load_warehouse(spark, data_dir, database="visitlens_mall") -> DataFrame:
     return warehouse.load_warehouse(spark, database, data_dir, location=location)
 
 
+def preview_table(spark, data_dir, table="user_visit_action", rows=100, database="visitlens_preview") -> DataFrame:
+    """Loads the warehouse, prints the first rows of each table and returns one table in key order."""
+    pin_utc(spark)
+    warehouse.load_warehouse(spark, database, data_dir, location=new_run_dir(spark, "preview"))
+    for name in warehouse.WAREHOUSE_TABLES:
+        loaded = spark.table(f"`{database}`.`{name}`")
+        loaded.orderBy(*loaded.columns).show(rows)
+    return numbered_table(spark.table(f"`{database}`.`{table}`"))
+
+
 def write_actions_by_date(spark, data_dir) -> DataFrame:
     wh = _wh(spark, data_dir)
     return warehouse.write_actions_by_date(wh.visit_actions(), new_run_dir(spark, "actions_by_date"))
@@ -280,6 +291,12 @@ def write_actions_by_date(spark, data_dir) -> DataFrame:
 
 # ---- ad clicks (batch) ------------------------------------------------------------------
 
+def format_action_times(spark, data_dir, tz="UTC") -> DataFrame:
+    """The event time of each ad click as the date and time text of the action table."""
+    clicks = ads.parse_ad_clicks(_wh(spark, data_dir).ads_log())
+    return dates.format_action_times(clicks, "event_time", tz).select("log_partition", "log_offset", "date", "action_time")
+
+
 def parse_ad_clicks(spark, data_dir) -> DataFrame:
     return ads.parse_ad_clicks(_wh(spark, data_dir).ads_log())
 
@@ -347,11 +364,16 @@ def _stream_root(spark, name):
     return new_run_dir(spark, f"streams/{name}")
 
 
+def _one_table(data_dir, name):
+    """A path pattern that a file stream takes for a single file as well as for a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def _log_stream(spark, data_dir):
     from visitlens.streaming.sources import ads_log_stream
 
     pin_utc(spark)
-    return ads_log_stream(spark, data_dir.rstrip("/"), pattern="ads_log.parquet")
+    return ads_log_stream(spark, _one_table(data_dir, "ads_log"), pattern="*.parquet")
 
 
 def ad_click_ingest_stream(spark, data_dir) -> DataFrame:
@@ -390,6 +412,19 @@ def ad_blacklist_stream(spark, data_dir, threshold=50, tz="UTC") -> DataFrame:
     return adclicks.ad_blacklist_result(spark, root, wh.blacklist())
 
 
+def ad_click_totals_stream(spark, data_dir, tz="UTC") -> DataFrame:
+    """The durable click totals per day, user and ad after the whole log, keys that it never touched included."""
+    from visitlens.streaming import adclicks
+
+    wh = _wh(spark, data_dir)
+    root = _stream_root(spark, "totals")
+    adclicks.run_until_stopped(adclicks.start_ad_blacklist(_log_stream(spark, data_dir), root, wh.click_totals(), wh.blacklist(), tz=tz))
+    touched = adclicks.ad_totals_result(spark, root).select("day", "userid", "adid", "click_count")
+    prior = ads.parse_counter_keys(wh.click_totals())
+    same = [prior[c].eqNullSafe(touched[c]) for c in ("day", "userid", "adid")]
+    return touched.unionByName(prior.join(touched, same[0] & same[1] & same[2], "left_anti"))
+
+
 def accepted_ad_clicks_stream(spark, data_dir, threshold=50, tz="UTC", batch_minutes=60) -> DataFrame:
     from visitlens.streaming import adclicks
 
@@ -437,7 +472,7 @@ def running_word_counts_stream(spark, data_dir) -> DataFrame:
 
     pin_utc(spark)
     root = _stream_root(spark, "word_counts")
-    lines = text_lines_stream(spark, data_dir.rstrip("/"), pattern="text_lines.parquet")
+    lines = text_lines_stream(spark, _one_table(data_dir, "text_lines"), pattern="*.parquet")
     words.start_running_word_counts(lines, root).awaitTermination()
     return words.running_word_counts_result(spark, root)
 
@@ -450,17 +485,23 @@ def generate_user_dimension(spark, data_dir, seed=7) -> DataFrame:
 
     wh = _wh(spark, data_dir)
     ids = wh.visit_actions().select("user_id").unionByName(wh.users().select("user_id"))
-    return synthetic.generate_users(ids, seed)
+    return synthetic.generate_users(ids, wh.users(), seed)
+
+
+def generate_product_dimension(spark, data_dir, factor=100, seed=7) -> DataFrame:
+    """Stand-in products, ``factor`` times as many as the product table has."""
+    from visitlens.sources import synthetic
+
+    return synthetic.generate_products(_wh(spark, data_dir).products(), factor, seed)
 
 
 def generate_visit_actions(spark, data_dir, seed=7) -> DataFrame:
     """Stand-in sessions for every (session, user) of the action table."""
     from visitlens.sources import synthetic
 
-    sessions = _wh(spark, data_dir).visit_actions().groupBy("session_id").agg(
-        F.min("user_id").alias("user_id")
-    )
-    return synthetic.generate_actions(sessions, seed)
+    actions = _wh(spark, data_dir).visit_actions()
+    sessions = actions.groupBy("session_id").agg(F.min("user_id").alias("user_id"))
+    return synthetic.generate_actions(sessions, actions, seed)
 
 
 def generate_ad_clicks(spark, data_dir, seed=7) -> DataFrame:

@@ -339,15 +339,13 @@ def flow_funnel(actions: DataFrame, flow: Sequence[int], order: str = TIME_ORDER
 
     A session reaches step i when i consecutive actions visit flow[1..i].
     Each action on a flow page votes for the start position it would have at
-    that step; per (session, start) the votes form a bit mask whose run of
-    trailing ones is the reached depth.  All groups are keyed by start
+    that step; per (session, start) the votes are a set of steps, at most as
+    long as the flow, whose unbroken run from 1 is the reached depth.  All groups are keyed by start
     position, so no session is ever gathered in one task.
     """
     spark = actions.sparkSession
     pages = [int(p) for p in flow]
     n = len(pages)
-    if n > 62:
-        raise ValueError("flows longer than 62 pages are not supported")
     steps = spark.createDataFrame(
         [(i + 1, p) for i, p in enumerate(pages)], "step int, page_id bigint"
     )
@@ -362,8 +360,8 @@ def flow_funnel(actions: DataFrame, flow: Sequence[int], order: str = TIME_ORDER
     )
     depth = (
         votes.groupBy("session_id", (F.col("pos") - F.col("j")).alias("start"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, j - 1)")).alias("mask"))
-        .select("session_id", (F.bit_count(F.col("mask").bitwiseXOR(F.col("mask") + 1)) - 1).alias("depth"))
+        .agg(F.array_sort(F.collect_set("j")).alias("steps"))
+        .select("session_id", F.size(F.filter("steps", lambda j, i: j == i + 1)).alias("depth"))
         .groupBy("session_id")
         .agg(F.max("depth").alias("depth"))
         .where(F.col("depth") >= 1)

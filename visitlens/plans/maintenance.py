@@ -6,6 +6,7 @@ that location, so rerunning a job with the same input leaves the same tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +58,15 @@ def replace_counter_table(prior_totals: DataFrame, clicks: DataFrame, path: str,
 
 
 def add_blacklist_members(existing: DataFrame, offenders: DataFrame, path: str) -> DataFrame:
-    """Append to ``path`` only offenders not already listed; return the merged list with ``is_new``."""
+    """Append to ``path`` only offenders not already listed; return the merged list with ``is_new``.
+
+    Members that an earlier run stored at ``path`` count as listed, so a rerun adds nothing.
+    """
+    try:
+        existing = existing.select("userid").union(existing.sparkSession.read.schema("userid string").parquet(path))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
     merged = checkpointed(ads.merge_blacklist(existing, offenders))
     merged.where("is_new").select("userid").write.mode("append").parquet(path)
     return merged

@@ -13,19 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Profession and gender labels with their weights (percent).
-PROFESSIONS = (("student", 40), ("programmer", 30), ("manager", 20), ("teacher", 10))
-GENDERS = (("male", 60), ("female", 40))
-SELLERS = (("first_party", 70), ("third_party", 30))
-# Action kinds of a session step with their weights; "quit" ends the session.
-STEP_KINDS = (("search", 20), ("click", 60), ("order", 6), ("pay", 4), ("quit", 10))
-KEYWORDS = (("phone", 30), ("laptop", 70), ("memory", 70), ("i7", 70), ("apple", 70), ("game", 70))
+from visitlens.functions.actions import action_kind
+
+SLOTS = 1000
+"""Shares of labels are kept to one in so many."""
+
+
+def frequencies(df: DataFrame, column: Column) -> list[tuple[object, int]]:
+    """The values of a column, null included, with their counts: the ``SLOTS`` most frequent ones."""
+    counts = df.groupBy(column.alias("v")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "v")
+    return [tuple(r) for r in counts.limit(SLOTS).collect()]
 
 
 def uniform(seed: int, key: Column, field: str) -> Column:
     """A value in [0, 1) from the hash of (seed, key, field)."""
     h = F.xxhash64(F.lit(seed), key, F.lit(field))
-    return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
+    return F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)
 
 
 def between(seed: int, key: Column, field: str, lo: int, hi: int) -> Column:
@@ -33,15 +36,15 @@ def between(seed: int, key: Column, field: str, lo: int, hi: int) -> Column:
     return (F.lit(lo) + F.floor(uniform(seed, key, field) * (hi - lo + 1))).cast("bigint")
 
 
-def weighted(seed: int, key: Column, field: str, options: Sequence[tuple[str, int]]) -> Column:
-    """One label drawn with the given integer weights (cumulative thresholds)."""
-    total = sum(w for _, w in options)
-    u = uniform(seed, key, field) * total
-    expr, acc = None, 0
-    for label, w in options:
-        acc += w
-        expr = F.when(u < acc, F.lit(label)) if expr is None else expr.when(u < acc, F.lit(label))
-    return expr.otherwise(F.lit(options[-1][0]))
+def weighted(seed: int, key: Column, field: str, options: Sequence[tuple[object, int]]) -> Column:
+    """One value drawn as often as its weight says."""
+    total, below, slots = sum(w for _, w in options), 0, []
+    for value, weight in options:
+        below += weight
+        slots += [value] * (round(SLOTS * below / total) - len(slots))
+    if not slots:
+        return F.lit(None)
+    return F.get(F.array(*map(F.lit, slots)), F.floor(uniform(seed, key, field) * SLOTS).cast("int"))
 
 
 def distinct_ids(seed: int, key: Column, field: str, lo: int, hi: int, max_len: int = 5) -> Column:
@@ -54,49 +57,52 @@ def distinct_ids(seed: int, key: Column, field: str, lo: int, hi: int, max_len:
     return F.array_join(F.slice(F.array_distinct(draws), 1, n), ",")
 
 
-def generate_users(ids: DataFrame, seed: int = 7) -> DataFrame:
-    """Users for the given ``user_id`` values, with weighted profession and gender."""
+def generate_users(ids: DataFrame, users: DataFrame, seed: int = 7) -> DataFrame:
+    """Users for the given ``user_id`` values, with professions and genders as frequent as in ``users``."""
     k = F.col("user_id")
     return ids.select("user_id").distinct().select(
         "user_id",
         F.concat(F.lit("user_"), k.cast("string")).alias("username"),
         F.concat(F.lit("name_"), k.cast("string")).alias("name"),
         between(seed, k, "age", 10, 59).cast("int").alias("age"),
-        weighted(seed, k, "professional", PROFESSIONS).alias("professional"),
-        weighted(seed, k, "gender", GENDERS).alias("gender"),
+        weighted(seed, k, "professional", frequencies(users, F.col("professional"))).alias("professional"),
+        weighted(seed, k, "gender", frequencies(users, F.col("gender"))).alias("gender"),
     )
 
 
-def generate_products(ids: DataFrame, seed: int = 7) -> DataFrame:
-    """Products for the given ``product_id`` values, with a weighted seller label."""
+def generate_products(products: DataFrame, factor: int = 100, seed: int = 7) -> DataFrame:
+    """``factor`` times as many products as given, with seller labels as frequent as there."""
     k = F.col("product_id")
-    return ids.select("product_id").distinct().select(
+    return products.sparkSession.range(1, factor * products.count() + 1).select(F.col("id").alias("product_id")).select(
         "product_id",
         F.concat(F.lit("product_"), k.cast("string")).alias("product_name"),
-        weighted(seed, k, "seller", SELLERS).alias("extend_info"),
+        weighted(seed, k, "seller", frequencies(products, F.col("extend_info"))).cast("string").alias("extend_info"),
     )
 
 
 def generate_actions(
     sessions: DataFrame,
+    actions: DataFrame,
     seed: int = 7,
     start: str = "2025-06-02 00:00:00",
     pages: int = 50,
     categories: int = 20,
     products: int = 100,
     cities: int = 26,
-    max_steps: int = 200,
 ) -> DataFrame:
     """Sessions of visit actions for the given (session_id, user_id) rows.
 
-    Each step draws a kind with the weights of ``STEP_KINDS`` until a quit,
-    so lengths are geometric (drawn at once by inverse CDF, capped at
-    ``max_steps``); times rise by 0 to 120 s per step from a per-session start.
+    Action kinds, search keywords and the mean session length follow
+    ``actions``.  Lengths are geometric, drawn at once by inverse CDF; times
+    rise by 0 to 120 s per step from a per-session start.
     """
+    kinds = frequencies(actions, F.coalesce(action_kind(), F.lit("search")))
+    keywords = frequencies(actions.where("search_keyword is not null"), F.col("search_keyword"))
+    visits = actions.agg(F.approx_count_distinct("session_id")).first()[0]
+    quit_p = (visits + 1) / (visits + sum(n for _, n in kinds) + 2)
     s = F.col("session_id")
-    quit_p = dict(STEP_KINDS)["quit"] / sum(w for _, w in STEP_KINDS)
-    u = F.greatest(uniform(seed, s, "length"), F.lit(1e-12))
-    length = F.least(F.floor(F.log(u) / F.log(F.lit(1 - quit_p))), F.lit(max_steps)).cast("int")
+    u = F.greatest(uniform(seed, s, "length"), F.lit(2.0**-53))
+    length = F.floor(F.log(u) / F.log(F.lit(1 - quit_p))).cast("int")
     base = sessions.select("session_id", "user_id").distinct().withColumn("_len", length).where("_len > 0")
     steps = base.select(
         "session_id", "user_id",
@@ -104,11 +110,10 @@ def generate_actions(
         F.explode(F.sequence(F.lit(1), F.col("_len"))).alias("_i"),
     )
     key = F.concat_ws("#", s, F.col("_i").cast("string"))
-    live = [(k, w) for k, w in STEP_KINDS if k != "quit"]
     w = Window.partitionBy("session_id").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
     acts = steps.withColumns(
         {
-            "_kind": weighted(seed, key, "kind", live),
+            "_kind": weighted(seed, key, "kind", kinds),
             "_t": F.col("_t0") + F.sum(between(seed, key, "gap", 0, 120)).over(w),
         }
     )
@@ -121,7 +126,7 @@ def generate_actions(
         "session_id",
         between(seed, key, "page", 1, pages).alias("page_id"),
         F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("action_time"),
-        F.when(kind == "search", weighted(seed, key, "keyword", KEYWORDS)).alias("search_keyword"),
+        F.when(kind == "search", weighted(seed, key, "keyword", keywords)).alias("search_keyword"),
         F.when(kind == "click", between(seed, key, "cat", 1, categories)).otherwise(-1).alias("click_category_id"),
         F.when(kind == "click", between(seed, key, "prod", 1, products)).otherwise(-1).alias("click_product_id"),
         F.when(kind == "order", distinct_ids(seed, key, "ocat", 1, categories)).alias("order_category_ids"),

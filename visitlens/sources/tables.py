@@ -7,10 +7,11 @@ column, fails the read before any work is done.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitlens.session import checkpointed
 from visitlens.sources import schemas
 
 # Widening casts accepted when binding a stored column to a declared type.
@@ -60,15 +61,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str |
 def parse_day(c: Column) -> Column:
     """``yyyy-MM-dd`` text to a date; text that does not parse becomes NULL.
 
-    A length check plus ``try_cast`` is a fraction of the cost of pattern
-    parsing and gives the same result on text of this form.
+    ``try_cast`` alone would also take blanks and shorter forms.
     """
-    return F.when(F.length(c) == 10, c.try_cast("date"))
+    return F.when(c.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), c.try_cast("date"))
 
 
 def parse_time(c: Column) -> Column:
     """Zoneless ``yyyy-MM-dd HH:mm:ss`` text to a timestamp (UTC session); else NULL."""
-    return F.when(F.length(c) == 19, c.try_cast("timestamp"))
+    return F.when(c.rlike(r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), c.try_cast("timestamp"))
 
 
 def type_visit_actions(raw: DataFrame) -> DataFrame:
@@ -78,6 +78,22 @@ def type_visit_actions(raw: DataFrame) -> DataFrame:
     )
 
 
+def numbered_table(df: DataFrame) -> DataFrame:
+    """All rows in the order of their columns, with their ``position`` from 1.
+
+    Rows are range-partitioned and sorted; each partition then starts where the
+    ones before it end, so no task sees the whole table.
+    """
+    order = [F.col(c) for c in df.columns]
+    rows = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()))
+    part = F.shiftright("_row", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    position = F.col("_before") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return rows.join(F.broadcast(offsets), part == F.col("_part")).select(position.alias("position"), *df.columns)
+
+
 def preview_table(spark: SparkSession, name: str, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows of a catalog table, by ``order_by`` when given (a top-n, not a full sort)."""
     df = spark.table(name)
