@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitlens.llm.links import similar_groups
+from visitlens.session import new_run_dir
 
 MIN_CHARS = 40
 """Shorter lines are left alone: they repeat by chance."""
@@ -68,22 +69,26 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     smallest (doc_id, line) of each class of similar lines is not listed.
     Equal lines count as one from the start, by a 64-bit hash.
     """
+    spark = docs.sparkSession
     lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "raw")).where("doc_id is not null")
     lines = lines.select("doc_id", "line", F.lower(F.trim("raw")).alias("text")).where(F.char_length("text") >= min_chars)
     lines = lines.withColumn("id", F.xxhash64("text"))
+    folder = new_run_dir(spark, "lines")
+    lines.select("doc_id", "line", "id", segment_buckets(F.col("text"), edits).alias("buckets")).write.parquet(folder)
+    places = spark.read.parquet(folder)
 
     @F.arrow_udf(T.BooleanType())
     def close(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([within_edits(a, b, edits) for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.bool_())
 
-    buckets = lines.select(F.explode(segment_buckets(F.col("text"), edits)).alias("bucket"), "id").distinct()
+    buckets = places.select(F.explode("buckets").alias("bucket"), "id").distinct()
     labels = similar_groups(buckets, lines.select("id", "text"), close)
     place = F.min(F.struct("doc_id", "line"))
-    known = lines.groupBy("id").agg(place.alias("first"), F.count("*").alias("n"))
+    known = places.groupBy("id").agg(place.alias("first"), F.count("*").alias("n"))
     classes = known.join(labels, "id", "left").withColumn("root", F.coalesce("root", "id"))
     firsts = classes.groupBy("root").agg(F.min("first").alias("kept"), F.sum("n").alias("places")).where("places > 1")
     repeated = classes.join(firsts, "root").select("id", "kept")
-    return lines.select("doc_id", "line", "id").join(repeated, "id").where(F.struct("doc_id", "line") != F.col("kept")).select("doc_id", "line")
+    return places.select("doc_id", "line", "id").join(repeated, "id").where(F.struct("doc_id", "line") != F.col("kept")).select("doc_id", "line")
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1,
