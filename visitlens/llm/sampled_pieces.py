@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from visitlens.llm.text import GOLDEN, mix
 
 SPACE = "▁"
-FAINT = -60.0
-"""Parts of the lattice with a smaller log share of all paths are not opened: less than one in 1e26."""
 SAMPLES = "doc_id bigint, samples array<struct<ids:array<int>,log_prob:double,log_inclusion:double>>"
-BATCH_CHARS = 500_000
+BATCH_CHARS = 1_500_000
 
 
 class Pieces:
@@ -81,37 +79,42 @@ class Lattice:
         inner = chars == ord(SPACE)  # a real blank only stands at the start of a word
         inner[self.start] = False
         found = []
-        for n, (keys, ids, scores) in pieces.by_length.items():
+        for n in range(1, max(pieces.by_length) + 1):
             if n > len(chars):
                 break
-            k = pieces.keys(chars, n)
+            keys, ids, scores = pieces.by_length[n]
+            rolled = chars if n == 1 else rolled[:-1] * GOLDEN + chars[n - 1 :]
+            may = np.flatnonzero((room[: len(rolled)] >= n) & ~inner[: len(rolled)])
+            k = mix(rolled[may])
             at = np.minimum(np.searchsorted(keys, k), len(keys) - 1)
-            hit = np.flatnonzero((keys[at] == k) & (room[: len(k)] >= n) & ~inner[: len(k)])
-            found.append((hit, np.full(len(hit), n), ids[at[hit]], scores[at[hit]]))
+            same = np.flatnonzero(keys[at] == k)
+            hit, at = may[same], at[same]
+            found.append((hit, np.full(len(hit), n), ids[at], scores[at]))
             if n == 1:
                 lone = np.setdiff1d(np.arange(len(chars)), hit)  # spelt in bytes
                 cost = np.array([len(text[i].encode()) for i in lone]) * pieces.faint
                 found.append((lone, np.ones(len(lone), np.int64), -1 - chars[lone].astype(np.int64), cost))
         begin, length, self.piece, score = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.lexsort((begin, room[begin]))
+        order = np.argsort(begin, kind="stable")
         begin, length, self.piece, score = begin[order], length[order], self.piece[order], score[order]
         self.to = begin + length
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(begin, minlength=len(chars)))])
+        self.chance = np.empty(len(begin))
         total = np.zeros(len(chars) + 1)
-        chance = np.empty(len(begin))
         left = room[begin]
-        cuts = np.flatnonzero(np.diff(left, prepend=0, append=0))
+        last = length == left
+        back = np.argsort(left.astype(np.uint16) if room.max(initial=0) < 1 << 16 else left, kind="stable")  # from the ends of the words
+        cuts = np.flatnonzero(np.diff(left[back], prepend=0, append=0))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            x = score[a:b] + np.where(left[a:b] == length[a:b], 0.0, total[np.minimum(self.to[a:b], len(chars))])
-            first = np.flatnonzero(np.diff(begin[a:b], prepend=-1))
+            e = back[a:b]
+            x = score[e] + np.where(last[e], 0.0, total[self.to[e]])
+            first = np.flatnonzero(np.diff(begin[e], prepend=-1))
             top = np.maximum.reduceat(x, first)
             size = np.diff(np.append(first, b - a))
             weight = np.exp(x - np.repeat(top, size))
             sums = np.add.reduceat(weight, first)
-            total[begin[a:b][first]] = top + np.log(sums)
-            chance[a:b] = weight / np.repeat(sums, size)
-        order = np.argsort(begin, kind="stable")
-        self.piece, self.to, self.score, self.chance = self.piece[order], self.to[order], score[order], chance[order]
-        self.first = np.searchsorted(begin[order], np.arange(len(chars) + 1))
+            total[begin[e[first]]] = top + np.log(sums)
+            self.chance[e] = weight / np.repeat(sums, size)
         self.mass = np.cumsum(self.chance)
         self.before = np.concatenate([[0.0], self.mass])[self.first]
 
@@ -138,10 +141,10 @@ class Lattice:
 class Search:
     """The k paths of one text with the largest perturbed log probability, one after the other."""
 
-    def __init__(self, lattice: Lattice, codes: np.ndarray, seed: int):
+    def __init__(self, lattice: Lattice, codes: np.ndarray, seed: int, k: int):
         self.lattice, self.codes, self.rng = lattice, codes, np.random.default_rng(seed)
         self.queue: list[tuple[float, int, np.ndarray, frozenset]] = [(math.log(self.rng.exponential()), 0, np.zeros(0, np.int64), frozenset())]
-        self.pushed = 0
+        self.pushed, self.reach = 0, k
 
     def _leave(self, head: np.ndarray, barred: frozenset, edges: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Continues ``head`` by an edge that is not barred; later words follow ``edges``."""
@@ -166,16 +169,20 @@ class Search:
             return None
         low, _, head, barred = heapq.heappop(self.queue)
         path = self._leave(head, barred, edges, sizes) if barred else edges
-        logs = np.log(self.lattice.chance[path])
-        sums = np.cumsum(logs)
-        shares = np.concatenate([[0.0], sums[:-1]])
-        for t in range(len(head), len(head) + int(np.searchsorted(-shares[len(head) :], -FAINT, side="right"))):
-            gone = (barred if t == len(head) else frozenset()) | {int(path[t])}
-            rest = 1 - float(self.lattice.chance[list(gone)].sum())
-            if rest > 1e-12:
-                value = shares[t] + math.log(rest) - math.log(self.rng.exponential())
-                self.pushed += 1  # the parts of an opened part stay below its own value
-                heapq.heappush(self.queue, (float(np.logaddexp(low, -value)), self.pushed, path[:t], gone))
+        chance = self.lattice.chance[path]
+        sums = np.cumsum(np.log(chance))
+        rest = 1 - chance[len(head) :]
+        if barred:
+            rest[0] -= self.lattice.chance[list(barred)].sum()
+        at = np.flatnonzero(rest > 1e-12)
+        shares = np.concatenate([[0.0], sums[:-1]])[len(head) :][at] + np.log(rest[at])
+        # the parts of an opened part stay below its own value; the best of them are all that can be reached
+        values = np.logaddexp(low, np.log(self.rng.exponential(size=len(at))) - shares)
+        for k in np.argsort(values, kind="stable")[: self.reach]:
+            t = len(head) + int(at[k])
+            self.pushed += 1
+            heapq.heappush(self.queue, (float(values[k]), self.pushed, path[:t], (barred if t == len(head) else frozenset()) | {int(path[t])}))
+        self.reach -= 1
         return path, float(sums[-1])
 
     def log_inclusion(self, log_prob: float) -> float:
@@ -204,7 +211,7 @@ def sample_batch(rows: list[tuple[int, str]], pieces: Pieces, k: int) -> list[li
     lengths = np.array([len(c) for c in codes])
     keys = mix(np.array([i for i, _ in rows], np.int64).astype(np.uint64) + GOLDEN)
     within = (np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.uint64)
-    searches = [Search(lattice, c, int(key)) for c, key in zip(codes, keys, strict=True)]
+    searches = [Search(lattice, c, int(key), k) for c, key in zip(codes, keys, strict=True)]
     found: list[list] = [[] for _ in rows]
     for turn in range(k):
         edges, sizes = lattice.walk(flat, mix(np.repeat(keys, lengths) + within * GOLDEN) + np.uint64(turn))
