@@ -84,7 +84,7 @@ def filter_actions(actions: DataFrame, users: DataFrame, cond: Conditions) -> Da
 
     The user join applies even without age bounds, so actions of unknown users
     vanish and a user listed twice doubles its actions.  Only action columns
-    are returned.  The date filter is pushed to the scan; the user side is a
+    are returned.  Dates are compared after parsing; the user side is a
     dimension that AQE broadcasts when it is measured small.
     """
     acts = dedupe_actions(filter_dates(actions, cond.start_date, cond.end_date))
