@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,24 @@ SAMPLES = "doc_id bigint, samples array<struct<ids:array<int>,log_prob:double,lo
 BATCH_CHARS = 1_500_000
 
 
+class HashIndex:
+    """Finds evenly spread 64-bit keys through their leading bits."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = len(keys).bit_length() + 3
+        self.keys, self.shift = np.append(keys, np.uint64(2**64 - 1)), np.uint64(64 - bits)
+        lead = keys >> self.shift
+        self.first = np.searchsorted(lead, np.arange(1 << bits, dtype=np.uint64)).astype(np.int32)
+        self.most = int(np.bincount(lead.astype(np.int64)).max())
+
+    def find(self, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key would stand, and whether it is there; ``keys`` were given in order."""
+        at = self.first[sought >> self.shift]
+        for _ in range(self.most - 1):
+            at += self.keys[at] < sought
+        return at, self.keys[at] == sought
+
+
 class Pieces:
     """A SentencePiece vocabulary with probabilities that fall with the rank of a piece (Zipf's law).
 
@@ -43,13 +63,15 @@ class Pieces:
         self.byte_of = {i: b for b, i in self.bytes.items()}
         weight = 1 / (np.arange(len(usable)) + flatness)
         self.faint = float(np.log(weight[-1] / weight.sum()))
-        self.by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        for n in sorted({len(self.texts[i]) for i in usable}):
-            at = [k for k, i in enumerate(usable) if len(self.texts[i]) == n]
-            chars = np.array([[ord(c) for c in self.texts[usable[k]]] for k in at], np.uint64)
-            keys = self.keys(chars.reshape(-1), n)[::n]
+        score = np.log(weight / weight.sum())
+        self.heads: list[tuple[HashIndex, np.ndarray, np.ndarray]] = []
+        for n in range(1, max(len(self.texts[i]) for i in usable) + 1):
+            heads = dict.fromkeys((self.texts[i][:n] for i in usable if len(self.texts[i]) >= n), -1)
+            heads.update((self.texts[i], k) for k, i in enumerate(usable) if len(self.texts[i]) == n)
+            at = np.fromiter(heads.values(), np.int64, len(heads))
+            keys = self.keys(np.frombuffer("".join(heads).encode("utf-32-le"), np.uint32).astype(np.uint64), n)[::n]
             order = np.argsort(keys)
-            self.by_length[n] = keys[order], np.array([usable[k] for k in at], np.int32)[order], np.log(weight[at] / weight.sum())[order]
+            self.heads.append((HashIndex(keys[order]), np.where(at < 0, -1, np.array(usable, np.int64)[at]).astype(np.int32)[order], score[at][order]))
 
     @staticmethod
     def keys(chars: np.ndarray, n: int) -> np.ndarray:
@@ -78,31 +100,40 @@ class Lattice:
         room = np.repeat(self.end, self.end - self.start) - np.arange(len(chars))
         inner = chars == ord(SPACE)  # a real blank only stands at the start of a word
         inner[self.start] = False
-        found = []
-        for n in range(1, max(pieces.by_length) + 1):
-            if n > len(chars):
-                break
-            keys, ids, scores = pieces.by_length[n]
-            rolled = chars if n == 1 else rolled[:-1] * GOLDEN + chars[n - 1 :]
-            may = np.flatnonzero((room[: len(rolled)] >= n) & ~inner[: len(rolled)])
-            k = mix(rolled[may])
-            at = np.minimum(np.searchsorted(keys, k), len(keys) - 1)
-            same = np.flatnonzero(keys[at] == k)
-            hit, at = may[same], at[same]
-            found.append((hit, np.full(len(hit), n), ids[at], scores[at]))
+        found, alive = [], np.flatnonzero(~inner)
+        rolled = np.zeros(len(alive), np.uint64)
+        for n, (keys, ids, scores) in enumerate(pieces.heads, 1):
+            room_left = room[alive] >= n
+            alive = alive[room_left]
+            rolled = rolled[room_left] * GOLDEN + chars[alive + n - 1]
+            at, same = keys.find(mix(rolled))  # only where a piece begins this way can a longer one follow
+            alive, rolled, at = alive[same], rolled[same], at[same]
+            whole = ids[at] >= 0
+            hit, at = alive[whole], at[whole]
+            found.append((hit, n, ids[at], scores[at]))
             if n == 1:
-                lone = np.setdiff1d(np.arange(len(chars)), hit)  # spelt in bytes
+                spelt = np.ones(len(chars), bool)
+                spelt[hit] = False
+                lone = np.flatnonzero(spelt)  # spelt in bytes
                 cost = np.array([len(text[i].encode()) for i in lone]) * pieces.faint
-                found.append((lone, np.ones(len(lone), np.int64), -1 - chars[lone].astype(np.int64), cost))
-        begin, length, self.piece, score = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.argsort(begin, kind="stable")
-        begin, length, self.piece, score = begin[order], length[order], self.piece[order], score[order]
-        self.to = begin + length
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(begin, minlength=len(chars)))])
+                found.append((lone, 1, -1 - chars[lone].astype(np.int64), cost))
+        degree = np.zeros(len(chars) + 1, np.int64)
+        for hit, *_ in found:
+            degree[hit + 1] += 1
+        self.first = np.cumsum(degree)
+        n_edges, free = int(self.first[-1]), self.first[:-1].copy()
+        begin, self.to = np.empty(n_edges, np.int64), np.empty(n_edges, np.int64)
+        self.piece, score = np.empty(n_edges, np.int64), np.empty(n_edges)
+        for hit, n, ids, scores in found:  # edges in order of their start, then of their length
+            at = free[hit]
+            begin[at], self.to[at], self.piece[at], score[at] = hit, hit + n, ids, scores
+            free[hit] += 1
+        self.closes = np.zeros(len(chars) + 1, bool)
+        self.closes[self.end] = True
         self.chance = np.empty(len(begin))
         total = np.zeros(len(chars) + 1)
         left = room[begin]
-        last = length == left
+        last = self.to - begin == left
         back = np.argsort(left.astype(np.uint16) if room.max(initial=0) < 1 << 16 else left, kind="stable")  # from the ends of the words
         cuts = np.flatnonzero(np.diff(left[back], prepend=0, append=0))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
@@ -120,7 +151,7 @@ class Lattice:
 
     def walk(self, codes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One random path through each listed word: all edges in order, and the number of each word's edges."""
-        at, go, steps = self.start[codes], np.arange(len(codes)), []
+        at, go, steps = self.start[codes], np.argsort(codes, kind="stable"), []  # equal words together: their edges are close in memory
         while len(go):
             u = (mix(seeds[go] + np.uint64((len(steps) + 1) * int(GOLDEN) % 2**64)) >> np.uint64(11)) * 2.0**-53
             here = at[go]
@@ -148,13 +179,9 @@ class Search:
 
     def _leave(self, head: np.ndarray, barred: frozenset, edges: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Continues ``head`` by an edge that is not barred; later words follow ``edges``."""
-        net, word, path = self.lattice, 0, head.tolist()
-        at = net.start[self.codes[0]]
-        for e in path:
-            at = net.to[e]
-            if at == net.end[self.codes[word]]:
-                word += 1
-                at = net.start[self.codes[word]]
+        net, path = self.lattice, head.tolist()
+        word = int(np.count_nonzero(net.closes[net.to[head]]))
+        at = net.to[path[-1]] if path and not net.closes[net.to[path[-1]]] else net.start[self.codes[word]]
         while True:
             options = [e for e in range(net.first[at], net.first[at + 1]) if e not in barred]
             chance = np.cumsum(net.chance[options])
@@ -175,13 +202,13 @@ class Search:
         if barred:
             rest[0] -= self.lattice.chance[list(barred)].sum()
         at = np.flatnonzero(rest > 1e-12)
-        shares = np.concatenate([[0.0], sums[:-1]])[len(head) :][at] + np.log(rest[at])
+        before = np.concatenate([[0.0], sums[:-1]])[len(head) :][at]
+        values = np.log(self.rng.exponential(size=len(at)) / rest[at]) - before
         # the parts of an opened part stay below its own value; the best of them are all that can be reached
-        values = np.logaddexp(low, np.log(self.rng.exponential(size=len(at))) - shares)
-        for k in np.argsort(values, kind="stable")[: self.reach]:
+        for k in np.argpartition(values, self.reach - 1)[: self.reach] if len(at) > self.reach else range(len(at)):
             t = len(head) + int(at[k])
             self.pushed += 1
-            heapq.heappush(self.queue, (float(values[k]), self.pushed, path[:t], (barred if t == len(head) else frozenset()) | {int(path[t])}))
+            heapq.heappush(self.queue, (float(np.logaddexp(low, values[k])), self.pushed, path[:t], (barred if t == len(head) else frozenset()) | {int(path[t])}))
         self.reach -= 1
         return path, float(sums[-1])
 
@@ -202,11 +229,11 @@ def _ids(lattice: Lattice, pieces: Pieces, path: np.ndarray) -> np.ndarray:
 
 def sample_batch(rows: list[tuple[int, str]], pieces: Pieces, k: int) -> list[list[dict]]:
     """Up to k distinct segmentations of each text, best perturbed value first."""
-    numbers: dict[str, int] = {}
-    codes = [np.array([numbers.setdefault(SPACE + w, len(numbers)) for w in t.split(" ")] if t else [], np.int64) for _, t in rows]
+    numbers: dict[str, int] = defaultdict(count().__next__)
+    codes = [np.array([numbers[w] for w in t.split(" ")] if t else [], np.int64) for _, t in rows]
     if not numbers:
         return [[{"ids": np.zeros(0, np.int32), "log_prob": 0.0, "log_inclusion": 0.0}] for _ in rows]
-    lattice = Lattice(list(numbers), pieces)
+    lattice = Lattice([SPACE + w for w in numbers], pieces)
     flat = np.concatenate(codes)
     lengths = np.array([len(c) for c in codes])
     keys = mix(np.array([i for i, _ in rows], np.int64).astype(np.uint64) + GOLDEN)
