@@ -40,3 +40,9 @@ def test_scans_read_only_needed_columns(spark):
 def test_date_filter_is_applied_before_deduplication(spark):
     plan = _plan(jobs.actions_in_date_range(spark, data_dir("sf0.001")))
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["actions_in_date_range", "filter_actions", "clicks_in_top_categories"])
+def test_date_bounds_reach_the_scan(spark, name):
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", _plan(getattr(jobs, name)(spark, data_dir("sf0.001"))))
+    assert any("GreaterThanOrEqual(date,2025-06-03)" in p and "LessThanOrEqual(date,2025-06-26)" in p for p in pushed)

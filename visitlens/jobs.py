@@ -18,7 +18,7 @@ from visitlens.operators import ads, categories, filters, flows, joins, quality,
 from visitlens.operators.filters import Conditions
 from visitlens.plans import maintenance, reports, tasks, warehouse
 from visitlens.session import new_run_dir, pin_utc
-from visitlens.sources.sinks import ParquetSink
+from visitlens.sources.sinks import ParquetSink, ReportSink
 from visitlens.sources.tables import Warehouse, numbered_table
 
 SAMPLE_CONDITIONS = Conditions(start_date="2025-06-03", end_date="2025-06-26", start_age=20, end_age=50)
@@ -42,7 +42,7 @@ def read_visit_actions(spark, data_dir) -> DataFrame:
 
 
 def actions_in_date_range(spark, data_dir, start_date="2025-06-03", end_date="2025-06-26") -> DataFrame:
-    return filters.filter_dates(_wh(spark, data_dir).visit_actions(), start_date, end_date)
+    return filters.filter_dates(_wh(spark, data_dir).visit_actions(start_date, end_date), start_date, end_date)
 
 
 def users_in_age_range(spark, data_dir, start_age=20, end_age=50) -> DataFrame:
@@ -51,7 +51,7 @@ def users_in_age_range(spark, data_dir, start_age=20, end_age=50) -> DataFrame:
 
 def filter_actions(spark, data_dir, cond: Conditions = SAMPLE_CONDITIONS) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return filters.filter_actions(wh.visit_actions(), wh.users(), cond)
+    return filters.filter_actions(wh.visit_actions(cond.start_date, cond.end_date), wh.users(), cond)
 
 
 def filter_segments(
@@ -123,7 +123,9 @@ def top_category_sessions(spark, data_dir, k=10) -> DataFrame:
 
 def clicks_in_top_categories(spark, data_dir, cond: Conditions = SAMPLE_CONDITIONS) -> DataFrame:
     wh = _wh(spark, data_dir)
-    selected = filters.filter_actions(wh.visit_actions(), wh.users(), cond)
+    selected = filters.filter_actions(
+        wh.visit_actions(cond.start_date, cond.end_date), wh.users(), cond, ("action_id", "session_id", *categories.KIND_COLUMNS)
+    )
     top = categories.rank_categories(categories.count_categories(selected), 10)
     return categories.clicks_in_categories(selected, top).select("action_id", "session_id", "click_category_id")
 
@@ -221,51 +223,55 @@ def task_flow_pairs(spark, data_dir) -> DataFrame:
     return tasks.task_flow_pairs(tasks.parse_task_conditions(_wh(spark, data_dir).task_conditions()))
 
 
+# Reports append to the result tables of ``sink``; without one they go to a folder of their own.
+
 def _report_sink(spark) -> ParquetSink:
     return ParquetSink(new_run_dir(spark, "reports"))
 
 
-def category_report(spark, data_dir, cond: Conditions = SAMPLE_CONDITIONS, task_id=None) -> DataFrame:
+def category_report(spark, data_dir, cond: Conditions = SAMPLE_CONDITIONS, task_id=None, sink: ReportSink | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
     top, _ = reports.category_report(
-        wh.visit_actions(), wh.users(), cond, task_id or _sample_task_id("category_report"), _report_sink(spark)
+        wh.visit_actions(cond.start_date, cond.end_date), wh.users(), cond,
+        task_id or _sample_task_id("category_report"), sink or _report_sink(spark)
     )
     return top
 
 
-def category_session_report(spark, data_dir, cond: Conditions = SAMPLE_CONDITIONS, task_id=None) -> DataFrame:
+def category_session_report(spark, data_dir, cond: Conditions = SAMPLE_CONDITIONS, task_id=None, sink: ReportSink | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
     _, sess = reports.category_report(
-        wh.visit_actions(), wh.users(), cond, task_id or _sample_task_id("category_report"), _report_sink(spark)
+        wh.visit_actions(cond.start_date, cond.end_date), wh.users(), cond,
+        task_id or _sample_task_id("category_report"), sink or _report_sink(spark)
     )
     return sess
 
 
-def conversion_report(spark, data_dir, flow=SAMPLE_FLOW, task_id=None) -> DataFrame:
+def conversion_report(spark, data_dir, flow=SAMPLE_FLOW, task_id=None, sink: ReportSink | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
     return reports.conversion_report(
-        wh.visit_actions(), flow, task_id or _sample_task_id("conversion_report"), _report_sink(spark)
+        wh.visit_actions(), flow, task_id or _sample_task_id("conversion_report"), sink or _report_sink(spark)
     )
 
 
-def category_report_per_task(spark, data_dir) -> DataFrame:
+def category_report_per_task(spark, data_dir, sink: ReportSink | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
     parsed = tasks.parse_task_conditions(wh.task_conditions())
-    return reports.category_report_per_task(wh.visit_actions(), wh.users(), parsed, sink=_report_sink(spark))
+    return reports.category_report_per_task(wh.visit_actions(), wh.users(), parsed, sink=sink or _report_sink(spark))
 
 
-def category_report_with_segments(spark, data_dir) -> DataFrame:
+def category_report_with_segments(spark, data_dir, sink: ReportSink | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
     parsed = tasks.parse_task_conditions(wh.task_conditions())
     return reports.category_report_per_task(
-        wh.visit_actions(), wh.users(), parsed, with_segments=True, sink=_report_sink(spark)
+        wh.visit_actions(), wh.users(), parsed, with_segments=True, sink=sink or _report_sink(spark)
     )
 
 
-def conversion_report_per_task(spark, data_dir) -> DataFrame:
+def conversion_report_per_task(spark, data_dir, sink: ReportSink | None = None) -> DataFrame:
     wh = _wh(spark, data_dir)
     parsed = tasks.parse_task_conditions(wh.task_conditions())
-    return reports.conversion_report_per_task(wh.visit_actions(), parsed, sink=_report_sink(spark))
+    return reports.conversion_report_per_task(wh.visit_actions(), parsed, sink=sink or _report_sink(spark))
 
 
 def load_warehouse(spark, data_dir, database="visitlens_mall") -> DataFrame:

@@ -79,17 +79,19 @@ def filter_ages(users: DataFrame, start_age=None, end_age=None) -> DataFrame:
     return users.where(cond)
 
 
-def filter_actions(actions: DataFrame, users: DataFrame, cond: Conditions) -> DataFrame:
+def filter_actions(
+    actions: DataFrame, users: DataFrame, cond: Conditions, columns: Sequence[str] = tuple(VISIT_ACTION_COLUMNS)
+) -> DataFrame:
     """A task's actions: date in range, paired with every user row whose age is in range.
 
     The user join applies even without age bounds, so actions of unknown users
-    vanish and a user listed twice doubles its actions.  Only action columns
-    are returned.  Dates are compared after parsing; the user side is a
+    vanish and a user listed twice doubles its actions.  Only the action
+    ``columns`` asked for are shuffled and returned.  Dates are compared after parsing; the user side is a
     dimension that AQE broadcasts when it is measured small.
     """
-    acts = dedupe_actions(filter_dates(actions, cond.start_date, cond.end_date))
+    acts = dedupe_actions(filter_dates(actions, cond.start_date, cond.end_date), "user_id", *columns)
     ids = filter_ages(users, cond.start_age, cond.end_age).select("user_id")
-    return acts.join(ids, "user_id", "inner").select(*VISIT_ACTION_COLUMNS)
+    return acts.join(ids, "user_id", "inner").select(*columns)
 
 
 def flow_sources(flow: Sequence[int]) -> list[int]:

@@ -23,6 +23,19 @@ def actions_with_users(actions: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+NO_PRODUCT_PARTS = 1000
+"""Parts into which rows without a clicked product are dealt; they can be a third of a table."""
+
+
+def join_products(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Left lookup on ``click_product_id``, with rows that clicked no product (-1 or NULL) spread over many tasks."""
+    none = F.coalesce(F.col("click_product_id") == -1, F.lit(True))
+    part = F.when(none, F.coalesce(F.pmod("action_id", F.lit(NO_PRODUCT_PARTS)), F.lit(0))).otherwise(0).cast("int")
+    parts = F.when(F.col("click_product_id") == -1, F.sequence(F.lit(0), F.lit(NO_PRODUCT_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    spread = products.withColumn("_part", F.explode(parts))
+    return actions.withColumn("_part", part).join(spread, ["click_product_id", "_part"], "left").drop("_part")
+
+
 def lookup_dimensions(actions: DataFrame, cities: DataFrame, products: DataFrame, area: str, seller: str) -> DataFrame:
     """Left lookups whose conditions restrict only the dimension rows, never the actions."""
     acts = dedupe_actions(actions, "city_id", "click_product_id")
@@ -32,7 +45,6 @@ def lookup_dimensions(actions: DataFrame, cities: DataFrame, products: DataFrame
         .select(F.col("product_id").alias("click_product_id"), "product_name", "extend_info")
     )
     return (
-        acts.join(city, "city_id", "left")
-        .join(prod, "click_product_id", "left")
+        join_products(acts.join(city, "city_id", "left"), prod)
         .select("action_id", "city_id", "city_name", "area", "click_product_id", "product_name", "extend_info")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.actions import is_click
 from visitlens.operators.filters import dedupe_actions
+from visitlens.operators.joins import join_products
 from visitlens.sources.schemas import LIST_COLUMNS
 
 REASONS = ["unknown_user", "unknown_city", "unknown_product", "null_click_id", "bad_list", "date_mismatch"]
@@ -30,7 +31,7 @@ def action_problems(actions: DataFrame, users: DataFrame, cities: DataFrame, pro
         products.select(F.col("product_id").alias("click_product_id")).distinct()
         .withColumn("_product_ok", F.lit(True))
     )
-    joined = acts.join(uk, "user_id", "left").join(ck, "city_id", "left").join(pk, "click_product_id", "left")
+    joined = join_products(acts.join(uk, "user_id", "left").join(ck, "city_id", "left"), pk)
     bad_list = F.lit(False)
     for c in LIST_COLUMNS:
         bad_list = bad_list | _bad_list(c)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from visitlens.functions.actions import all_category_tokens, norm_label
 from visitlens.operators.categories import (
     COUNT_COLUMNS,
+    KIND_COLUMNS,
     category_tokens,
     rank_order,
     top_categories_and_sessions,
@@ -51,7 +52,7 @@ def category_report(
     session rows); with a sink both are appended, categories first, under
     one task id, and a failed write fails the run.
     """
-    selected = filter_actions(actions, users, cond)
+    selected = filter_actions(actions, users, cond, ("session_id", *KIND_COLUMNS))
     ranked, ranked_sessions = top_categories_and_sessions(selected, k)
     top = ranked.select(F.lit(task_id).alias("task_id"), *COUNT_COLUMNS)
     sessions = ranked_sessions.select(F.lit(task_id).alias("task_id"), "category_id", "session_id", "click_count")
@@ -106,16 +107,16 @@ def _clamped_range(lo, hi, low_edge, high_edge, empty_type: str):
     return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast(empty_type))
 
 
-def _task_keys(parsed_tasks: DataFrame, edges) -> tuple[DataFrame, DataFrame]:
-    """Expand each task's date and age ranges into equi-join keys.
+def _task_keys(parsed_tasks: DataFrame, edges) -> DataFrame:
+    """One row per task, date and age that the task covers, with the task's other columns.
 
     Rows with a NULL date (or age) carry a sentinel key that only tasks
     without any date (or age) bound accept, since a NULL fails any given bound.
     """
-    t = parsed_tasks.where("bounds_ok")
+    t = parsed_tasks.where("bounds_ok").dropDuplicates(["task_id"])
     min_date, max_date = F.lit(edges["min_date"]).cast("date"), F.lit(edges["max_date"]).cast("date")
     dates = t.select(
-        "task_id",
+        "*",
         F.explode(
             F.concat(
                 _clamped_range(F.col("start_date"), F.col("end_date"), min_date, max_date, "array<date>"),
@@ -127,8 +128,8 @@ def _task_keys(parsed_tasks: DataFrame, edges) -> tuple[DataFrame, DataFrame]:
         ).alias("date_key"),
     )
     min_age, max_age = F.lit(edges["min_age"]).cast("int"), F.lit(edges["max_age"]).cast("int")
-    ages = t.select(
-        "task_id",
+    return dates.select(
+        "*",
         F.explode(
             F.concat(
                 _clamped_range(F.col("start_age"), F.col("end_age"), min_age, max_age, "array<int>"),
@@ -138,7 +139,6 @@ def _task_keys(parsed_tasks: DataFrame, edges) -> tuple[DataFrame, DataFrame]:
             )
         ).alias("age_key"),
     )
-    return dates, ages
 
 
 def category_report_per_task(
@@ -154,8 +154,9 @@ def category_report_per_task(
     Actions are aggregated first into per-(date, user, category, kind)
     counts, together with what segment filters need when ``with_segments``.
     Only that aggregate meets the users and the tasks, so the cost of adding
-    a task does not grow with the action table.  Tasks join on expanded
-    date and age keys (equi-joins, no range join).
+    a task does not grow with the action table.  Tasks join once, on
+    expanded (date, age) keys with the segment lists as a further condition,
+    so a row only meets the tasks that count it.
     """
     acts = dedupe_actions(
         actions, "date", "user_id", "search_keyword", "city_id", "click_category_id", "order_category_ids", "pay_category_ids"
@@ -203,13 +204,12 @@ def category_report_per_task(
     if edges.get("min_age") is None:
         edges.update(min_age=0, max_age=0)
     edges["min_date"], edges["max_date"] = str(edges["min_date"]), str(edges["max_date"])
-    task_dates, task_ages = _task_keys(parsed_tasks, edges)
-
-    tasks_needed = parsed_tasks.where("valid" if with_segments else "bounds_ok")
-    matched = per_age.join(task_dates, "date_key", "inner").join(task_ages, ["task_id", "age_key"], "inner")
+    keys = _task_keys(parsed_tasks.where("valid") if with_segments else parsed_tasks, edges)
     if with_segments:
-        t = tasks_needed.select(
+        t = keys.select(
             "task_id",
+            "date_key",
+            "age_key",
             F.transform("professionals", lambda x: F.lower(x)).alias("_t_prof"),
             F.transform("genders", lambda x: F.lower(x)).alias("_t_gender"),
             F.transform("keywords", lambda x: F.lower(x)).alias("_t_kw"),
@@ -220,15 +220,18 @@ def category_report_per_task(
         def _in(col, lst):
             return (F.size(lst) == 0) | F.coalesce(F.array_contains(lst, F.col(col)), F.lit(False))
 
-        matched = matched.join(t, "task_id", "inner").where(
-            _in("_prof", "_t_prof")
+        matched = per_age.join(
+            t,
+            (per_age["date_key"] == t["date_key"])
+            & (per_age["age_key"] == t["age_key"])
+            & _in("_prof", "_t_prof")
             & _in("_gender", "_t_gender")
             & _in("_kw", "_t_kw")
             & _in("_city", "_t_city")
-            & ((F.size("_t_cats") == 0) | F.arrays_overlap("_cats", "_t_cats"))
+            & ((F.size("_t_cats") == 0) | F.arrays_overlap("_cats", "_t_cats")),
         )
     else:
-        matched = matched.join(tasks_needed.select("task_id"), "task_id", "left_semi")
+        matched = per_age.join(keys.select("task_id", "date_key", "age_key"), ["date_key", "age_key"])
 
     counts = matched.groupBy("task_id", "category_id").agg(
         F.sum(F.when(F.col("action") == "click", F.col("n")).otherwise(0)).alias("click_count"),

@@ -30,7 +30,7 @@ class JdbcSink:
 
     def append(self, df: DataFrame, table: str) -> None:
         props = {"batchsize": str(self.batchsize), **self.properties}
-        df.coalesce(1).write.jdbc(self.url, table, mode="append", properties=props)
+        df.repartition(1).write.jdbc(self.url, table, mode="append", properties=props)
 
 
 class TableSink:
@@ -41,7 +41,7 @@ class TableSink:
 
     def append(self, df: DataFrame, table: str) -> None:
         df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        df.coalesce(1).write.mode("append").saveAsTable(f"`{self.database}`.`{table}`")
+        df.write.mode("append").saveAsTable(f"`{self.database}`.`{table}`")
 
 
 class ParquetSink:
@@ -51,7 +51,7 @@ class ParquetSink:
         self.root = root.rstrip("/")
 
     def append(self, df: DataFrame, table: str) -> None:
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/{table}")
+        df.write.mode("append").parquet(f"{self.root}/{table}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.parquet(f"{self.root}/{table}")

@@ -7,6 +7,9 @@ column, fails the read before any work is done.
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,9 +118,20 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), schemas.TABLES[name], name)
 
-    def visit_actions(self) -> DataFrame:
-        """Visit actions with ``date`` and ``action_time`` typed."""
-        return type_visit_actions(self.raw("user_visit_action"))
+    def visit_actions(self, start_date: str | date | None = None, end_date: str | date | None = None) -> DataFrame:
+        """Visit actions with ``date`` and ``action_time`` typed.
+
+        Days are stored as text that sorts like dates, so bounds given here
+        reach the scan and skip row groups.  They only narrow what is read:
+        text that is no date may remain, and ``filter_dates`` decides.
+        """
+        raw = self.raw("user_visit_action")
+        low, high = (str(d or "").strip() for d in (start_date, end_date))
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", low):
+            raw = raw.where(F.col("date") >= low)
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}", high):
+            raw = raw.where(F.col("date") <= high)
+        return type_visit_actions(raw)
 
     def users(self) -> DataFrame:
         return self.raw("user_info")
