@@ -8,7 +8,6 @@ itself, which can be memory-mapped.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import uuid
@@ -27,7 +26,7 @@ from visitlens.session import new_run_dir
 MAGIC = b"WMTOKEN1"
 BLOCK = 512
 """Bits between two stored rank counts."""
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 40_000_000
 """Text that a shard file covers, about."""
 SHARD_TOKENS = 1 << 24
 """A file is closed beyond this many ids, so that unevenly dealt text stays in bounded memory."""
@@ -157,7 +156,7 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.merges = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": None}))
+        self.merges = Tokenizer(self.tokenizer.model)  # shares the model, without normaliser and splitting
         self.letters = _byte_letters()
         self.index, self.flat = WordIndex(), np.zeros(0, np.uint32)
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
