@@ -52,3 +52,32 @@ def test_the_first_of_similar_lines_stays(spark):
     assert left.columns == docs.columns
     assert {r.doc_id: r.n_chars for r in left.collect()} == {1: 7, 2: 15, 3: len(c), 4: 7, 5: 7, 7: 7, None: 1}
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_of_one_template_find_their_partners(spark):
+    """Log lines made up for the test: all share their first half, pairs differ by one character in the second."""
+    rng = random.Random(6)
+    texts = []
+    for n in range(300):
+        tail = "".join(rng.choice("abcdefgh") for _ in range(40))
+        at = rng.randrange(1, 39)
+        other = (tail[:at] + "X" + tail[at + 1:], tail[:at] + "X" + tail[at:], tail[:at] + tail[at + 1:])[n % 3]
+        texts += [f"{'worker finished the nightly job, code ':>40}{t}" for t in (tail, other)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == set(range(1, 600, 2))
+
+
+def test_split_buckets_link_all_lines_within_the_distance(spark):
+    rng = random.Random(7)
+    for k in (1, 2):
+        lines = sorted({"".join(rng.choice("ab") for _ in range(rng.randrange(8, 11))) for _ in range(120)})
+        rows = spark.createDataFrame(list(enumerate(lines)), "id bigint, text string")
+        members = rows.select(F.explode(line_dedup.segment_buckets(F.col("text"), k)).alias("bucket"), "id", F.col("id").alias("root"), "text")
+
+        @F.udf("boolean")
+        def close(a, b, k=k):
+            return line_dedup.within_edits(a, b, k)
+
+        got = {tuple(sorted(r)) for r in line_dedup.split_buckets(members, k, lambda a, b: close(a, b), whole=3).collect()}
+        want = {(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines) if i < j and distance(a, b) <= k}
+        assert got == want

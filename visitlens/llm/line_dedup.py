@@ -4,35 +4,72 @@ A line is cut into one segment more than the edits allowed, so a line within
 that distance keeps at least one segment whole, shifted by no more than the
 edits before it.  Lines meet in buckets of (length, segment number, segment
 text); a line looks up the segments of lines as long as itself or a little
-shorter.  What meets is verified with a bit-parallel edit distance.
+shorter.  What meets is verified with a bit-parallel edit distance; buckets
+too crowded to compare all their lines are split by further segments.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitlens.llm.links import similar_groups
-from visitlens.session import new_run_dir
+from visitlens.llm.links import WHOLE, similar_groups, similar_pairs
+from visitlens.session import checkpointed, new_run_dir
 
 MIN_CHARS = 40
 """Shorter lines are left alone: they repeat by chance."""
 
 
+def _segments(line: Column, edits: int, shorter: int, *within: Column) -> list[tuple[Column, Column]]:
+    """Keys under which ``line`` meets lines that are ``shorter`` by so many characters, each with what is left of the line."""
+    size, parts, out = F.char_length(line), edits + 1, []
+    length = size - shorter
+    for i in range(parts):
+        start = F.floor(length * i / parts).cast("int")
+        width = F.floor(length * (i + 1) / parts).cast("int") - start
+        after = edits - i
+        for shift in range(max(-i, shorter - after), min(i, shorter + after) + 1):
+            key = F.xxhash64(*within, length, F.lit(i), line.substr(start + 1 + shift, width))
+            out.append((key, F.concat(line.substr(F.lit(1), start + shift), line.substr(start + shift + width + 1, size))))
+    return out
+
+
 def segment_buckets(line: Column, edits: int) -> Column:
     """Bucket keys under which ``line`` meets every line within ``edits`` edits."""
-    size, parts, keys = F.char_length(line), edits + 1, []
-    for shorter in range(edits + 1):
-        length = size - shorter
-        for i in range(parts):
-            start = F.floor(length * i / parts).cast("int")
-            width = F.floor(length * (i + 1) / parts).cast("int") - start
-            after = edits - i
-            for shift in range(max(-i, shorter - after), min(i, shorter + after) + 1):
-                keys.append(F.xxhash64(length, F.lit(i), line.substr(start + 1 + shift, width)))
-    return F.array_distinct(F.array(*keys))
+    return F.array_distinct(F.array(*(key for shorter in range(edits + 1) for key, _ in _segments(line, edits, shorter))))
+
+
+def split_buckets(members: DataFrame, edits: int, close: Callable, whole: int = WHOLE) -> DataFrame:
+    """Links (a, b) between members (bucket, id, root, text) of crowded buckets that are in different classes.
+
+    Two lines within the distance that share a segment are within it without
+    that segment too.  What is left of them is cut into segments again, until
+    at most ``whole`` lines share a bucket or hardly a character is left.
+    """
+    cuts = [F.struct(key.alias("key"), F.lit(shorter).alias("shorter"), rest.alias("rest"))
+            for shorter in range(edits + 1) for key, rest in _segments(F.col("text"), edits, shorter)]
+    rows = members.select("bucket", "id", "root", F.explode(F.array(*cuts)).alias("cut")).where("cut.key = bucket").select("bucket", "id", "root", "cut.shorter", "cut.rest")
+    texts, links = members.select("id", "text").dropDuplicates(["id"]), members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    while True:
+        rows = rows.distinct()
+        mixed = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("shorter").alias("least"), F.min("root").alias("low"),
+                                           F.max("root").alias("high")).where("least = 0 and low <> high")
+        rows = checkpointed(rows.join(mixed.select("bucket", "n"), "bucket"))
+        if rows.isEmpty():
+            return links
+        last = (F.col("n") <= whole) | (F.char_length("rest") - F.col("shorter") <= edits)
+        ready = rows.where(last)
+        other = ready.select("bucket", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("shorter").alias("more"))
+        pairs = ready.where("shorter = 0").join(other, "bucket").where("root <> root_b and (more > 0 or id < b)")
+        links = links.union(similar_pairs(pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct(), texts, close))
+        cuts = [F.when(F.col("shorter") == shorter, F.array(*(F.struct(key.alias("key"), rest.alias("rest"))
+                for key, rest in _segments(F.col("rest"), edits, shorter, F.col("bucket"))))) for shorter in range(edits + 1)]
+        rows = rows.where(~last).select("id", "root", "shorter", F.explode(F.coalesce(*cuts)).alias("cut")).select(
+            F.col("cut.key").alias("bucket"), "id", "root", "shorter", "cut.rest")
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -82,7 +119,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.array([within_edits(a, b, edits) for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.bool_())
 
     buckets = places.select(F.explode("buckets").alias("bucket"), "id").distinct()
-    labels = similar_groups(buckets, lines.select("id", "text"), close)
+    labels = similar_groups(buckets, lines.select("id", "text"), close, lambda members: split_buckets(members, edits, close), looks=1)
     place = F.min(F.struct("doc_id", "line"))
     known = places.groupBy("id").agg(place.alias("first"), F.count("*").alias("n"))
     classes = known.join(labels, "id", "left").withColumn("root", F.coalesce("root", "id"))

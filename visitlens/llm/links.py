@@ -32,21 +32,50 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def similar_groups(buckets: DataFrame, items: DataFrame, similar: Callable, looks: int = 3) -> DataFrame:
+WHOLE = 24
+"""Up to so many members of a bucket are compared with each other; larger buckets are split first."""
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similar: Callable) -> DataFrame:
+    """Those of the ``pairs`` (a, b) whose texts are similar."""
+    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    return checkpointed(both.where(similar("text_a", "text_b")).select("a", "b"))
+
+
+def unsettled(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """(bucket, id, root, n) of buckets whose n members are in more than one class."""
+    if labels is None:
+        rows = buckets.select("bucket", "id", F.col("id").alias("root"))
+    else:
+        rows = buckets.join(labels, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    mixed = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return checkpointed(rows.join(mixed.select("bucket", "n"), "bucket"))
+
+
+def similar_groups(buckets: DataFrame, items: DataFrame, similar: Callable, split: Callable | None = None, looks: int = 3) -> DataFrame:
     """Classes of similar items: (id, root) for every item that has a partner.
 
     ``buckets`` holds (bucket, id) and ``items`` (id, text).  In each look every
     bucket picks one member that the others are compared with, so a bucket of n
     items costs n - 1 comparisons and no bucket is gathered in one task.  The
     first look picks the smallest id; later ones pick at random and compare only
-    items that are in different classes by then.  Two similar items share
-    several buckets with independent picks, so a link is lost only if each of
-    them, in every look, picks a third item that resembles just one of the two.
+    items that are in different classes by then.  After that, small buckets
+    compare all members that are still in different classes.  For large ones,
+    ``split`` takes their members (bucket, id, root, text) and returns the links
+    (a, b) between classes.
     """
     crowded = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("bucket")
     buckets = checkpointed(buckets.join(crowded, "bucket"))
     texts = checkpointed(items.join(buckets.select("id").distinct(), "id").select("id", "text").dropDuplicates(["id"]))
     labels, links = None, None
+
+    def add(found: DataFrame) -> None:
+        nonlocal labels, links
+        if labels is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = components(links)
+
     for look in range(looks):
         order = F.col("id") if look == 0 else F.xxhash64("id", "bucket", F.lit(look))
         picks = checkpointed(buckets.groupBy("bucket").agg(F.min_by("id", order).alias("b")))
@@ -55,13 +84,15 @@ def similar_groups(buckets: DataFrame, items: DataFrame, similar: Callable, look
             for side in ("a", "b"):
                 pairs = pairs.join(labels.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
             pairs = pairs.where("not coalesce(root_a, a) <=> coalesce(root_b, b)").select("a", "b")
-        both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-            texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        found = checkpointed(both.where(similar("text_a", "text_b")).select("a", "b"))
-        if labels is not None and found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        labels = components(links)
+        add(similar_pairs(pairs, texts, similar))
+    rest = unsettled(buckets.distinct(), labels)
+    small = rest.where(F.col("n").between(3, WHOLE))
+    other = small.select("bucket", F.col("id").alias("b"), F.col("root").alias("root_b"))
+    add(similar_pairs(small.withColumnRenamed("id", "a").join(other, "bucket").where("a < b and root <> root_b").select("a", "b").distinct(), texts, similar))
+    if split is not None:
+        large = unsettled(rest.where(F.col("n") > WHOLE).select("bucket", "id"), labels)
+        if not large.isEmpty():
+            add(split(large.drop("n").join(texts, "id")))
     return labels
 
 
