@@ -46,11 +46,11 @@ def test_the_first_of_similar_lines_stays(spark):
     texts = {1: f"{a}\nshort\n{b}", 2: f"{a.upper()}\nshort\nown words", 3: f"{a[:-1]}!\n{c}\n{c}", 4: None, 5: "", 6: b, 7: "x" * 200_000}
     docs = spark.createDataFrame([(i, t, 7, "y") for i, t in texts.items()] + [(None, a, 1, "y")], "doc_id bigint, text string, n_chars bigint, gone string")
     got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert got == {1: (3, 0, texts[1]), 2: (3, 1, "short\nown words"), 3: (3, 2, c), 4: (0, 0, None), 5: (1, 0, ""), 6: (1, 1, ""),
+    assert got == {1: (3, 0, texts[1]), 2: (3, 2, "own words"), 3: (3, 2, c), 4: (0, 0, None), 5: (1, 0, ""), 6: (1, 1, ""),
                    7: (1, 0, texts[7]), None: (1, 0, a)}
     left = line_dedup.drop_repeated_lines(docs)
     assert left.columns == docs.columns
-    assert {r.doc_id: r.n_chars for r in left.collect()} == {1: 7, 2: 15, 3: len(c), 4: 7, 5: 7, 7: 7, None: 1}
+    assert {r.doc_id: r.n_chars for r in left.collect()} == {1: 7, 2: 9, 3: len(c), 4: 7, 5: 7, 7: 7, None: 1}
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -81,3 +81,10 @@ def test_split_buckets_link_all_lines_within_the_distance(spark):
         got = {tuple(sorted(r)) for r in line_dedup.split_buckets(members, k, lambda a, b: close(a, b), whole=3).collect()}
         want = {(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines) if i < j and distance(a, b) <= k}
         assert got == want
+
+
+def test_short_lines_repeat_when_equal(spark):
+    """Menu lines and notices made up for the test."""
+    texts = ["Home\nPage 1\n \n版权所有。", "home \nPage 2\n \n版权所有。", "Read the full story\n}", "Read the full story!\n}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {(r.doc_id, r.line) for r in line_dedup.repeated_lines(docs).collect()} == {(1, 0), (1, 3), (3, 0), (3, 1)}

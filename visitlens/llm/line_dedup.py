@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from visitlens.llm.links import WHOLE, similar_groups, similar_pairs
 from visitlens.session import checkpointed, new_run_dir
 
-MIN_CHARS = 40
-"""Shorter lines are left alone: they repeat by chance."""
+MIN_SEGMENT = 8
+"""With shorter segments an edit makes another line (``page 1``, ``page 2``): such lines repeat only if they are equal."""
 
 
 def _segments(line: Column, edits: int, shorter: int, *within: Column) -> list[tuple[Column, Column]]:
@@ -99,19 +99,22 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(reach[edits] >> len(b) - len(a) + edits & 1)
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1, min_segment: int = MIN_SEGMENT) -> DataFrame:
     """Places of lines that repeat an earlier place: (doc_id, line), the line's number counting from 0.
 
-    Lines are compared in lower case without outer blanks.  The place with the
-    smallest (doc_id, line) of each class of similar lines is not listed.
+    Lines are compared in lower case without outer blanks; blank lines are left
+    alone.  Lines of any length repeat when they are equal, and within ``edits``
+    edits when each of their segments has ``min_segment`` characters.  The place
+    with the smallest (doc_id, line) of each class of similar lines is not listed.
     Equal lines count as one from the start, by a 64-bit hash.
     """
     spark = docs.sparkSession
     lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "raw")).where("doc_id is not null")
-    lines = lines.select("doc_id", "line", F.lower(F.trim("raw")).alias("text")).where(F.char_length("text") >= min_chars)
+    lines = lines.select("doc_id", "line", F.lower(F.trim("raw")).alias("text")).where(F.col("text").rlike(r"(?U)\S"))
     lines = lines.withColumn("id", F.xxhash64("text"))
     folder = new_run_dir(spark, "lines")
-    lines.select("doc_id", "line", "id", segment_buckets(F.col("text"), edits).alias("buckets")).write.parquet(folder)
+    long = F.char_length("text") >= min_segment * (edits + 1)
+    lines.select("doc_id", "line", "id", F.when(long, segment_buckets(F.col("text"), edits)).alias("buckets")).write.parquet(folder)
     places = spark.read.parquet(folder)
 
     @F.arrow_udf(T.BooleanType())
@@ -119,7 +122,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.array([within_edits(a, b, edits) for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.bool_())
 
     buckets = places.select(F.explode("buckets").alias("bucket"), "id").distinct()
-    labels = similar_groups(buckets, lines.select("id", "text"), close, lambda members: split_buckets(members, edits, close), looks=1)
+    labels = similar_groups(buckets, lines.where(long).select("id", "text").dropDuplicates(["id"]), close, lambda members: split_buckets(members, edits, close), looks=1)
     place = F.min(F.struct("doc_id", "line"))
     known = places.groupBy("id").agg(place.alias("first"), F.count("*").alias("n"))
     classes = known.join(labels, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -129,7 +132,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1,
-                           min_chars: int = MIN_CHARS) -> DataFrame:
+                           min_segment: int = MIN_SEGMENT) -> DataFrame:
     """doc_id, n_lines, n_removed and the text that is left, one row per input row.
 
     Only the first place of each class of similar lines stays.  A null text has
@@ -144,7 +147,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
             out.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in drop) if drop else text)
         return pa.array(out, pa.string())
 
-    places = repeated_lines(docs, id_col, text_col, edits, min_chars).distinct()
+    places = repeated_lines(docs, id_col, text_col, edits, min_segment).distinct()
     gone = places.groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(gone, "doc_id", "left")
     return rows.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
