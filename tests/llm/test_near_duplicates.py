@@ -88,6 +88,29 @@ def test_repeated_paragraphs(spark):
     assert 1 - (1 - 0.8**rows) ** bands > 0.999 and bands * rows <= 64
 
 
+def test_passages_repeat_inside_longer_lines_and_across_line_breaks(spark):
+    rng = random.Random(8)
+
+    def some(n):
+        return [f"p{rng.randrange(10**6)}" for _ in range(n)]
+
+    shared = some(50)
+    wrapped = "\n".join(" ".join(shared[i:i + 9]) for i in range(0, 50, 9))
+    texts = [" ".join(some(300) + shared + some(200)), " ".join(some(90) + shared + some(400)), f"{' '.join(some(70))}\n{wrapped}", " ".join(some(500))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = paragraph_dedup.repeated_paragraphs(docs).collect()
+    assert {r.doc_id for r in got} == {0, 1, 2} and all(r.copies == 3 and r.kept == (r.doc_id == 0) for r in got)
+    for doc_id, start in enumerate((300, 90, 70)):
+        assert all(start <= r.first_word and r.first_word + r.n_words <= start + 50 for r in got if r.doc_id == doc_id)
+
+
+def test_picked_runs_leave_no_gap():
+    rng = np.random.default_rng(3)
+    for hashes in (rng.integers(0, 2**63, 5000), np.zeros(5000, np.int64), np.tile(rng.integers(0, 2**63, 7), 700)):
+        at = paragraph_dedup.picked_runs(hashes.astype(np.uint64), 20)
+        assert at[0] < 20 and len(at) < 700 and np.diff(at).max() <= 27
+
+
 def test_sample_documents_lose_no_class(spark):
     docs = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
     want = brute_classes(dict(docs.select("doc_id", "text").collect()))

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitlens.llm.links import WHOLE, similar_groups, similar_pairs
-from visitlens.session import checkpointed, new_run_dir
+from visitlens.llm.links import WHOLE, similar_groups, similar_pairs, stored
+from visitlens.session import new_run_dir
 
 MIN_SEGMENT = 8
 """With shorter segments an edit makes another line (``page 1``, ``page 2``): such lines repeat only if they are equal."""
@@ -58,7 +58,7 @@ def split_buckets(members: DataFrame, edits: int, close: Callable, whole: int =
         rows = rows.distinct()
         mixed = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("shorter").alias("least"), F.min("root").alias("low"),
                                            F.max("root").alias("high")).where("least = 0 and low <> high")
-        rows = checkpointed(rows.join(mixed.select("bucket", "n"), "bucket"))
+        rows = stored(rows.join(mixed.select("bucket", "n"), "bucket"))
         if rows.isEmpty():
             return links
         last = (F.col("n") <= whole) | (F.char_length("rest") - F.col("shorter") <= edits)

@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitlens.llm.text import WordIndex, shingles, words
-from visitlens.session import checkpointed
+from visitlens.session import checkpointed, new_run_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new shared folder and read back.
+
+    Checkpoints keep what the planner inferred about their columns; over many
+    rounds of joins that grows until planning takes longer than the work.
+    """
+    folder = new_run_dir(df.sparkSession, "links")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,7 +51,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similar: Callable) -> Data
     """Those of the ``pairs`` (a, b) whose texts are similar."""
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return checkpointed(both.where(similar("text_a", "text_b")).select("a", "b"))
+    return stored(both.where(similar("text_a", "text_b")).select("a", "b"))
 
 
 def unsettled(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -50,7 +61,7 @@ def unsettled(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
     else:
         rows = buckets.join(labels, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
     mixed = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return checkpointed(rows.join(mixed.select("bucket", "n"), "bucket"))
+    return stored(rows.join(mixed.select("bucket", "n"), "bucket"))
 
 
 def similar_groups(buckets: DataFrame, items: DataFrame, similar: Callable, split: Callable | None = None, looks: int = 3) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Passages that repeat across documents, found paragraph by paragraph with MinHash."""
+"""Passages that repeat across documents.
+
+Paragraphs are compared with each other by MinHash.  Passages copied into other
+paragraphs, or wrapped into other lines, are found by word runs: of every so many
+consecutive runs the one with the smallest hash stands for its surroundings, so
+two texts pick the same runs wherever they agree for long enough.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +17,7 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.links import shingle_jaccard, similar_groups
 from visitlens.llm.text import GOLDEN, WordIndex, mix, shingles, words
-from visitlens.session import new_run_dir
+from visitlens.session import checkpointed, new_run_dir
 
 MIN_WORDS = 20
 """Shorter paragraphs (headings, stock phrases) are left alone."""
@@ -35,19 +41,36 @@ def minhash(bags: list[np.ndarray], hashes: int) -> np.ndarray:
     return out
 
 
+def picked_runs(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Positions of the smallest of every ``span`` consecutive hashes; of equal neighbours one in each ``span`` positions."""
+    if len(hashes) < span:
+        return np.zeros(0, np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, span)
+    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    new = np.concatenate([[True], hashes[at[1:]] != hashes[at[:-1]]])
+    turn = (at - at[new][np.cumsum(new) - 1]) // span
+    return at[new | np.concatenate([[False], turn[1:] != turn[:-1]])]
+
+
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
                         min_words: int = MIN_WORDS) -> DataFrame:
-    """Paragraphs (lines) with a similar paragraph elsewhere, one row for each place where one stands.
+    """Paragraphs (lines) and word runs that stand elsewhere too, one row for each place where one stands.
 
-    Returns doc_id, paragraph (its number in the text, from 0), n_words,
-    class_id, copies (places in its class) and kept: the first place of a class
-    stays and the others are to be removed.  Similar means a Jaccard similarity
+    Returns doc_id, paragraph (the number of its line in the text, from 0),
+    n_words, class_id, copies (places in its class), kept and first_word (its
+    first word's number in the text, from 0): the first place of a class stays
+    and the others are to be removed.  Similar means a Jaccard similarity
     of five-word shingles of at least ``threshold``; classes are connected
     through such links.  Equal paragraphs are one item from the start.  Null or
     empty texts, rows without an id and paragraphs under ``min_words`` give no rows.
+
+    Besides, wherever two places agree in 2 * ``min_words`` - 1 words or more,
+    across any line breaks, overlapping runs of ``min_words`` words cover what
+    they share.  Runs inside a paragraph that is to be removed are left out.
     """
     spark = docs.sparkSession
     n_bands, n_rows = tune_bands(threshold)
+    names = ["doc_id", "paragraph", "last", "first_word", "n_words", "body", "bands"]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -55,12 +78,22 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             texts = batch["text"].cast(pa.binary())
             for at in range(0, len(batch), 200):
-                index, places, tokens = WordIndex(), [], []
+                index, places, tokens, runs = WordIndex(), [], [], []
                 for doc_id, text in zip(batch["doc_id"].slice(at, 200).to_pylist(), texts.slice(at, 200).to_pylist(), strict=True):
-                    for number, line in enumerate(text.split(b"\n")):
-                        if len(line) >= 2 * min_words - 1 and len(ws := words(line)) >= min_words:
-                            places.append((doc_id, number, len(ws), xxhash.xxh3_64_intdigest(b" ".join(ws)) - (1 << 63)))
+                    lines = [words(line) for line in text.split(b"\n")]
+                    starts = np.cumsum([0, *map(len, lines)])
+                    for number, ws in enumerate(lines):
+                        if len(ws) >= min_words:
+                            places.append((doc_id, number, number, int(starts[number]), len(ws), xxhash.xxh3_64_intdigest(b" ".join(ws)) - (1 << 63)))
                             tokens.append(ws)
+                    if starts[-1] >= 2 * min_words - 1:
+                        hashes = shingles([w for ws in lines for w in ws], index, min_words)
+                        first = picked_runs(hashes, min_words)
+                        line, last = (np.searchsorted(starts, x, "right") - 1 for x in (first, first + min_words - 1))
+                        runs.append((np.full(len(first), doc_id), line, last, first, np.full(len(first), min_words), hashes[first].view(np.int64)))
+                if runs:
+                    columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*runs, strict=True)]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(columns[0]), pa.list_(pa.int64()))], names)
                 if not places:
                     continue
                 signs = minhash([shingles(t, index) for t in tokens], n_bands * n_rows).reshape(-1, n_bands, n_rows)
@@ -71,13 +104,13 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(c, pa.int64()) for c in zip(*places, strict=True)),
                      pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, n_bands, dtype=np.int32), flat)],
-                    ["doc_id", "paragraph", "n_words", "body", "bands"])
+                    names)
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where(
         "doc_id is not null and text is not null")
     folder = new_run_dir(spark, "paragraphs")
-    rows.mapInArrow(sketch, "doc_id bigint, paragraph bigint, n_words bigint, body bigint, bands array<bigint>").write.parquet(folder)
-    places = spark.read.parquet(folder)
+    rows.mapInArrow(sketch, ", ".join(f"{n} bigint" for n in names[:-1]) + ", bands array<bigint>").write.parquet(folder)
+    places = spark.read.parquet(folder).where("bands is not null").drop("last")
     first = F.min(F.struct("doc_id", "paragraph")).alias("first")
     items = places.groupBy("body").agg(first, F.any_value("bands").alias("bands"))
     buckets = items.select(F.explode("bands").alias("bucket"), F.col("body").alias("id"))
@@ -91,5 +124,12 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "body", F.coalesce("root", "body").alias("class_id"))
     placed = places.drop("bands").join(classes, "body")
     sizes = placed.groupBy("class_id").agg(F.count("*").alias("copies"), first).where("copies > 1")
-    return placed.join(sizes, "class_id").select(
-        "doc_id", "paragraph", "n_words", "class_id", "copies", (F.struct("doc_id", "paragraph") == F.col("first")).alias("kept"))
+    out = ["doc_id", "paragraph", "n_words", "class_id", "copies", "kept", "first_word"]
+    found = checkpointed(placed.join(sizes, "class_id").withColumn("kept", F.struct("doc_id", "paragraph") == F.col("first")).select(out))
+
+    runs = spark.read.parquet(folder).where("bands is null").select("doc_id", "paragraph", "last", "n_words", "first_word", F.col("body").alias("class_id"))
+    runs = runs.join(runs.groupBy("class_id").agg(F.count("*").alias("n")).where("n > 1").select("class_id"), "class_id")
+    gone = found.where("not kept").select("doc_id", "paragraph", F.col("paragraph").alias("last"))
+    runs = checkpointed(runs.join(gone, ["doc_id", "paragraph", "last"], "left_anti"))
+    sizes = runs.groupBy("class_id").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first_word")).alias("first")).where("copies > 1")
+    return found.union(runs.join(sizes, "class_id").withColumn("kept", F.struct("doc_id", "first_word") == F.col("first")).select(out))
