@@ -115,3 +115,12 @@ def test_sample_documents_lose_no_class(spark):
     docs = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
     want = brute_classes(dict(docs.select("doc_id", "text").collect()))
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == want
+
+
+def test_copies_that_repeat_a_phrase_more_often_are_found(spark):
+    texts = []
+    for k in range(5):
+        base = " ".join(f"w{k}x{i}" for i in range(300))
+        texts += [f"{base} {'la ' * 6}", f"{base} {'la ' * 3000}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {i: i - i % 2 for i in range(10)}

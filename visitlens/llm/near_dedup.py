@@ -5,6 +5,8 @@ exponential arrivals, faster the larger its weight, to random registers; a
 register keeps its earliest sender.  Two documents agree in a register with the
 probability Jaccard similarity of their bags.  A shingle stops as soon as its
 next arrival is later than all registers of the document, which is soon.
+A second set of registers gives every shingle the same weight, as the final
+comparison does, so copies that repeat a phrase more often are found too.
 """
 
 from __future__ import annotations
@@ -56,14 +58,15 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(batch), 500):
             index = WordIndex()
             tokens = [words(t) for t in texts.slice(at, 500).to_pylist()]
-            signs = signatures([shingles(t, index) for t in tokens]).reshape(len(tokens), BANDS, ROWS)
+            bags = [shingles(t, index) for t in tokens]
+            signs = signatures(bags + [np.unique(b) for b in bags]).reshape(2 * len(tokens), BANDS, ROWS)
             band = np.arange(1, BANDS + 1, dtype=np.uint64) * GOLDEN
             for k in range(ROWS):
                 band = mix(band + signs[:, :, k])
-            flat = pa.array(band.view(np.int64).reshape(-1))
+            flat = pa.array(np.concatenate([band[: len(tokens)], band[len(tokens):]], axis=1).view(np.int64).reshape(-1))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(at, 500), pa.array([xxhash.xxh3_128_digest(b" ".join(t)) if t else None for t in tokens], pa.binary()),
-                 pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32), flat)], ["doc_id", "body", "bands"])
+                 pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, 2 * BANDS, dtype=np.int32), flat)], ["doc_id", "body", "bands"])
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -81,7 +84,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketch = spark.read.parquet(folder)
     bodies = sketch.where("body is not null").groupBy("body").agg(F.min("doc_id").alias("id"))
     items = sketch.join(bodies, F.col("doc_id") == F.col("id"), "left_semi").where("body is not null")
-    buckets = items.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
+    buckets = items.select(F.explode(F.array_distinct("bands")).alias("bucket"), F.col("doc_id").alias("id"))
     labels = similar_groups(buckets, rows.select(F.col("doc_id").alias("id"), "text"),
                             lambda a, b: shingle_jaccard(a, b) >= threshold)
     classes = bodies.join(labels, "id", "left").select("body", F.coalesce("root", "id").alias("root"))
