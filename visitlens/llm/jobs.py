@@ -14,6 +14,7 @@ from visitlens.llm import (
     language_model,
     line_dedup,
     near_dedup,
+    page_text,
     paragraph_dedup,
     sampled_pieces,
     token_shards,
@@ -89,3 +90,9 @@ def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Two different random segmentations of every document, for training with subword regularisation."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return sampled_pieces.sample_segmentations(_table(spark, data_dir, "documents"), f"{folder}/piece_bpe_32k.model")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without what the site puts around it."""
+    return page_text.main_text(_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"), "shared_lines")
