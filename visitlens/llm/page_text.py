@@ -56,6 +56,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 OUTSIDE, INSIDE, DROPPED = 0, 1, 2
 """What markup says about a line: nothing, that it is in the article, or that it is furniture."""
 
+KEY = ("page_id", "version")
+"""Tells rows apart; the version is a hash of URL and page."""
+
 
 def is_furniture(name: str, rest: str, in_article: bool) -> bool:
     if name in FURNITURE or name == "header" and not in_article:
@@ -159,33 +162,35 @@ def _nearness(a: str, b: str) -> int:
     return next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import xxhash
 
     for batch in batches:
-        for at in range(0, len(batch), 200):
-            part = batch.slice(at, 200)
-            pages = [page_lines(html or "") for html in part["html"].to_pylist()]
-            hashes = [[xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in lines] for lines, _ in pages]
-            yield pa.RecordBatch.from_arrays(
-                [part["page_id"], part["url"], part["host"], part["path"], pa.array([p[0] for p in pages], pa.list_(pa.string())),
-                 pa.array([p[1] for p in pages], pa.list_(pa.int8())), pa.array(hashes, pa.list_(pa.int64()))],
-                ["page_id", "url", "host", "path", "lines", "marks", "hashes"])
+        hashes = [[xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in page_lines(html or "")[0]] for html in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([*(batch[name] for name in KEY), batch["host"], batch["path"], pa.array(hashes, pa.list_(pa.int64()))],
+                                         [*KEY, "host", "path", "hashes"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_template(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, shared = [], []
-        for page in batch.select(["path", "lines", "marks", "hashes", "near"]).to_pylist():
-            near = max(page["near"] or [], key=lambda other: _nearness(other["path"], page["path"]), default={"hashes": []})
+        found = []
+        for page in batch.select(["path", "hashes", "near"]).to_pylist():
+            near = max(page["near"], key=lambda other: _nearness(other["path"], page["path"]))
             known = set(near["hashes"])
             repeated = [i for i, h in enumerate(page["hashes"]) if h in known]
-            template = {repeated[i] for i in common_lines([page["hashes"][i] for i in repeated], near["hashes"])}
-            wanted = INSIDE if INSIDE in page["marks"] else OUTSIDE
-            texts.append("\n\n".join(line for i, line in enumerate(page["lines"])
-                                     if page["marks"][i] == wanted and (wanted == INSIDE or i not in template)))
-            shared.append(len(template))
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(shared, pa.int32())],
+            found.append([repeated[i] for i in common_lines([page["hashes"][i] for i in repeated], near["hashes"])])
+        yield pa.RecordBatch.from_arrays([*(batch[name] for name in KEY), pa.array(found, pa.list_(pa.int32()))], [*KEY, "template"])
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, templates = [], [t or [] for t in batch["template"].to_pylist()]
+        for html, template in zip(batch["html"].to_pylist(), templates):
+            lines, marks = page_lines(html or "")
+            wanted = INSIDE if INSIDE in marks else OUTSIDE
+            repeated = set(template) if wanted == OUTSIDE else ()
+            texts.append("\n\n".join(line for i, line in enumerate(lines) if marks[i] == wanted and i not in repeated))
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, templates), pa.int32())],
                                          ["page_id", "url", "text", "shared_lines"])
 
 
@@ -194,22 +199,26 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Pages whose URLs differ only in scheme, query, fragment or a final slash
     count as versions of one page and are not compared with each other.  A page
-    without a URL, or alone on its host, is judged by markup only.  A null page
+    without an id or URL, or alone on its host, is judged by markup only.  A null page
     counts as empty and has an empty text.  Every input row gives one row, also rows that
     repeat an id; other columns are ignored.
 
     Returns page_id, url, text and shared_lines, the number of lines aligned with the nearest page.
     """
     spark, folder = pages.sparkSession, new_run_dir(pages.sparkSession, "pages")
-    url = F.regexp_replace(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*:|[?#].*$", "")
-    pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.lower(F.regexp_extract(url, "^//([^/]*)", 1)).alias("host"),
-                 F.regexp_replace(url, "^//[^/]*|/+$", "").alias("path"), F.col(html_col).alias("html")).mapInArrow(
-        _parse, f"page_id {pages.schema[id_col].dataType.simpleString()}, url string, host string, path string, lines array<string>, "
-                "marks array<tinyint>, hashes array<bigint>").write.parquet(folder)
-    parsed = spark.read.parquet(folder)
-    paths = placed(parsed.where("host != ''").groupBy("host", "path").agg(F.min("hashes").alias("hashes")), ["host", "path"])
+    id_type = pages.schema[id_col].dataType.simpleString()
+    pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
+                         F.xxhash64(url_col, html_col).alias("version"))
+    url = F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.-]*:|[?#].*$", "")
+    sited = pages.select("*", F.lower(F.regexp_extract(url, "^//([^/]*)", 1)).alias("host"), F.regexp_replace(url, "^//[^/]*|/+$", "").alias("path"))
+    sited.where("host != ''").mapInArrow(
+        _hash_lines, f"page_id {id_type}, version bigint, host string, path string, hashes array<bigint>").write.parquet(f"{folder}/lines")
+    hashed = spark.read.parquet(f"{folder}/lines")
+    paths = placed(hashed.groupBy("host", "path").agg(F.min("hashes").alias("hashes")), ["host", "path"])
     beside = paths.select("host", F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place"), F.struct("path", "hashes").alias("page"))
     near = paths.select("host", "path", "place").join(
         beside.groupBy("host", "place").agg(F.sort_array(F.collect_list("page")).alias("near")), ["host", "place"]).drop("place")
-    return parsed.join(near, ["host", "path"], "left").mapInArrow(
-        _compare, f"page_id {pages.schema[id_col].dataType.simpleString()}, url string, text string, shared_lines int")
+    found = hashed.join(near, ["host", "path"]).mapInArrow(_find_template, f"page_id {id_type}, version bigint, template array<int>")
+    found.where("size(template) > 0").dropDuplicates(list(KEY)).write.parquet(f"{folder}/template")
+    return pages.join(spark.read.parquet(f"{folder}/template"), list(KEY), "left").mapInArrow(
+        _extract, f"page_id {id_type}, url string, text string, shared_lines int")
