@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions import dates
-from visitlens.operators import ads, categories, filters, flows, joins, quality, sessions
+from visitlens.operators import ads, categories, filters, flows, joins, products, quality, recommend, sessions, users
 from visitlens.operators.filters import Conditions
 from visitlens.plans import maintenance, reports, tasks, warehouse
 from visitlens.session import new_run_dir, pin_utc
@@ -148,6 +148,30 @@ def approx_category_unique_users(spark, data_dir) -> DataFrame:
     return sessions.approx_category_unique_users(_wh(spark, data_dir).visit_actions())
 
 
+def category_purchase_funnel(spark, data_dir) -> DataFrame:
+    return categories.category_purchase_funnel(_wh(spark, data_dir).visit_actions())
+
+
+# ---- products and users --------------------------------------------------------
+
+def regional_product_report(spark, data_dir, k=10) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return products.regional_product_report(wh.visit_actions(), wh.products(), wh.cities(), k)
+
+
+def products_ordered_together(spark, data_dir) -> DataFrame:
+    return products.products_ordered_together(_wh(spark, data_dir).visit_actions())
+
+
+def recommend_products(spark, data_dir, k=10) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return recommend.recommend_products(wh.visit_actions(), wh.products(), k)
+
+
+def user_retention(spark, data_dir) -> DataFrame:
+    return users.user_retention(_wh(spark, data_dir).visit_actions())
+
+
 # ---- page flows ----------------------------------------------------------------
 
 def page_transitions(spark, data_dir) -> DataFrame:
@@ -324,6 +348,11 @@ def daily_ad_clicks(spark, data_dir, tz="UTC") -> DataFrame:
     return ads.daily_ad_clicks(ads.parse_ad_clicks(_wh(spark, data_dir).ads_log()), tz)
 
 
+def ad_payment_attribution(spark, data_dir) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return ads.ad_payment_attribution(ads.parse_ad_clicks(wh.ads_log()), wh.visit_actions())
+
+
 def ad_clicks_by_area_city_day(spark, data_dir, tz="UTC") -> DataFrame:
     return ads.ad_clicks_by_area_city_day(ads.parse_ad_clicks(_wh(spark, data_dir).ads_log()), tz)
 

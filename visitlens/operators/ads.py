@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions import adlog
+from visitlens.functions.actions import PAY, action_kind
+from visitlens.operators.filters import dedupe_actions
+from visitlens.operators.sequences import credit_latest_cause
 
 PARSED_COLUMNS = ["log_partition", "log_offset", "event_ms", "event_time", "area", "city", "userid", "adid"]
 KEY = ["day", "userid", "adid"]
@@ -265,3 +268,17 @@ def watermarked_daily_clicks(
         F.col("watermark").isNull() | (day_end(F.col("day"), tz) > F.col("watermark"))
     )
     return kept.groupBy(*KEY).agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def ad_payment_attribution(clicks: DataFrame, actions: DataFrame) -> DataFrame:
+    """Payments and payers per ad; a payment belongs to the ad that its user clicked last before it.
+
+    An as-of join of payments with clicks, by event time; ads of one
+    millisecond are told apart by the smallest ad id as text.
+    """
+    payments = dedupe_actions(actions.where(action_kind() == PAY), "user_id", "action_time").where(F.col("action_time").isNotNull())
+    credited = credit_latest_cause(
+        clicks.select(F.col("userid").alias("key"), F.col("event_ms").alias("at"), F.col("adid").alias("cause")),
+        payments.select(F.col("user_id").cast("string").alias("key"), F.unix_millis("action_time").alias("at"), F.lit(1).alias("n")))
+    return credited.where(F.col("cause").isNotNull()).groupBy(F.col("cause").alias("adid")).agg(
+        F.sum("n").alias("payments"), F.count(F.lit(1)).alias("payers"))
