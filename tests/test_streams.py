@@ -13,6 +13,7 @@ from tests.compare import data_dir
 from visitlens.operators import ads
 from visitlens.sources.tables import Warehouse
 from visitlens.streaming import adclicks, words
+from visitlens.streaming.counters import INDEX, TOTALS, CounterTable, summed
 from visitlens.streaming.sources import ads_log_stream, text_lines_stream
 
 ORIGIN = "2019-11-26 00:00:00"
@@ -340,18 +341,61 @@ def test_compacted_state_gives_the_same_results(spark, tmp_path):
     a = sorted(tuple(r) for r in adclicks.accepted_ad_clicks_result(spark, str(tmp_path / "a1")).collect())
     b = sorted(tuple(r) for r in adclicks.accepted_ad_clicks_result(spark, str(tmp_path / "a2")).collect())
     assert a == b
-    # Each counter snapshot equals the initial counters plus every delta up to its batch.
-    store = adclicks.EpochStore(str(tmp_path / "a2"))
-    snaps = store.read(spark, "deltas__snapshots", adclicks.DAILY)
-    deltas = store.read(spark, "deltas", adclicks.DAILY)
-    initial = ads.parse_counter_keys(wh.click_totals())
-    snap_ids = sorted(r.epoch for r in snaps.select("epoch").distinct().collect())
-    assert len(snap_ids) >= 3
-    for e in snap_ids:
-        want = initial.unionByName(deltas.where(F.col("epoch") <= e).drop("epoch")).groupBy(*ads.KEY).agg(
-            F.sum("click_count").alias("click_count"))
-        got = snaps.where(F.col("epoch") == e).drop("epoch")
-        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    # The counters kept are those before the stream plus every accepted click.
+    kept = CounterTable(str(tmp_path / "a2"), compact_every=3).result(spark)
+    accepted = ads.with_event_day(adclicks.accepted_ad_clicks_result(spark, str(tmp_path / "a2"))).groupBy(*ads.KEY).agg(F.count("*").alias("click_count"))
+    want = summed(ads.parse_counter_keys(wh.click_totals()).unionByName(accepted))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, want.collect()))
+
+
+def _forget_last_commit(root):
+    """The next start replays the last batch."""
+    commits = sorted(glob.glob(f"{root}/_checkpoint/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    os.remove(commits[-1])
+    os.remove(os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc"))
+    return int(os.path.basename(commits[-1]))
+
+
+def test_replayed_batch_keeps_the_days_it_closed(spark, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path / "state")
+    os.makedirs(src)
+    hours = [(0, "2025-06-23 10:30", "2025-06-23 10:00"), (1, "2025-06-24 01:30", "2025-06-24 01:00"), (2, "2025-06-24 12:30", "2025-06-24 12:00")]
+    log = builders.ads_log(spark, [(0, n, arrival, f"{int(dt.datetime.fromisoformat(event + '+00:00').timestamp() * 1000)} north alpha 1 1")
+                                   for n, arrival, event in hours])
+    _hourly_spool(spark, log, src)
+
+    def run():
+        adclicks.run_until_stopped(adclicks.start_watermarked_daily_ad_clicks(
+            ads_log_stream(spark, src, max_files_per_trigger=1), root, origin="2025-06-23 00:00:00", compact_every=2))
+        return [(str(r.day), r.click_count) for r in adclicks.EpochStore(root).read(spark, "closed_days", adclicks.DAILY).collect()]
+
+    assert run() == [("2025-06-23", 1)]
+    assert _forget_last_commit(root) == 2
+    assert run() == [("2025-06-23", 1)]
+
+
+def test_totals_table_reads_only_touched_buckets(spark, tmp_path):
+    def counts(*rows):
+        return spark.createDataFrame([(dt.date(2025, 6, d) if d else None, u, a, n) for d, u, a, n in rows], TOTALS)
+
+    table = CounterTable(str(tmp_path), slots=2, compact_every=2)
+    table.begin(spark, counts(*[(day, str(u), "1", 5) for day in range(1, 21) for u in range(30)]))
+    batches = [[(20, "1", "1", 1), (None, "1", "1", 1)], [(20, "1", "1", 2), (21, "9", "1", 1)], [(20, "2", "1", 4)], [(21, "9", "1", 1)]]
+    for epoch, rows in enumerate(batches):
+        touched = table.touched(counts(*rows))
+        assert len(touched) <= len(rows)
+        files = {f for f in table._parts(spark, epoch, touched).inputFiles() if "/totals/" in f}
+        assert len(files) <= len(touched)
+        table.add(spark, counts(*rows), epoch)
+        if epoch == 2:
+            table.add(spark, counts(*rows), epoch)  # a replay
+    got = {(r.day and r.day.day, r.userid, r.adid): r.click_count for r in table.result(spark).collect()}
+    want = collections.Counter({(day, str(u), "1"): 5 for day in range(1, 21) for u in range(30)})
+    for day, user, ad, n in sum(batches, []):
+        want[day, user, ad] += n
+    assert got == dict(want)
+    versions = {r.version: r.n for r in table.store.read_epochs(spark, "index", INDEX, [2]).groupBy("version").agg(F.count("*").alias("n")).collect()}
+    assert versions[2] <= 5 and versions[-1] >= 37  # buckets without new clicks keep their first version
 
 
 def test_ingest_resumes_without_loss_or_duplication(spark, tmp_path):

@@ -454,10 +454,7 @@ def ad_click_totals_stream(spark, data_dir, tz="UTC") -> DataFrame:
     wh = _wh(spark, data_dir)
     root = _stream_root(spark, "totals")
     adclicks.run_until_stopped(adclicks.start_ad_blacklist(_log_stream(spark, data_dir), root, wh.click_totals(), wh.blacklist(), tz=tz))
-    touched = adclicks.ad_totals_result(spark, root).select("day", "userid", "adid", "click_count")
-    prior = ads.parse_counter_keys(wh.click_totals())
-    same = [prior[c].eqNullSafe(touched[c]) for c in ("day", "userid", "adid")]
-    return touched.unionByName(prior.join(touched, same[0] & same[1] & same[2], "left_anti"))
+    return adclicks.ad_totals_result(spark, root)
 
 
 def accepted_ad_clicks_stream(spark, data_dir, threshold=50, tz="UTC", batch_minutes=60) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visitlens.functions import adlog
 from visitlens.operators import ads
+from visitlens.streaming.counters import CounterTable, summed
 from visitlens.streaming.store import EpochStore
 
 _LOW_BATCH = -(2**62)
@@ -173,28 +174,25 @@ def start_ad_blacklist(
 ) -> StreamingQuery:
     """List every user whose streamed plus prior count on one (day, ad) reaches the threshold.
 
-    Streamed counts live in checkpointed state; each batch writes the updated
-    totals of the keys it touched and only the users not listed before.
+    Totals are durable and bucketed (see ``counters``); each batch adds its
+    counts, reads only the buckets it touches and lists only users not listed before.
     """
-    store = EpochStore(state_root, compact_every)
-    counts = ads.daily_ad_clicks(ads.parse_ad_clicks(log), tz)
-    prior = ads.parse_counter_keys(prior_totals).select(*ads.KEY, F.col("click_count").alias("_prior"))
+    store, table = EpochStore(state_root, compact_every), CounterTable(state_root, compact_every=compact_every)
+    table.begin(log.sparkSession, ads.parse_counter_keys(prior_totals))
     initial = initial_blacklist.select("userid")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        totals = batch.join(prior, ads.KEY, "left").select(
-            *ads.KEY, (F.col("click_count") + F.coalesce("_prior", F.lit(0))).alias("click_count")
-        )
-        totals = totals.persist()
-        store.write(totals, "totals", epoch)
+        counts = ads.daily_ad_clicks(ads.parse_ad_clicks(batch), tz).persist()
+        earlier = table.read(spark, epoch, table.touched(counts)).withColumn("new", F.lit(False))
+        totals = summed(earlier.unionByName(counts.withColumn("new", F.lit(True))), F.max("new").alias("new")).where("new")
         known = store.read_state(spark, "blacklist_added", USERS, epoch, _distinct_users, initial)
-        new = ads.blacklist_users(totals, threshold).join(known, "userid", "left_anti")
-        store.write(new, "blacklist_added", epoch)
+        store.write(ads.blacklist_users(totals, threshold).join(known, "userid", "left_anti"), "blacklist_added", epoch)
         store.maybe_snapshot(spark, "blacklist_added", USERS, epoch, _distinct_users, initial)
-        totals.unpersist()
+        table.add(spark, counts, epoch)
+        counts.unpersist()
 
-    return _start(counts, store, handle, trigger, mode="update")
+    return _start(log, store, handle, trigger)
 
 
 def ad_blacklist_result(spark: SparkSession, state_root: str, initial_blacklist: DataFrame) -> DataFrame:
@@ -203,7 +201,8 @@ def ad_blacklist_result(spark: SparkSession, state_root: str, initial_blacklist:
 
 
 def ad_totals_result(spark: SparkSession, state_root: str) -> DataFrame:
-    return latest_counts(spark, state_root, "totals", DAILY, ads.KEY)
+    """The totals of all keys, also of those that the stream never touched."""
+    return CounterTable(state_root).result(spark)
 
 
 # ---- the self-feeding blacklist ------------------------------------------------------------
@@ -225,12 +224,11 @@ def start_accepted_ad_clicks(
     Logical batches cut ``arrival_ts`` into ``batch_minutes`` from ``origin``,
     independent of how Spark cuts micro-batches (which must deliver records
     in arrival order).  Each micro-batch reads only state written by earlier
-    micro-batches, then writes accepted rows, counter deltas and newly listed
-    users under its own id.  Every ``compact_every`` batches the counters are
-    compacted into a snapshot so that reads do not grow with the batch count.
+    micro-batches, and of the counters only the buckets it touches, then writes
+    accepted rows, their counts and newly listed users under its own id.
     """
-    store = EpochStore(state_root, compact_every, partitions={"deltas": ["day"]})
-    initial_totals = ads.parse_counter_keys(prior_totals)
+    store, table = EpochStore(state_root, compact_every), CounterTable(state_root, compact_every=compact_every)
+    table.begin(log.sparkSession, ads.parse_counter_keys(prior_totals))
     initial_listed = initial_blacklist.select("userid", F.lit(_LOW_BATCH).cast("bigint").alias("listed_batch"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -239,18 +237,14 @@ def start_accepted_ad_clicks(
             "batch", ads.arrival_batch(F.col("arrival_ts"), origin, batch_minutes)
         ).persist()
         listed = store.read_state(spark, "listed", LISTED, epoch, _first_listing, initial_listed)
-        # Only the counters of days this batch touches are needed: a few days, collected as a short list.
-        days = [r.day for r in ads.with_event_day(clicks, tz).select("day").distinct().collect()]
-        touched = F.col("day").isin(days) if days else F.lit(False)
-        prior = store.read_state(spark, "deltas", DAILY, epoch, _sum_counts, initial_totals, where=touched)
+        prior = table.read(spark, epoch, table.touched(ads.with_event_day(clicks, tz)))
         accepted, _, new = ads.accepted_ad_clicks(clicks, prior, listed, threshold, tz)
         accepted = accepted.select(
             "batch", "log_partition", "log_offset", "event_time", "area", "city", "userid", "adid", "day"
         ).persist()
         store.write(accepted.drop("day"), "accepted", epoch)
-        store.write(accepted.groupBy(*ads.KEY).agg(F.count(F.lit(1)).alias("click_count")), "deltas", epoch)
         store.write(new, "listed", epoch)
-        store.maybe_snapshot(spark, "deltas", DAILY, epoch, _sum_counts, initial_totals)
+        table.add(spark, accepted.groupBy(*ads.KEY).agg(F.count(F.lit(1)).alias("click_count")), epoch)
         store.maybe_snapshot(spark, "listed", LISTED, epoch, _first_listing, initial_listed)
         accepted.unpersist()
         clicks.unpersist()
@@ -347,7 +341,9 @@ def _close_days(spark, store: EpochStore, epoch: int, earlier: DataFrame, delay_
     delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
     wm_now = _watermark_after(spark, store, epoch, delay_minutes)
     wm_before = earlier.agg(F.max("max_event_time") - delay).first()[0]
-    counts = store.read_state(spark, "counts", DAILY, epoch + 1, _sum_counts)
+    # Not the state after this batch: if the batch is replayed, its own snapshot already lacks the days it closed.
+    own = store.read_epochs(spark, "counts", DAILY, [epoch]).drop("epoch")
+    counts = _sum_counts(store.read_state(spark, "counts", DAILY, epoch, lambda df: df).unionByName(own))
     end = ads.day_end(F.col("day"), tz)
     closing = counts.where(F.lit(False)) if wm_now is None else counts.where(end <= F.lit(wm_now))
     if wm_before is not None:

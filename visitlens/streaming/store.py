@@ -49,6 +49,15 @@ class EpochStore:
             writer = writer.partitionBy(*by)
         writer.parquet(self.folder(table, epoch))
 
+    def exists(self, spark: SparkSession, table: str, epoch: int) -> bool:
+        return _exists(spark, self.folder(table, epoch) + "/_SUCCESS")
+
+    def last_epoch(self, spark: SparkSession, table: str) -> int | None:
+        """The highest batch id that a table has; this lists its folders."""
+        fs, p = _fs(spark, self.path(table))
+        ids = [int(f.getPath().getName().removeprefix("epoch=")) for f in fs.listStatus(p)] if fs.exists(p) else []
+        return max(ids, default=None)
+
     def _with_epoch(self, schema: T.StructType) -> T.StructType:
         return T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
 
