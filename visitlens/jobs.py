@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions import dates
-from visitlens.operators import ads, categories, filters, flows, joins, products, quality, recommend, sessions, users
+from visitlens.operators import ads, categories, filters, flows, joins, products, quality, reach, recommend, sessions, users
 from visitlens.operators.filters import Conditions
 from visitlens.plans import maintenance, reports, tasks, warehouse
 from visitlens.session import new_run_dir, pin_utc
@@ -172,6 +172,21 @@ def user_retention(spark, data_dir) -> DataFrame:
     return users.user_retention(_wh(spark, data_dir).visit_actions())
 
 
+def visits_by_inactivity(spark, data_dir, gap_minutes=30) -> DataFrame:
+    return users.visits_by_inactivity(_wh(spark, data_dir).visit_actions(), gap_minutes)
+
+
+def user_value_scores(spark, data_dir) -> DataFrame:
+    return users.user_value_scores(_wh(spark, data_dir).visit_actions())
+
+
+def category_weekly_reach(spark, data_dir, days=7) -> DataFrame:
+    """Stores the sketches of all days, then answers every period from them."""
+    folder = new_run_dir(spark, "category_reach")
+    reach.store_days(_wh(spark, data_dir).visit_actions(), folder)
+    return reach.category_reach(spark, folder, days)
+
+
 # ---- page flows ----------------------------------------------------------------
 
 def page_transitions(spark, data_dir) -> DataFrame:
@@ -225,6 +240,10 @@ def keyword_search_counts(spark, data_dir) -> DataFrame:
     return sessions.keyword_search_counts(_wh(spark, data_dir).visit_actions())
 
 
+def search_outcomes(spark, data_dir) -> DataFrame:
+    return sessions.search_outcomes(_wh(spark, data_dir).visit_actions())
+
+
 def validate_visit_actions(spark, data_dir) -> DataFrame:
     wh = _wh(spark, data_dir)
     out = new_run_dir(spark, "validated_actions")

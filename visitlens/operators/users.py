@@ -1,10 +1,13 @@
-"""Users over time: cohorts and retention."""
+"""Users over time: retention, visits and their value as customers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitlens.functions.actions import PAY, action_kind, id_tokens
+from visitlens.operators.filters import dedupe_actions
+
 
 def user_retention(actions: DataFrame) -> DataFrame:
     """Share of the users first seen on a day who are active again on each later day.
@@ -17,3 +20,53 @@ def user_retention(actions: DataFrame) -> DataFrame:
     active = cohorts.groupBy("cohort_date", F.datediff("date", "cohort_date").alias("days_after")).agg(F.count(F.lit(1)).alias("active_users"))
     everyone = F.max(F.when(F.col("days_after") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_date"))
     return active.withColumn("retention", F.col("active_users") / everyone)
+
+
+def visits_by_inactivity(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each user, parted by pauses of more than ``gap_minutes``, whatever the session ids say.
+
+    No pause inside a slot of that length can be too long, so a slot is summed
+    up by its first and last action, and only slots are put in order.  A user
+    has as many of them as the calendar, not as they have actions.
+    """
+    gap = gap_minutes * 60
+    second = F.unix_seconds("action_time")
+    acts = dedupe_actions(actions.where(F.col("action_time").isNotNull()), "user_id", "session_id", "action_time")
+    per_session = acts.groupBy("user_id", F.floor(second / gap).alias("slot"), "session_id").agg(
+        F.min("action_time").alias("start_time"), F.max("action_time").alias("end_time"), F.count(F.lit(1)).alias("actions"))
+    slots = per_session.groupBy("user_id", "slot").agg(F.min("start_time").alias("_start"), F.max("end_time").alias("_end"))
+    in_time = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.unix_seconds("_start") - F.unix_seconds(F.lag("_end").over(in_time))
+    numbered = slots.withColumn("_new", F.when(pause <= gap, 0).otherwise(1)).select(
+        "user_id", "slot", F.sum("_new").over(in_time).alias("visit_no"))
+    return (
+        per_session.join(numbered, ["user_id", "slot"])
+        .groupBy("user_id", "visit_no", "session_id")
+        .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("actions").alias("actions"))
+        .groupBy("user_id", "visit_no")
+        .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("actions").alias("actions"),
+             F.count(F.lit(1)).alias("sessions"))
+    )
+
+
+def _scored(buyers: DataFrame, value: str, score: str) -> DataFrame:
+    """Adds a score from 1 to 5 by the share of buyers whose ``value`` is at most as high, rounded up in whole numbers.
+
+    Only the distinct values are put in order, such as days or numbers of payments.
+    """
+    counts = buyers.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = Window.orderBy(value)
+    up_to, everyone = F.sum("_n").over(ordered), F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    scores = counts.withColumns({"_up_to": up_to, "_all": everyone}).select(value, F.expr("(5 * _up_to + _all - 1) div _all").cast("int").alias(score))
+    return buyers.join(scores, value)
+
+
+def user_value_scores(actions: DataFrame) -> DataFrame:
+    """Paying users by how recently, how often and how much they buy; each score runs from 1 to 5."""
+    paid = dedupe_actions(actions.where(action_kind() == PAY), "user_id", "date", "pay_product_ids")
+    products = F.when(F.col("pay_product_ids").isNotNull(), F.size(id_tokens(F.col("pay_product_ids")))).otherwise(0)
+    buyers = paid.groupBy("user_id").agg(
+        F.max("date").alias("last_paid"), F.count(F.lit(1)).alias("payments"), F.sum(products).alias("products"))
+    for value, score in (("last_paid", "recency_score"), ("payments", "frequency_score"), ("products", "volume_score")):
+        buyers = _scored(buyers, value, score)
+    return buyers.select("user_id", "last_paid", "payments", "products", "recency_score", "frequency_score", "volume_score")
