@@ -21,3 +21,12 @@ def test_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
     assert language_id.keep_identified(docs).count() == 32 and language_id.keep_identified(docs).columns == docs.columns
     assert language_id.identify_languages(docs.limit(0), jobs.id_fold("doc_id", 3) == 1).count() == 0
+
+
+def test_numerals_are_no_letters_and_unlabelled_corpora_stay(spark):
+    rows = [(i, t, None) for i, t in enumerate(["one text", "another text", None])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert language_id.keep_identified(docs).count() == 3
+    labelled = spark.createDataFrame([(0, "the cat", "en"), (1, "½ ② ³", None), (2, "½ dog", None)], docs.schema)
+    got = {r.doc_id: r.lang_pred for r in language_id.identify_languages(labelled, jobs.id_fold("doc_id", 3) == 9).collect()}
+    assert got == {0: "en", 1: "und", 2: "en"}

@@ -88,3 +88,12 @@ def test_short_lines_repeat_when_equal(spark):
     texts = ["Home\nPage 1\n \n版权所有。", "home \nPage 2\n \n版权所有。", "Read the full story\n}", "Read the full story!\n}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert {(r.doc_id, r.line) for r in line_dedup.repeated_lines(docs).collect()} == {(1, 0), (1, 3), (3, 0), (3, 1)}
+
+
+def test_shared_ids_and_clashing_columns(spark):
+    line = "This line stands in several documents."
+    rows = [(1, line, 7, 1), (5, f"{line}\nFirst of two", 8, 2), (5, f"Second of two\n{line}", 9, 3), (6, f"{line}\nlast", 10, 4), (7, line, 11, 5), (None, line, 12, 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _id int, n_chars bigint").withColumn("row", F.lit("x"))
+    got = sorted((r["_id"], r.text, r.n_chars) for r in line_dedup.drop_repeated_lines(docs).collect())
+    assert got == [(7, line, 1), (8, rows[1][1], 2), (9, rows[2][1], 3), (10, "last", 4), (12, line, 6)]
+    assert line_dedup.drop_repeated_lines(docs).columns == docs.columns

@@ -130,10 +130,10 @@ def predicted_language(text: Column, model: LanguageModel | None) -> Column:
     def guess(texts: pa.Array) -> pa.Array:
         import re
 
-        letter = re.compile(r"[^\W\d_]")
+        wordlike = re.compile(r"[^\W\d_]")  # also finds numerals such as fractions, which are no letters
         langs, scores = [], []
         for t in texts.to_pylist():
-            if model is None or not t or not letter.search(t):
+            if model is None or not t or not any(m[0].isalpha() for m in wordlike.finditer(t)):
                 langs.append(UNDETERMINED)
                 scores.append(0.0)
                 continue
@@ -160,7 +160,14 @@ def identify_languages(docs: DataFrame, held_out: Column, id_col: str = "doc_id"
 
 
 def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """``docs`` without the texts whose language stays open: no letters, or a calibrated score under ``min_score``."""
+    """``docs`` without the texts whose language stays open: no letters, or a calibrated score under ``min_score``.
+
+    Null and empty texts go.  Repeated rows are judged alike, and a tie between
+    languages has a score too low to stay.  Without a single labelled text there is
+    nothing to learn from, and all rows stay.
+    """
     model = train_language_model(docs)
+    if model is None:
+        return docs
     guess = predicted_language(F.col("text"), model)
     return docs.where((guess["lang"] != UNDETERMINED) & (guess["score"] >= min_score))

@@ -136,7 +136,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """doc_id, n_lines, n_removed and the text that is left, one row per input row.
 
     Only the first place of each class of similar lines stays.  A null text has
-    no lines and stays null; rows without an id stay whole.
+    no lines and stays null.  Rows without an id stay whole, and so do rows that
+    share one, as their lines can't be told apart.
     """
 
     @F.arrow_udf(T.StringType())
@@ -148,17 +149,25 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return pa.array(out, pa.string())
 
     places = repeated_lines(docs, id_col, text_col, edits, min_segment).distinct()
-    gone = places.groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
+    shared = docs.groupBy(F.col(id_col).alias("doc_id")).agg(F.count("*").alias("n")).where("n > 1")
+    gone = places.groupBy("doc_id").agg(F.collect_list("line").alias("gone")).join(shared, "doc_id", "left_anti")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(gone, "doc_id", "left")
     return rows.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
                        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"), rest("text", "gone").alias("text"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines cut from the texts; a document that loses all its words goes. Columns stay."""
-    left = without_repeated_lines(docs).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")).dropDuplicates(["_id"])
-    joined = docs.join(left, docs["doc_id"] == left["_id"], "left").where("_id is null or _text rlike '[^\\\\s]'")
-    text = F.when(F.col("_id").isNull(), docs["text"]).otherwise(F.col("_text"))
-    size = F.when(F.col("_id").isNull(), docs["n_chars"]).otherwise(F.char_length("_text").cast("bigint")) if "n_chars" in docs.columns else None
-    changed = {"text": text} | ({"n_chars": size} if size is not None else {})
-    return joined.select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
+    """``docs`` with repeated lines cut from the texts; a document that loses all its words goes.
+
+    All columns stay, whatever their names, and ``n_chars`` follows the text.  Null
+    and empty texts stay as they are; see ``without_repeated_lines`` for missing and shared ids.
+    """
+    cut = without_repeated_lines(docs).where("n_removed > 0").select("doc_id", F.struct("text").alias("cut"))
+    rows = docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).join(cut, "doc_id", "left")
+    rows = rows.where(F.col("cut").isNull() | F.col("cut.text").rlike(r"[^\s]"))
+
+    def column(name: str) -> Column:
+        old, new = F.col("row")[name], {"text": F.col("cut.text"), "n_chars": F.char_length("cut.text").cast("bigint")}.get(name)
+        return (old if new is None else F.when(F.col("cut").isNull(), old).otherwise(new)).alias(name)
+
+    return rows.select(*map(column, docs.columns))
