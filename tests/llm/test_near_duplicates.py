@@ -124,3 +124,24 @@ def test_copies_that_repeat_a_phrase_more_often_are_found(spark):
         texts += [f"{base} {'la ' * 6}", f"{base} {'la ' * 3000}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {i: i - i % 2 for i in range(10)}
+
+
+def test_pairs_among_texts_of_one_template_are_found(spark):
+    """Made-up letters on one template: 0.75 similar to each other, but 0.83 within a pair."""
+    rng = random.Random(11)
+    template = [f"t{i}" for i in range(600)]
+    texts = []
+    for _ in range(150):
+        own = [f"o{rng.randrange(10**9)}" for _ in range(96)]
+        texts += [" ".join(template + own), " ".join(template + own[:32] + [f"o{rng.randrange(10**9)}" for _ in range(64)])]
+    want = brute_classes(dict(enumerate(texts)))
+    assert len(set(want.values())) == 150
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == want
+
+
+def test_rows_standing_elsewhere(spark):
+    rows = [(k, i) for k in range(400) for i in range(1 + (k % 5 == 0))] + [(7000, i) for i in range(3000)] + [(8000, 1)] * 9
+    got = {tuple(r) for r in links.standing_elsewhere(spark.createDataFrame(rows, "key bigint, id bigint").repartition(7)).collect()}
+    want = {(k, i) for k, i in rows if k == 7000 or k < 400 and k % 5 == 0}
+    assert want <= got <= set(rows) and len(got - want) <= 16

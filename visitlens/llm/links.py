@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,30 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def standing_elsewhere(rows: DataFrame) -> DataFrame:
+    """Distinct rows whose first column's value stands in another row too, in one shuffle.
+
+    All columns are non-null bigints.  Rows are range-partitioned by all of them, so
+    a frequent value is dealt over many tasks, and each is compared with its
+    neighbours.  The rows at both ends of a partition are always kept: up to two
+    for each partition may have no partner.
+    """
+    names = rows.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, joined = np.zeros((len(names), 0), np.int64), True
+        for batch in batches:
+            if len(batch):
+                part = np.concatenate([held, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])], axis=1)
+                part = part[:, np.concatenate([[True], (part[:, 1:] != part[:, :-1]).any(axis=0)])]
+                same = np.concatenate([[joined], part[0, 1:] == part[0, :-1]])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in part[:, :-1][:, same[:-1] | same[1:]]], names)
+                held, joined = part[:, -1:], same[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names)
+
+    return stored(rows.repartitionByRange(*names).sortWithinPartitions(*names).mapInArrow(keep, ", ".join(f"{n} bigint" for n in names)))
+
+
 WHOLE = 24
 """Up to so many members of a bucket are compared with each other; larger buckets are split first."""
 
@@ -117,3 +142,52 @@ def shingle_jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
         common = len(np.intersect1d(x, y, assume_unique=True))
         out.append(common / max(1, len(x) + len(y) - common))
     return pa.array(out, pa.float64())
+
+
+SLOTS = 1 << 20
+"""Counters of shingle frequency, whatever the number of texts: 8 MB in each task."""
+
+
+def rare_shingle_links(members: DataFrame, threshold: float, similar: Callable) -> DataFrame:
+    """Links (a, b) between all similar ``members`` (id, root, text) of different classes.
+
+    An exact prefix-filter join.  With the shingles of all texts in one order,
+    the first shingle that two similar texts share comes early in both: among the
+    first n - 2tn / (1 + t) + 1 of the n shingles of the shorter text, and the
+    first n - tn + 1 of the longer one.  Rare shingles come first, so what a whole
+    template shares is not among those of the shorter text, unless it makes up so
+    much of the texts that they are similar and in one class already.  The order
+    comes from hashed counters: collisions in them cost time, never links.
+    """
+    texts = stored(members.select("id", "root", "text").dropDuplicates(["id"]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, total = WordIndex(), np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch["text"].cast(pa.binary()).to_pylist():
+                total += np.bincount((np.unique(shingles(words(text), index)) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(SLOTS, np.int64)
+    often[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    frequency = texts.sparkSession.sparkContext.broadcast(often)
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            index = WordIndex()
+            for doc, root, text in zip(batch["id"].to_pylist(), batch["root"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
+                keys = np.unique(shingles(words(text), index))
+                n = len(keys)
+                long, short = (n - math.ceil(share * n - 1e-6) + 1 for share in (threshold, 2 * threshold / (1 + threshold)))
+                keys = keys[np.argsort(frequency.value[(keys % np.uint64(SLOTS)).astype(np.int64)], kind="stable")[:long]] if n else keys
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), *(pa.array(np.full(len(keys), x, np.int64)) for x in (doc, root, n)), pa.array(np.arange(len(keys)) < short)],
+                    ["shingle", "id", "root", "n", "early"])
+
+    keys = stored(texts.mapInArrow(prefixes, "shingle bigint, id bigint, root bigint, n bigint, early boolean"))
+    a, b = keys.where("early").alias("a"), keys.alias("b")
+    met = F.expr(f"a.shingle = b.shingle and a.root <> b.root and a.n <= b.n and a.n >= {threshold} * b.n - 1e-6")
+    pairs = a.join(b, met).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    return similar_pairs(pairs, texts, similar)

@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.links import shingle_jaccard, similar_groups
+from visitlens.llm.links import rare_shingle_links, shingle_jaccard, similar_groups
 from visitlens.llm.text import GOLDEN, WordIndex, mix, shingles, words
 from visitlens.session import new_run_dir
 
@@ -85,8 +85,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bodies = sketch.where("body is not null").groupBy("body").agg(F.min("doc_id").alias("id"))
     items = sketch.join(bodies, F.col("doc_id") == F.col("id"), "left_semi").where("body is not null")
     buckets = items.select(F.explode(F.array_distinct("bands")).alias("bucket"), F.col("doc_id").alias("id"))
-    labels = similar_groups(buckets, rows.select(F.col("doc_id").alias("id"), "text"),
-                            lambda a, b: shingle_jaccard(a, b) >= threshold)
+
+    def similar(a: str, b: str) -> Column:
+        return shingle_jaccard(a, b) >= threshold
+
+    labels = similar_groups(buckets, rows.select(F.col("doc_id").alias("id"), "text"), similar,
+                            lambda members: rare_shingle_links(members, threshold, similar))
     classes = bodies.join(labels, "id", "left").select("body", F.coalesce("root", "id").alias("root"))
     members = sketch.join(classes, "body", "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
     sizes = members.groupBy("class_id").agg(F.count("*").alias("class_size"))

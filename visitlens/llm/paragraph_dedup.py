@@ -12,15 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.links import shingle_jaccard, similar_groups
+from visitlens.llm.links import rare_shingle_links, shingle_jaccard, similar_groups, standing_elsewhere
 from visitlens.llm.text import GOLDEN, WordIndex, mix, shingles, words
 from visitlens.session import checkpointed, new_run_dir
 
 MIN_WORDS = 20
 """Shorter paragraphs (headings, stock phrases) are left alone."""
+KNOWN = 500_000
+"""A task remembers so many paragraphs, to send the bands of equal ones once."""
 
 
 def tune_bands(threshold: float = 0.8, recall: float = 0.999, hashes: int = 64) -> tuple[int, int]:
@@ -75,61 +77,69 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
+        known: set[int] = set()
         for batch in batches:
             texts = batch["text"].cast(pa.binary())
             for at in range(0, len(batch), 200):
-                index, places, tokens, runs = WordIndex(), [], [], []
+                index, places, fresh, tokens, runs = WordIndex(), [], [], [], []
                 for doc_id, text in zip(batch["doc_id"].slice(at, 200).to_pylist(), texts.slice(at, 200).to_pylist(), strict=True):
                     lines = [words(line) for line in text.split(b"\n")]
                     starts = np.cumsum([0, *map(len, lines)])
                     for number, ws in enumerate(lines):
                         if len(ws) >= min_words:
-                            places.append((doc_id, number, number, int(starts[number]), len(ws), xxhash.xxh3_64_intdigest(b" ".join(ws)) - (1 << 63)))
-                            tokens.append(ws)
+                            body = xxhash.xxh3_64_intdigest(b" ".join(ws)) - (1 << 63)
+                            places.append((doc_id, number, None, int(starts[number]), len(ws), body))
+                            fresh.append(body not in known)
+                            if fresh[-1]:
+                                known.add(body)
+                                tokens.append(ws)
                     if starts[-1] >= 2 * min_words - 1:
                         hashes = shingles([w for ws in lines for w in ws], index, min_words)
                         first = picked_runs(hashes, min_words)
                         line, last = (np.searchsorted(starts, x, "right") - 1 for x in (first, first + min_words - 1))
                         runs.append((np.full(len(first), doc_id), line, last, first, np.full(len(first), min_words), hashes[first].view(np.int64)))
+                if len(known) > KNOWN:
+                    known.clear()
                 if runs:
                     columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*runs, strict=True)]
                     yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(columns[0]), pa.list_(pa.int64()))], names)
                 if not places:
                     continue
-                signs = minhash([shingles(t, index) for t in tokens], n_bands * n_rows).reshape(-1, n_bands, n_rows)
-                band = np.arange(1, n_bands + 1, dtype=np.uint64) * GOLDEN
-                for k in range(n_rows):
-                    band = mix(band + signs[:, :, k])
-                flat = pa.array(band.view(np.int64).reshape(-1))
+                flat = np.zeros(0, np.int64)
+                if tokens:
+                    signs = minhash([shingles(t, index) for t in tokens], n_bands * n_rows).reshape(-1, n_bands, n_rows)
+                    band = np.arange(1, n_bands + 1, dtype=np.uint64) * GOLDEN
+                    for k in range(n_rows):
+                        band = mix(band + signs[:, :, k])
+                    flat = band.view(np.int64).reshape(-1)
+                ends = np.cumsum([0, *fresh], dtype=np.int32) * np.int32(n_bands)
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in zip(*places, strict=True)),
-                     pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, n_bands, dtype=np.int32), flat)],
-                    names)
+                    [*(pa.array(c, pa.int64()) for c in zip(*places, strict=True)), pa.ListArray.from_arrays(ends, pa.array(flat))], names)
+
+    def similar(a: str, b: str) -> Column:
+        return shingle_jaccard(a, b) >= threshold
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where(
         "doc_id is not null and text is not null")
     folder = new_run_dir(spark, "paragraphs")
     rows.mapInArrow(sketch, ", ".join(f"{n} bigint" for n in names[:-1]) + ", bands array<bigint>").write.parquet(folder)
-    places = spark.read.parquet(folder).where("bands is not null").drop("last")
-    first = F.min(F.struct("doc_id", "paragraph")).alias("first")
-    items = places.groupBy("body").agg(first, F.any_value("bands").alias("bands"))
-    buckets = items.select(F.explode("bands").alias("bucket"), F.col("body").alias("id"))
-    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    sought = buckets.join(crowded, "bucket").select("id").distinct().join(items.select(F.col("body").alias("id"), "first"), "id")
+    places = spark.read.parquet(folder).where("last is null")
+    buckets = standing_elsewhere(places.select(F.explode("bands").alias("bucket"), F.col("body").alias("id")))
+    known = places.groupBy("body").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.count("*").alias("n"))
+    sought = buckets.select("id").distinct().join(known.select(F.col("body").alias("id"), "first"), "id")
     lines = sought.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first.paragraph", "id")).alias("wanted"))
     texts = rows.join(lines, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w")).select(
         "w.id", F.get("lines", F.col("w.paragraph").cast("int")).alias("text"))
-    labels = similar_groups(buckets, texts, lambda a, b: shingle_jaccard(a, b) >= threshold)
-    classes = items.select("body", "first").join(labels.withColumnRenamed("id", "body"), "body", "left").select(
-        "body", F.coalesce("root", "body").alias("class_id"))
-    placed = places.drop("bands").join(classes, "body")
-    sizes = placed.groupBy("class_id").agg(F.count("*").alias("copies"), first).where("copies > 1")
+    labels = similar_groups(buckets, texts, similar, lambda members: rare_shingle_links(members, threshold, similar))
+    classes = known.join(labels.withColumnRenamed("id", "body"), "body", "left").withColumn("class_id", F.coalesce("root", "body"))
+    sizes = classes.groupBy("class_id").agg(F.sum("n").alias("copies"), F.min("first").alias("stays")).where("copies > 1")
+    repeated = classes.select("body", "class_id").join(sizes, "class_id")
     out = ["doc_id", "paragraph", "n_words", "class_id", "copies", "kept", "first_word"]
-    found = checkpointed(placed.join(sizes, "class_id").withColumn("kept", F.struct("doc_id", "paragraph") == F.col("first")).select(out))
+    found = checkpointed(places.drop("bands").join(repeated, "body").withColumn("kept", F.struct("doc_id", "paragraph") == F.col("stays")).select(out))
 
-    runs = spark.read.parquet(folder).where("bands is null").select("doc_id", "paragraph", "last", "n_words", "first_word", F.col("body").alias("class_id"))
-    runs = runs.join(runs.groupBy("class_id").agg(F.count("*").alias("n")).where("n > 1").select("class_id"), "class_id")
+    runs = standing_elsewhere(spark.read.parquet(folder).where("last is not null").select(
+        F.col("body").alias("class_id"), "doc_id", "first_word", "paragraph", "last"))
     gone = found.where("not kept").select("doc_id", "paragraph", F.col("paragraph").alias("last"))
-    runs = checkpointed(runs.join(gone, ["doc_id", "paragraph", "last"], "left_anti"))
+    runs = checkpointed(runs.join(gone, ["doc_id", "paragraph", "last"], "left_anti").withColumn("n_words", F.lit(min_words).cast("bigint")))
     sizes = runs.groupBy("class_id").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first_word")).alias("first")).where("copies > 1")
     return found.union(runs.join(sizes, "class_id").withColumn("kept", F.struct("doc_id", "first_word") == F.col("first")).select(out))
