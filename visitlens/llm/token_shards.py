@@ -13,7 +13,6 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,9 @@ SHARD_BYTES = 40_000_000
 SHARD_TOKENS = 1 << 24
 """A file is closed beyond this many ids, so that unevenly dealt text stays in bounded memory."""
 NO_ID = -(1 << 63)
+END_OF_WORD = (1 << 32) - 1
+WORDS = 1_000_000
+"""A Python worker keeps the ids of about so many distinct words from task to task (some 200 MB), then starts afresh."""
 
 
 class WaveletMatrix:
@@ -153,28 +155,39 @@ class CachedEncoder:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.merges = Tokenizer(self.tokenizer.model)  # shares the model, without normaliser and splitting
+        from tokenizers import AddedToken, Tokenizer
+
+        full = Tokenizer.from_str(definition)
+        merges = Tokenizer(full.model)  # shares the model, without normaliser and splitting
+        self.marked = []
+        for tokenizer in (merges, full):  # words hold no line break, so it can mark their ends
+            tokenizer.add_special_tokens([AddedToken("\n", normalized=False, special=True)])
+            self.marked.append((tokenizer, tokenizer.token_to_id("\n")))
         self.letters = _byte_letters()
         self.index, self.flat = WordIndex(), np.zeros(0, np.uint32)
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
-        ids: list[list[int]] = [[]] * len(words)
-        latin, other = [], []
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order in which the words are encoded, their numbers of ids in that order, and the ids."""
+        latin, other = ([], []), ([], [])
         for i, w in enumerate(words):
             if w.isalpha() and w.islower():
-                latin.append((i, w.decode()))
-            elif self.LATIN.fullmatch(t := w.decode()):
-                latin.append((i, w.decode("latin-1").translate(self.letters)))
+                at, text = latin, w.decode()
+            elif self.LATIN.fullmatch(text := w.decode()):
+                at, text = latin, w.decode("latin-1").translate(self.letters)
             else:
-                other.append((i, t))
-        for tokenizer, rows in ((self.merges, latin), (self.tokenizer, other)):
-            for (i, _), e in zip(rows, tokenizer.encode_batch_fast([t for _, t in rows], add_special_tokens=False), strict=True):
-                ids[i] = e.ids
-        return ids
+                at = other
+            at[0].append(i)
+            at[1].append(text)
+        flat = [np.zeros(0, np.uint32)]
+        for (tokenizer, mark), (_, texts) in zip(self.marked, (latin, other), strict=True):
+            lines = ["\n".join(texts[i : i + 1000]) + "\n" for i in range(0, len(texts), 1000)]
+            for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False):
+                ids = np.array(e.ids, np.int64)
+                flat.append(np.where(ids == mark, END_OF_WORD, ids).astype(np.uint32))
+        ids = np.concatenate(flat)
+        ends = np.flatnonzero(ids == END_OF_WORD)
+        return np.array(latin[0] + other[0], np.int64), np.diff(ends, prepend=-1) - 1, ids[ids != END_OF_WORD]
 
     def _gather(self, codes: np.ndarray) -> np.ndarray:
         """The ids of numbered words, one after the other."""
@@ -189,13 +202,15 @@ class CachedEncoder:
         new += self.index.take_new()
         first = len(self.sizes)
         plain = np.setdiff1d(np.arange(len(new)), marked)
-        ids = self._encode_words([new[i] for i in plain])
+        order, size, ids = self._encode_words([new[i] for i in plain])
         self.sizes, self.starts = (np.concatenate([a, np.zeros(len(new), np.int64)]) for a in (self.sizes, self.starts))
-        for at, more in ((plain, lambda: np.fromiter(chain.from_iterable(ids), np.uint32)), (marked, lambda: self._gather(pairs.ravel()))):
-            size = np.fromiter(map(len, ids), np.int64, len(ids)) if at is plain else self.sizes[pairs].sum(axis=1)
-            self.sizes[first + np.asarray(at, np.int64)] = size
-            self.starts[first + np.asarray(at, np.int64)] = len(self.flat) + np.cumsum(size) - size
-            self.flat = np.concatenate([self.flat, more()])
+        self._add(first + plain[order], size, ids)
+        self._add(first + np.array(marked, np.int64), self.sizes[pairs].sum(axis=1), self._gather(pairs.ravel()))
+
+    def _add(self, numbers: np.ndarray, size: np.ndarray, ids: np.ndarray) -> None:
+        self.sizes[numbers] = size
+        self.starts[numbers] = len(self.flat) + np.cumsum(size) - size
+        self.flat = np.concatenate([self.flat, ids])
 
     def encode(self, texts: list[bytes | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end_id``, and the number of ids of each text."""
@@ -210,6 +225,17 @@ class CachedEncoder:
         return np.concatenate(out), lengths
 
 
+_encoders: dict[str, CachedEncoder] = {}
+
+
+def worker_encoder(definition: str) -> CachedEncoder:
+    """This Python worker's encoder, with the words that earlier tasks have taught it."""
+    if definition not in _encoders or len(_encoders[definition].index) > WORDS:
+        _encoders.clear()
+        _encoders[definition] = CachedEncoder(definition)
+    return _encoders[definition]
+
+
 def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int = 1,
                        id_col: str = "doc_id", text_col: str = "text", shard_bytes_target: int = SHARD_BYTES) -> DataFrame:
     """Encodes every text and writes the ids in ascending id order as shard files in the shared work folder.
@@ -234,7 +260,7 @@ def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int = 1,
 
         store, folder = fs.FileSystem.from_uri(f"{run}/shards")
         store.create_dir(folder)
-        part, encoder = TaskContext.get().partitionId(), CachedEncoder(definition)
+        part = TaskContext.get().partitionId()
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         number = 0
 
@@ -253,7 +279,7 @@ def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int = 1,
             texts = batch["text"].cast(pa.binary())
             for at in range(0, len(batch), 500):
                 keys = batch["doc_id"].slice(at, 500).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-                ids, lengths = encoder.encode(texts.slice(at, 500).to_pylist(), end_id)
+                ids, lengths = worker_encoder(definition).encode(texts.slice(at, 500).to_pylist(), end_id)
                 held.append((keys, lengths, ids))
                 if sum(len(x[2]) for x in held) >= SHARD_TOKENS:
                     yield close()
