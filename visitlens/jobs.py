@@ -176,6 +176,12 @@ def visits_by_inactivity(spark, data_dir, gap_minutes=30) -> DataFrame:
     return users.visits_by_inactivity(_wh(spark, data_dir).visit_actions(), gap_minutes)
 
 
+def user_profiles(spark, data_dir) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    clicks = ads.parse_ad_clicks(wh.ads_log(), "value").select("value", "userid", "adid").distinct()  # redelivered lines count once
+    return users.user_profiles(wh.visit_actions(), wh.users(), clicks)
+
+
 def user_value_scores(spark, data_dir) -> DataFrame:
     return users.user_value_scores(_wh(spark, data_dir).visit_actions())
 
@@ -517,6 +523,15 @@ def distinct_ad_lines_stream(spark, data_dir) -> DataFrame:
     return adclicks.distinct_ad_lines_result(spark, root)
 
 
+def publish_clean_ad_clicks_stream(spark, data_dir, publish=None) -> DataFrame:
+    """Clean ad clicks, each once and with its city; ``publish`` takes the new ones of every batch."""
+    from visitlens.streaming import publishing
+
+    root = _stream_root(spark, "clean_clicks")
+    publishing.start_clean_clicks(_log_stream(spark, data_dir), _wh(spark, data_dir).cities(), root, publish).awaitTermination()
+    return publishing.clean_clicks_result(spark, root)
+
+
 def running_word_counts_stream(spark, data_dir) -> DataFrame:
     from visitlens.streaming import words
     from visitlens.streaming.sources import text_lines_stream

@@ -45,6 +45,26 @@ def ad_click_rejects(log: DataFrame) -> DataFrame:
     )
 
 
+def recognise_cities(lines: DataFrame, cities: DataFrame) -> DataFrame:
+    """Adds event_time, city_id, userid and adid to ``lines`` of distinct ``value``; all null where a line is unreadable.
+
+    Area and city are looked up together as the longest name of ``cities`` that
+    leaves a user and an ad behind it, so cities with spaces in their names don't
+    shift the fields after them.  Of cities with the same name the smallest id counts.
+    """
+    names = cities.groupBy(F.concat_ws(" ", "area", "city_name").alias("_place")).agg(F.min("city_id").alias("_city"))
+    longest = names.agg(F.max(F.size(F.split("_place", " ", -1)))).first()[0] or 1
+    parts, n = adlog.line_fields(F.col("value")), F.col("_n")
+    ms = adlog.epoch_ms(F.get(parts, 0))
+    tried = lines.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(longest)))).withColumns({
+        "_place": F.array_join(F.slice(parts, F.lit(2), n), " "), "_user": F.get(parts, n + 1), "_ad": F.get(parts, n + 2)})
+    fits = F.col("_city").isNotNull() & ms.isNotNull() & (F.col("_user") != "") & (F.col("_ad") != "")
+    click = F.struct(adlog.millis_to_time(ms).alias("event_time"), F.col("_city").alias("city_id"), F.col("_user").alias("userid"), F.col("_ad").alias("adid"))
+    kept = [F.any_value(c).alias(c) for c in lines.columns if c != "value"]
+    return tried.join(names, "_place", "left").groupBy("value").agg(*kept, F.max_by(click, F.when(fits, n)).alias("_click")).select(
+        *lines.columns, "_click.*")
+
+
 def with_event_day(clicks: DataFrame, tz: str = "UTC") -> DataFrame:
     """Add ``day``: the calendar date of the event instant in ``tz``."""
     return clicks.withColumn("day", adlog.event_day(F.col("event_time"), tz))

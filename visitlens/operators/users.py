@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.actions import PAY, action_kind, id_tokens
+from visitlens.functions.actions import CLICK, ORDER, PAY, action_kind, id_tokens
 from visitlens.operators.filters import dedupe_actions
 
 
@@ -70,3 +70,39 @@ def user_value_scores(actions: DataFrame) -> DataFrame:
     for value, score in (("last_paid", "recency_score"), ("payments", "frequency_score"), ("products", "volume_score")):
         buyers = _scored(buyers, value, score)
     return buyers.select("user_id", "last_paid", "payments", "products", "recency_score", "frequency_score", "volume_score")
+
+
+def _most_frequent(item: str, when: Column) -> Column:
+    """The item with the largest ``n`` among rows that satisfy ``when``, ties by the smallest item."""
+    return F.min_by(item, F.when(when, F.struct(-F.col("n"), F.col(item))))
+
+
+def user_profiles(actions: DataFrame, users: DataFrame, ad_clicks: DataFrame) -> DataFrame:
+    """What is known about each user of the actions or the user table, in one row.
+
+    ``ad_clicks`` has one row per click, with userid and adid as text.  Every
+    action counts for its session, its city and, if it is a click, its category;
+    these counts are added up before the shuffle, so a crawler costs as many rows
+    as it has sessions, cities and categories.  A user with several rows in
+    ``users`` gets the attributes of one of them.
+    """
+    kind = action_kind()
+    acts = dedupe_actions(actions.withColumns({"_order": (kind == ORDER).cast("int"), "_pay": (kind == PAY).cast("int"), "_clicked": F.when(kind == CLICK, F.col("click_category_id"))}),
+                          "user_id", "session_id", "city_id", "date", "_order", "_pay", "_clicked")
+    none = F.lit(None)
+    traits = F.array(*(F.struct(F.lit(trait).alias("trait"), session.cast("string").alias("session"), item.cast("bigint").alias("item")) for trait, session, item in (
+        ("session", F.col("session_id"), none), ("city", none, F.col("city_id")), ("category", none, F.col("_clicked")))))
+    counts = acts.select("user_id", "date", "_order", "_pay", F.inline(traits)).groupBy("user_id", "trait", "session", "item").agg(
+        F.count(F.lit(1)).alias("n"), F.max("date").alias("date"), F.sum("_order").alias("orders"), F.sum("_pay").alias("payments"))
+    visit, named = F.col("trait") == "session", F.col("item").isNotNull()
+    active = counts.groupBy("user_id").agg(
+        F.max("date").alias("last_active"), F.count_if(visit).alias("sessions"), F.sum(F.when(visit, F.col("orders"))).alias("orders"),
+        F.sum(F.when(visit, F.col("payments"))).alias("payments"), _most_frequent("item", (F.col("trait") == "city") & named).alias("home_city_id"),
+        _most_frequent("item", (F.col("trait") == "category") & named).alias("top_category_id"))
+    known = users.groupBy("user_id").agg(F.any_value(F.struct("age", "professional", "gender")).alias("_info"))
+    clicked = ad_clicks.groupBy("userid", "adid").agg(F.count(F.lit(1)).alias("n")).groupBy("userid").agg(
+        F.sum("n").alias("ad_clicks"), _most_frequent("adid", F.lit(True)).alias("top_adid"))
+    everyone = known.join(active, "user_id", "full").withColumn("userid", F.col("user_id").cast("string")).join(clicked, "userid", "left")
+    zero = {c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("sessions", "orders", "payments", "ad_clicks")}
+    return everyone.withColumns(zero).select("user_id", "_info.age", "_info.professional", "_info.gender", "last_active", "sessions", "orders", "payments",
+                                             "home_city_id", "top_category_id", "ad_clicks", "top_adid")
