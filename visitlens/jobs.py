@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions import dates
-from visitlens.operators import ads, categories, filters, flows, joins, products, quality, reach, recommend, sessions, users
+from visitlens.operators import ads, categories, filters, flows, influence, joins, products, quality, reach, recommend, sessions, users
 from visitlens.operators.filters import Conditions
 from visitlens.plans import maintenance, reports, tasks, warehouse
 from visitlens.session import new_run_dir, pin_utc
@@ -176,6 +176,10 @@ def visits_by_inactivity(spark, data_dir, gap_minutes=30) -> DataFrame:
     return users.visits_by_inactivity(_wh(spark, data_dir).visit_actions(), gap_minutes)
 
 
+def page_payment_influence(spark, data_dir) -> DataFrame:
+    return influence.page_payment_influence(_wh(spark, data_dir).visit_actions())
+
+
 def user_profiles(spark, data_dir) -> DataFrame:
     wh = _wh(spark, data_dir)
     clicks = ads.parse_ad_clicks(wh.ads_log(), "value").select("value", "userid", "adid").distinct()  # redelivered lines count once
