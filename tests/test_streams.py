@@ -192,6 +192,22 @@ def test_watermarked_matches_simulation(spark, tmp_path):
     assert got == dict(counts)
 
 
+def test_distinct_lines_stay_in_spark_and_are_emitted_once(spark, tmp_path):
+    # Ad-click lines made up for the test: a copy within a batch, two in later batches, one of them after a restart.
+    line, other = "1574726400000 north alpha 1 1", "1574726400000 north alpha 2 1"
+    batches = [[(1, 5, "2019-11-26 00:01:00", line), (0, 9, "2019-11-26 00:01:00", line), (0, 1, "2019-11-26 00:02:00", "damaged")],
+               [(0, 2, "2019-11-26 00:00:30", line), (0, 10, "2019-11-26 01:00:00", other)],
+               [(0, 11, "2019-11-26 02:00:00", other), (0, 12, "2019-11-26 02:00:00", line)]]
+    folder, root, plans = tmp_path / "log", str(tmp_path / "distinct"), []
+    for rows in batches:
+        builders.ads_log(spark, rows).coalesce(1).write.mode("append").parquet(str(folder))
+        query = adclicks.run_until_stopped(adclicks.start_distinct_ad_lines(ads_log_stream(spark, str(folder), pattern="*.parquet"), root))
+        plans.append(query._jsq.explainInternal(False))
+    got = sorted((r.log_partition, r.log_offset, r.userid) for r in adclicks.distinct_ad_lines_result(spark, root).collect())
+    assert got == [(0, 9, "1"), (0, 10, "2")]
+    assert not any("Python" in plan or "Pandas" in plan for plan in plans)
+
+
 def test_distinct_lines_and_windows(spark, tmp_path):
     folder = data_dir("odd")
     wh = Warehouse(spark, folder)

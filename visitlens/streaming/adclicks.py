@@ -447,57 +447,31 @@ def windowed_clicks_by_city_result(spark: SparkSession, state_root: str) -> Data
 
 # ---- first delivery of each distinct line ------------------------------------------------------------
 
-_FIRST_SCHEMA = T.StructType(
-    [
-        T.StructField("log_partition", T.IntegerType()),
-        T.StructField("log_offset", T.LongType()),
-        T.StructField("arrival_ts", T.TimestampType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("area", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("userid", T.StringType()),
-        T.StructField("adid", T.StringType()),
-    ]
-)
-
-
 def start_distinct_ad_lines(log: DataFrame, state_root: str, trigger: dict | None = None) -> StreamingQuery:
     """Drop redelivered copies: keep each distinct line's first delivery, across batches.
 
-    Keyed state per line (``applyInPandasWithState``) remembers lines already
-    emitted; within a batch the earliest delivery by (arrival_ts,
-    log_partition, log_offset) wins.
+    Checkpointed state holds, per line, its earliest delivery by (arrival_ts,
+    log_partition, log_offset) and the times of the first and the latest batch
+    that brought it.  Only lines whose two times are equal are new.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    columns = [f.name for f in _FIRST_SCHEMA.fields]
-
-    # Defined here so that it travels to the Python workers by value, with no import of this package.
-    def first_delivery(key, frames, state):
-        """Emit the earliest delivery of a line the first time it is seen; remember it."""
-        import pandas as pd
-
-        if state.exists:
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        first = pdf.sort_values(["arrival_ts", "log_partition", "log_offset"], kind="mergesort").head(1)
-        state.update((True,))
-        yield first[columns]
-
     store = EpochStore(state_root)
-    clicks = ads.parse_ad_clicks(log, "arrival_ts", "value")
-    firsts = clicks.groupBy("value").applyInPandasWithState(
-        first_delivery,
-        outputStructType=_FIRST_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    delivery = ["arrival_ts", "log_partition", "log_offset"]
+    lines = (
+        log.where(adlog.reject_reason(F.col("value")).isNull())
+        .withColumn("_batch", F.current_timestamp())  # one and the same moment for a whole batch
+        .groupBy("value")
+        .agg(
+            F.min(F.struct(*delivery)).alias("_first"),
+            F.min("_batch").alias("_new"),
+            F.max("_batch").alias("_latest"),
+        )
     )
+    firsts = ads.parse_ad_clicks(lines.where(F.col("_new") == F.col("_latest")).select("value", "_first.*"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        store.write(batch.drop("arrival_ts"), "first_deliveries", epoch)
+        store.write(batch.select(*INGESTED), "first_deliveries", epoch)
 
-    return _start(firsts, store, handle, trigger)
+    return _start(firsts, store, handle, trigger, mode="update")
 
 
 def distinct_ad_lines_result(spark: SparkSession, state_root: str) -> DataFrame:
