@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitlens.operators.filters import dedupe_actions, filter_flow_pages, flow_sources
-from visitlens.session import checkpointed
+from visitlens.session import checkpointed, shuffle_partitions
 
 TIME_ORDER = "time"
 ARRIVAL_ORDER = "arrival"
@@ -136,7 +136,7 @@ def _chunked(
             o2.alias("_o2"),
             *[F.coalesce(c, F.lit(_LOWEST)).alias(n) for n, c in chunks.items()],
         )
-        .repartition(*keys)
+        .repartition(shuffle_partitions(actions.sparkSession), *keys)
         .dropDuplicates([*keys, "action_id"])
     )
     inside = Window.partitionBy(*keys).orderBy("_o1", "_o2")
