@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import data_dir
 from visitlens import jobs
+from visitlens.operators import flows
+from visitlens.operators.filters import dedupe_actions
+from visitlens.operators.sequences import in_pieces
 
 BATCH_JOBS = [
     "top_categories", "category_counts", "daily_top_categories", "top_categories_by_area", "top_category_sessions",
@@ -46,3 +50,15 @@ def test_date_filter_is_applied_before_deduplication(spark):
 def test_date_bounds_reach_the_scan(spark, name):
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", _plan(getattr(jobs, name)(spark, data_dir("sf0.001"))))
     assert any("GreaterThanOrEqual(date,2025-06-03)" in p and "LessThanOrEqual(date,2025-06-26)" in p for p in pushed)
+
+
+def test_action_tables_stay_in_all_partitions_of_a_shuffle(spark):
+    """Merged partitions would make the memory of a task grow with the table."""
+    rows = spark.range(2000).select(
+        F.col("id").alias("action_id"), (F.col("id") % 100).cast("string").alias("session_id"), F.lit(1).cast("bigint").alias("page_id"),
+        F.timestamp_seconds("id").cast("date").alias("date"), F.timestamp_seconds("id").alias("action_time"))
+    used = [
+        df.select(F.spark_partition_id().alias("p"), "action_id").groupBy("p").count().count()
+        for df in (dedupe_actions(rows), in_pieces(rows, "action_id"), *[flows._chunked(rows, order, 3600, 20)[0] for order in (flows.TIME_ORDER, flows.ARRIVAL_ORDER)])
+    ]
+    assert used == [int(spark.conf.get("spark.sql.shuffle.partitions"))] * 4

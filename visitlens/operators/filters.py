@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.actions import all_category_tokens, norm_label
+from visitlens.session import shuffle_partitions
 from visitlens.sources.schemas import VISIT_ACTION_COLUMNS
 
 
@@ -54,7 +55,7 @@ def dedupe_actions(actions: DataFrame, *columns: str) -> DataFrame:
     if columns:
         keep = list(dict.fromkeys(["action_id", *columns]))
         actions = actions.select(*keep)
-    return actions.repartition("action_id").distinct()
+    return actions.repartition(shuffle_partitions(actions.sparkSession), "action_id").distinct()
 
 
 def filter_dates(actions: DataFrame, start_date=None, end_date=None) -> DataFrame:
