@@ -131,6 +131,18 @@ def test_hot_sessions_get_finer_chunks(spark):
     assert crawler.agg(F.max("count")).first()[0] < 300
 
 
+def test_a_busy_session_never_gets_longer_chunks_than_others(spark):
+    """Its rate changes: 20 quiet hours with 10 actions each, then 400 actions in one hour."""
+    times = [3600 * h + 300 * i for h in range(20) for i in range(10)] + [72000 + 9 * i for i in range(400)]
+    rows = [dict(action_id=i, user_id=1, session_id="busy", page_id=i % 5, action_time=pd.Timestamp(t, unit="s").strftime("%Y-%m-%d %H:%M:%S"))
+            for i, t in enumerate(times)]
+    df = builders.actions(spark, rows)
+    paired, keys = flows._chunked(df, flows.TIME_ORDER, 3600, 20, hot_rows=100, target_rows=50)
+    assert paired.groupBy(*keys).count().agg(F.max("count")).first()[0] <= 51
+    got = {r.pos: (r.from_page, r.to_page) for r in flows.sequence_sessions(df, hot_rows=100, target_rows=50).collect()}
+    assert got == {i + 1: (i % 5, (i + 1) % 5 if i < 599 else None) for i in range(600)}
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_funnel_matches_brute_force(spark, seed):
     rows = _random_rows(seed)

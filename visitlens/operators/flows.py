@@ -3,9 +3,8 @@
 Pairing each action with the next one of its session is a window over the
 session.  A plain ``Window.partitionBy("session_id")`` would put a crawler
 session (a tenth of all rows, or more) into one task, so sessions are cut
-into ordered chunks: hour buckets of the action time (finer buckets of about
-a million actions for sessions above a million actions), or day and
-action-id ranges for arrival order.
+into ordered chunks: hour buckets of the action time (cut further where an
+hour of one session is crowded), or day and action-id ranges for arrival order.
 
 1. One hash shuffle on (session, chunk) deduplicates redelivered rows and
    feeds a window that pairs rows inside each chunk.
@@ -59,37 +58,38 @@ def flow_pairs_frame(spark, flow: Sequence[int]) -> DataFrame:
     return spark.createDataFrame(flow_pairs(flow), _PAIR_SCHEMA).select("from_page", "to_page").distinct()
 
 
-HOT_SESSION_ROWS = 1_000_000
-CHUNK_TARGET_ROWS = 1_000_000
-BROADCAST_HOT_LIMIT = 100_000
+CROWDED_CHUNK_ROWS = 200_000
+CHUNK_TARGET_ROWS = 100_000
+BROADCAST_CROWDED_LIMIT = 100_000
 
 
-def _hot_session_steps(actions: DataFrame, hot_rows: int, target_rows: int) -> DataFrame | None:
-    """Chunk lengths (seconds) for sessions with more than ``hot_rows`` actions.
+def _crowded_chunk_steps(actions: DataFrame, hot_rows: int, target_rows: int) -> DataFrame | None:
+    """Lengths (seconds) of the parts into which chunks with more than ``hot_rows`` actions are cut.
 
-    A hot session is cut into chunks of about ``target_rows`` actions,
-    assuming an even rate over its span.  The session sizes come from a
-    two-phase aggregate, so the hot sessions themselves never meet in one
-    task.  The result is checkpointed (it is small: at most total rows /
-    ``hot_rows`` sessions) and broadcast only when its counted size allows;
-    otherwise it is joined normally and AQE splits skewed partitions.
+    ``actions`` have their chunk in ``_ca``.  A crowded chunk is cut into parts
+    of about ``target_rows`` actions, assuming an even rate between its first
+    and last action.  The sizes come from a two-phase aggregate, so a crowded
+    chunk never meets in one task.  The result is checkpointed (it is small: at
+    most total rows / ``hot_rows`` chunks) and broadcast only when its counted
+    size allows; otherwise it is joined normally and AQE splits skewed partitions.
     """
     t = F.unix_seconds(F.col("action_time"))
-    stats = actions.groupBy("session_id").agg(
+    stats = actions.groupBy("session_id", "_ca").agg(
         F.count(F.lit(1)).alias("_rows"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
     )
-    hot = checkpointed(
+    crowded = checkpointed(
         stats.where(F.col("_rows") > hot_rows).select(
             "session_id",
+            "_ca",
             F.greatest(
                 F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * F.lit(target_rows) / F.col("_rows"))
             ).cast("bigint").alias("_step"),
         )
     )
-    n = hot.count()
+    n = crowded.count()
     if n == 0:
         return None
-    return F.broadcast(hot) if n <= BROADCAST_HOT_LIMIT else hot
+    return F.broadcast(crowded) if n <= BROADCAST_CROWDED_LIMIT else crowded
 
 
 def _chunked(
@@ -97,26 +97,27 @@ def _chunked(
     order: str,
     chunk_seconds: int,
     id_chunk_bits: int,
-    hot_rows: int | None = HOT_SESSION_ROWS,
+    hot_rows: int | None = CROWDED_CHUNK_ROWS,
     target_rows: int = CHUNK_TARGET_ROWS,
 ) -> tuple[DataFrame, list[str]]:
     """Distinct actions with sort keys ``_o1, _o2`` and chunk keys, one shuffle on (session, chunk).
 
-    Time order cuts sessions into ``chunk_seconds`` buckets, and sessions
-    above ``hot_rows`` actions into finer buckets of about ``target_rows``
-    actions; arrival order cuts by day and ``2**id_chunk_bits`` action ids.
+    Time order cuts sessions into ``chunk_seconds`` buckets, and buckets
+    above ``hot_rows`` actions into parts of about ``target_rows`` actions;
+    arrival order cuts by day and ``2**id_chunk_bits`` action ids.
     The deduplication and the window that follows both cluster on keys that
     contain the shuffle keys, so neither adds an exchange.
     """
     if order == TIME_ORDER:
         o1, o2 = F.col("action_time"), F.col("action_id")
-        step = F.lit(chunk_seconds)
+        t = F.unix_seconds(F.col("action_time"))
+        actions = actions.withColumn("_ca", F.floor(t / chunk_seconds).cast("bigint"))
+        chunks = {"_ca": F.col("_ca")}
         if hot_rows is not None:
-            hot = _hot_session_steps(actions, hot_rows, target_rows)
-            if hot is not None:
-                actions = actions.join(hot, "session_id", "left")
-                step = F.coalesce(F.col("_step"), F.lit(chunk_seconds))
-        chunks = {"_ca": F.floor(F.unix_seconds(F.col("action_time")) / step).cast("bigint")}
+            crowded = _crowded_chunk_steps(actions, hot_rows, target_rows)
+            if crowded is not None:
+                actions = actions.join(crowded, ["session_id", "_ca"], "left")
+                chunks["_cb"] = F.floor(t / F.col("_step")).cast("bigint")
     elif order == ARRIVAL_ORDER:
         o1, o2 = F.col("date"), F.col("action_id")
         chunks = {
@@ -176,7 +177,7 @@ def sequence_sessions(
     order: str = TIME_ORDER,
     chunk_seconds: int = 3600,
     id_chunk_bits: int = 20,
-    hot_rows: int | None = HOT_SESSION_ROWS,
+    hot_rows: int | None = CROWDED_CHUNK_ROWS,
     target_rows: int = CHUNK_TARGET_ROWS,
 ) -> DataFrame:
     """Distinct actions with their next page and 1-based position in the session.
@@ -207,7 +208,7 @@ def transition_counts_of(
     by_date: bool = False,
     chunk_seconds: int = 3600,
     id_chunk_bits: int = 20,
-    hot_rows: int | None = HOT_SESSION_ROWS,
+    hot_rows: int | None = CROWDED_CHUNK_ROWS,
     target_rows: int = CHUNK_TARGET_ROWS,
 ) -> DataFrame:
     """Transitions counted per (from_page, to_page), ``to_page`` NULL at a session end.
