@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests import builders
 from tests.compare import data_dir
 from visitlens import jobs
 from visitlens.operators import flows
 from visitlens.operators.filters import dedupe_actions
 from visitlens.operators.sequences import in_pieces
+from visitlens.plans.reports import counts_per_user
 
 BATCH_JOBS = [
     "top_categories", "category_counts", "daily_top_categories", "top_categories_by_area", "top_category_sessions",
@@ -62,3 +64,17 @@ def test_action_tables_stay_in_all_partitions_of_a_shuffle(spark):
         for df in (dedupe_actions(rows), in_pieces(rows, "action_id"), *[flows._chunked(rows, order, 3600, 20)[0] for order in (flows.TIME_ORDER, flows.ARRIVAL_ORDER)])
     ]
     assert used == [int(spark.conf.get("spark.sql.shuffle.partitions"))] * 4
+
+
+def _partitions_used(df):
+    return df.select(F.spark_partition_id().alias("p"), "user_id").groupBy("p").count().count()
+
+
+def _clicks_of_many_users(spark):
+    return builders.actions(spark, [
+        dict(action_id=i, user_id=i % 300, session_id="s", page_id=1, action_time="2025-06-03 10:00:00", click_category_id=i % 7, click_product_id=i % 50)
+        for i in range(900)])
+
+
+def test_counts_per_user_stay_in_all_partitions_of_a_shuffle(spark):
+    assert _partitions_used(counts_per_user(_clicks_of_many_users(spark))) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -23,7 +23,7 @@ from visitlens.operators.categories import (
 from visitlens.operators.filters import Conditions, dedupe_actions, filter_actions
 from visitlens.operators.flows import conversion_from_counts, page_conversion, transition_counts_of
 from visitlens.plans.tasks import task_flow_pairs
-from visitlens.session import checkpointed
+from visitlens.session import checkpointed, shuffle_partitions
 from visitlens.sources.sinks import ReportSink
 
 CATEGORY_TOP10 = "category_top10"
@@ -141,6 +141,19 @@ def _task_keys(parsed_tasks: DataFrame, edges) -> DataFrame:
     )
 
 
+def counts_per_user(actions: DataFrame, *keep: str) -> DataFrame:
+    """Actions counted per date, user, category, kind and the columns ``keep``.
+
+    These are nearly as many rows as actions, so they stay in all partitions of the shuffle.
+    """
+    return (
+        category_tokens(actions, "date", "user_id", *keep)
+        .repartition(shuffle_partitions(actions.sparkSession), "date", "user_id", "category_id")
+        .groupBy("date", "user_id", *keep, "category_id", "action")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def category_report_per_task(
     actions: DataFrame,
     users: DataFrame,
@@ -171,11 +184,7 @@ def category_report_per_task(
             }
         )
         seg_cols = ["_kw", "_city", "_cats"]
-    per_user = (
-        category_tokens(acts, "date", "user_id", *seg_cols)
-        .groupBy("date", "user_id", *seg_cols, "category_id", "action")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_user = counts_per_user(acts, *seg_cols)
     u = users.select(
         "user_id",
         "age",
