@@ -10,8 +10,10 @@ from tests.compare import data_dir
 from visitlens import jobs
 from visitlens.operators import flows
 from visitlens.operators.filters import dedupe_actions
+from visitlens.operators.recommend import interactions
 from visitlens.operators.sequences import in_pieces
 from visitlens.plans.reports import counts_per_user
+from visitlens.sources import schemas
 
 BATCH_JOBS = [
     "top_categories", "category_counts", "daily_top_categories", "top_categories_by_area", "top_category_sessions",
@@ -78,3 +80,8 @@ def _clicks_of_many_users(spark):
 
 def test_counts_per_user_stay_in_all_partitions_of_a_shuffle(spark):
     assert _partitions_used(counts_per_user(_clicks_of_many_users(spark))) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_interactions_stay_in_all_partitions_of_a_shuffle(spark):
+    products = spark.createDataFrame([(p, f"p{p}", None) for p in range(50)], schemas.PRODUCT_INFO)
+    assert _partitions_used(interactions(_clicks_of_many_users(spark), products)) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.actions import CLICK, ORDER, PAY, action_kind, id_tokens
 from visitlens.operators.filters import dedupe_actions
-from visitlens.session import checkpointed, shared_work_dir
+from visitlens.session import checkpointed, shared_work_dir, shuffle_partitions
 from visitlens.sources.tables import numbered_table
 
 
@@ -47,7 +47,8 @@ def interactions(actions: DataFrame, products: DataFrame, weights: Training = Tr
         F.array_distinct(F.transform(id_tokens(listed), lambda t: t.try_cast("bigint"))))
     weight = F.when(kind == CLICK, weights.click).when(kind == ORDER, weights.order).otherwise(weights.pay)
     touched = acts.select("user_id", weight.alias("weight"), F.explode(ids).alias("product_id"))
-    summed = touched.groupBy("user_id", "product_id").agg(F.sum("weight").alias("weight"))
+    apart = touched.repartition(shuffle_partitions(actions.sparkSession), "user_id", "product_id")  # nearly as many rows as actions
+    summed = apart.groupBy("user_id", "product_id").agg(F.sum("weight").alias("weight"))
     return summed.join(products.select("product_id").distinct(), "product_id", "left_semi").select("user_id", "product_id", "weight")
 
 
