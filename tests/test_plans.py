@@ -1,5 +1,6 @@
 """Plan shapes: no Python evaluation, no Cartesian or nested-loop joins, pruned scans."""
 
+import itertools
 import re
 
 import pytest
@@ -11,7 +12,7 @@ from visitlens import jobs
 from visitlens.operators import flows
 from visitlens.operators.filters import dedupe_actions
 from visitlens.operators.recommend import interactions
-from visitlens.operators.sequences import in_pieces
+from visitlens.operators.sequences import in_pieces, pattern_depth
 from visitlens.plans.reports import counts_per_user
 from visitlens.sources import schemas
 
@@ -85,3 +86,10 @@ def test_counts_per_user_stay_in_all_partitions_of_a_shuffle(spark):
 def test_interactions_stay_in_all_partitions_of_a_shuffle(spark):
     products = spark.createDataFrame([(p, f"p{p}", None) for p in range(50)], schemas.PRODUCT_INFO)
     assert _partitions_used(interactions(_clicks_of_many_users(spark), products)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_pattern_events_are_dealt_out_before_they_are_summed_up(spark):
+    """An aggregate next to the scan would sort a whole input split in memory."""
+    events = spark.range(100).select((F.col("id") % 3).alias("key"), F.struct("id").alias("at"), (F.col("id") % 3 + 1).cast("int").alias("step"))
+    from_the_scan = reversed(_plan(pattern_depth(events, ["key"], 3)).splitlines())
+    assert not [line for line in itertools.takewhile(lambda line: "Exchange" not in line, from_the_scan) if "Aggregate" in line]
