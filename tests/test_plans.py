@@ -11,6 +11,7 @@ from tests.compare import data_dir
 from visitlens import jobs
 from visitlens.operators import flows
 from visitlens.operators.filters import dedupe_actions
+from visitlens.operators.influence import until_payment
 from visitlens.operators.recommend import interactions
 from visitlens.operators.sequences import in_pieces, pattern_depth
 from visitlens.plans.reports import counts_per_user
@@ -93,3 +94,14 @@ def test_pattern_events_are_dealt_out_before_they_are_summed_up(spark):
     events = spark.range(100).select((F.col("id") % 3).alias("key"), F.struct("id").alias("at"), (F.col("id") % 3 + 1).cast("int").alias("step"))
     from_the_scan = reversed(_plan(pattern_depth(events, ["key"], 3)).splitlines())
     assert not [line for line in itertools.takewhile(lambda line: "Exchange" not in line, from_the_scan) if "Aggregate" in line]
+
+
+def test_a_busy_session_is_spread_when_its_payment_is_looked_up(spark):
+    rows = spark.range(400).select(
+        (F.col("id") % 1).cast("string").alias("session_id"), F.col("id").alias("action_id"), F.lit(1).cast("bigint").alias("page_id"),
+        F.timestamp_seconds(F.col("id") * 1800).cast("date").alias("date"), F.timestamp_seconds(F.col("id") * 1800).alias("action_time"))
+    paid = rows.where("action_id = 300").select("session_id", F.struct("action_time", "action_id").alias("_paid"))
+    until = until_payment(rows, paid)
+    assert sorted(r.action_id for r in until.collect()) == list(range(301))
+    used = until.select(F.spark_partition_id().alias("p"), "action_id").groupBy("p").count().count()
+    assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))

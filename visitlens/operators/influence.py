@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.actions import PAY, action_kind
 from visitlens.operators.flows import transition_counts_of
+from visitlens.session import shuffle_partitions
 
 
 def chances_without(starts: np.ndarray, steps: np.ndarray, paid: np.ndarray, left: np.ndarray) -> tuple[float, np.ndarray]:
@@ -26,6 +27,23 @@ def chances_without(starts: np.ndarray, steps: np.ndarray, paid: np.ndarray, lef
     return base, np.clip(base - (start @ visits) / np.diag(visits) * pays, 0, base)
 
 
+def until_payment(actions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Actions up to the moment ``_paid`` (action_time, action_id) of their session in ``payments``; all, if it has none.
+
+    A busy session has many actions but few hours.  Its payment is looked up for
+    each of its hours, so that its actions need not meet in one task.
+    """
+    hour = F.coalesce(F.floor(F.unix_seconds("action_time") / 3600), F.lit(-1))
+    timed = actions.select("session_id", "action_id", "page_id", "date", "action_time", hour.alias("_hour"))
+    paid = timed.select("session_id", "_hour").distinct().join(payments.select("session_id", "_paid"), "session_id")
+    return (
+        timed.repartition(shuffle_partitions(actions.sparkSession), "session_id", "_hour")
+        .join(paid, ["session_id", "_hour"], "left")
+        .where(F.col("_paid").isNull() | (F.struct("action_time", "action_id") <= F.col("_paid")))
+        .drop("_paid", "_hour")
+    )
+
+
 def page_payment_influence(actions: DataFrame) -> DataFrame:
     """Per page, the chance that a session ends in a payment, with it (base_chance) and without it (paid_chance).
 
@@ -36,9 +54,7 @@ def page_payment_influence(actions: DataFrame) -> DataFrame:
     spark = actions.sparkSession
     payments = actions.where(action_kind() == PAY).groupBy("session_id").agg(
         F.min(F.struct("action_time", "action_id")).alias("_paid"), F.min_by("page_id", F.struct("action_time", "action_id")).alias("_page"))
-    until = actions.join(payments.select("session_id", "_paid"), "session_id", "left").where(
-        F.col("_paid").isNull() | (F.struct("action_time", "action_id") <= F.col("_paid")))
-    counts = transition_counts_of(until.drop("_paid")).toArrow().to_pylist()
+    counts = transition_counts_of(until_payment(actions, payments)).toArrow().to_pylist()
     ends = payments.groupBy("_page").agg(F.count(F.lit(1)).alias("n")).collect()
     pages = sorted({r["from_page"] for r in counts})
     at = {page: i for i, page in enumerate(pages)}
