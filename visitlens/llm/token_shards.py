@@ -157,12 +157,10 @@ class CachedEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import AddedToken, Tokenizer
 
-        full = Tokenizer.from_str(definition)
-        merges = Tokenizer(full.model)  # shares the model, without normaliser and splitting
-        self.marked = []
-        for tokenizer in (merges, full):  # words hold no line break, so it can mark their ends
-            tokenizer.add_special_tokens([AddedToken("\n", normalized=False, special=True)])
-            self.marked.append((tokenizer, tokenizer.token_to_id("\n")))
+        self.full = Tokenizer.from_str(definition)
+        self.merges = self.full.model  # without normaliser and splitting
+        self.full.add_special_tokens([AddedToken("\n", normalized=False, special=True)])  # words hold no line break, so it can mark their ends
+        self.mark = self.full.token_to_id("\n")
         self.letters = _byte_letters()
         self.index, self.flat = WordIndex(), np.zeros(0, np.uint32)
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -179,12 +177,15 @@ class CachedEncoder:
                 at = other
             at[0].append(i)
             at[1].append(text)
-        flat = [np.zeros(0, np.uint32)]
-        for (tokenizer, mark), (_, texts) in zip(self.marked, (latin, other), strict=True):
-            lines = ["\n".join(texts[i : i + 1000]) + "\n" for i in range(0, len(texts), 1000)]
-            for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False):
-                ids = np.array(e.ids, np.int64)
-                flat.append(np.where(ids == mark, END_OF_WORD, ids).astype(np.uint32))
+        merged = []
+        for text in latin[1]:
+            merged += [token.id for token in self.merges.tokenize(text)]
+            merged.append(END_OF_WORD)
+        flat = [np.array(merged, np.uint32)]
+        lines = ["\n".join(other[1][i : i + 1000]) + "\n" for i in range(0, len(other[1]), 1000)]
+        for e in self.full.encode_batch_fast(lines, add_special_tokens=False):
+            ids = np.array(e.ids, np.int64)
+            flat.append(np.where(ids == self.mark, END_OF_WORD, ids).astype(np.uint32))
         ids = np.concatenate(flat)
         ends = np.flatnonzero(ids == END_OF_WORD)
         return np.array(latin[0] + other[0], np.int64), np.diff(ends, prepend=-1) - 1, ids[ids != END_OF_WORD]
