@@ -140,6 +140,32 @@ def test_pairs_among_texts_of_one_template_are_found(spark):
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == want
 
 
+def test_variants_of_one_text_are_not_all_compared(spark, monkeypatch):
+    """Made-up variants that share their few changes with many others, but are too different to be duplicates."""
+    rng = random.Random(4)
+    base = [f"t{i}" for i in range(300)]
+    texts = []
+    for _ in range(150):
+        ws = base.copy()
+        for at in rng.sample(range(0, 300, 6), 14):
+            ws[at] = f"new{rng.randrange(3)}"
+        texts += [" ".join(ws), " ".join([*ws[:-1], "end"])]
+    rows = [(1, i, i, t) for i, t in enumerate(texts)]
+    members = spark.createDataFrame(rows, "bucket bigint, id bigint, root bigint, text string")
+    compared, whole = [], links.similar_pairs
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return whole(pairs, *others)
+
+    monkeypatch.setattr(links, "similar_pairs", counted)
+    got = {tuple(r) for r in links.rare_shingle_links(members, 0.8, lambda a, b: links.shingle_jaccard(a, b) >= 0.8).collect()}
+    sets = [shingle_set(t) for t in texts]
+    want = {(i, j) for i in range(300) for j in range(i + 1, 300) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert got == want and len(want) >= 150
+    assert sum(compared) < 2 * len(want)
+
+
 def test_rows_standing_elsewhere(spark):
     rows = [(k, i) for k in range(400) for i in range(1 + (k % 5 == 0))] + [(7000, i) for i in range(3000)] + [(8000, 1)] * 9
     got = {tuple(r) for r in links.standing_elsewhere(spark.createDataFrame(rows, "key bigint, id bigint").repartition(7)).collect()}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitlens.llm.text import WordIndex, shingles, words
-from visitlens.session import checkpointed, new_run_dir
+from visitlens.session import checkpointed, new_run_dir, shuffle_partitions
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -146,6 +146,8 @@ def shingle_jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
 
 SLOTS = 1 << 20
 """Counters of shingle frequency, whatever the number of texts: 8 MB in each task."""
+PARITY = 8
+"""So many 64-bit columns hold the parities of a text's shingles."""
 
 
 def rare_shingle_links(members: DataFrame, threshold: float, similar: Callable) -> DataFrame:
@@ -158,6 +160,13 @@ def rare_shingle_links(members: DataFrame, threshold: float, similar: Callable)
     template shares is not among those of the shorter text, unless it makes up so
     much of the texts that they are similar and in one class already.  The order
     comes from hashed counters: collisions in them cost time, never links.
+
+    Many variants of one text share rare shingles without being similar.  So the
+    join also bounds from below in how many shingles two texts differ: all those
+    before their first common one, and of the rest at least as many as there are
+    slots that hold an odd number in one text and an even number in the other.
+    Only pairs that may differ little enough have their texts compared.  Texts of
+    thousands of words fill the slots, so for them the bound is weaker.
     """
     texts = stored(members.select("id", "root", "text").dropDuplicates(["id"]))
 
@@ -165,7 +174,7 @@ def rare_shingle_links(members: DataFrame, threshold: float, similar: Callable)
         index, total = WordIndex(), np.zeros(SLOTS, np.int64)
         for batch in batches:
             for text in batch["text"].cast(pa.binary()).to_pylist():
-                total += np.bincount((np.unique(shingles(words(text), index)) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+                np.add.at(total, (np.unique(shingles(words(text), index)) % np.uint64(SLOTS)).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
@@ -174,6 +183,11 @@ def rare_shingle_links(members: DataFrame, threshold: float, similar: Callable)
     often[counted["slot"].to_numpy()] = counted["n"].to_numpy()
     frequency = texts.sparkSession.sparkContext.broadcast(often)
 
+    parities = [f"odd{k}" for k in range(PARITY)]
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(32)).astype(np.int64) % (64 * PARITY)
+
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             index = WordIndex()
@@ -181,13 +195,25 @@ def rare_shingle_links(members: DataFrame, threshold: float, similar: Callable)
                 keys = np.unique(shingles(words(text), index))
                 n = len(keys)
                 long, short = (n - math.ceil(share * n - 1e-6) + 1 for share in (threshold, 2 * threshold / (1 + threshold)))
-                keys = keys[np.argsort(frequency.value[(keys % np.uint64(SLOTS)).astype(np.int64)], kind="stable")[:long]] if n else keys
+                if not n:
+                    continue
+                odd = np.packbits(np.bincount(slots(keys), minlength=64 * PARITY) & 1, bitorder="little").view(np.int64)
+                keys = keys[np.argsort(frequency.value[(keys % np.uint64(SLOTS)).astype(np.int64)], kind="stable")[:long]]
+                place, at = np.arange(len(keys)), slots(keys)
+                own = np.zeros((len(keys), PARITY), np.int64)
+                own[place, at // 64] = np.left_shift(np.int64(1), at % 64)
+                rest = odd ^ np.bitwise_xor.accumulate(own, axis=0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), *(pa.array(np.full(len(keys), x, np.int64)) for x in (doc, root, n)), pa.array(np.arange(len(keys)) < short)],
-                    ["shingle", "id", "root", "n", "early"])
-
-    keys = stored(texts.mapInArrow(prefixes, "shingle bigint, id bigint, root bigint, n bigint, early boolean"))
-    a, b = keys.where("early").alias("a"), keys.alias("b")
-    met = F.expr(f"a.shingle = b.shingle and a.root <> b.root and a.n <= b.n and a.n >= {threshold} * b.n - 1e-6")
+                    [pa.array(keys.view(np.int64)), *(pa.array(np.full(len(keys), x, np.int64)) for x in (doc, root, n)), pa.array(place),
+                     pa.array(place < short), *map(pa.array, np.ascontiguousarray(rest.T))], ["shingle", "id", "root", "n", "place", "early", *parities])
+
+    keys = stored(texts.mapInArrow(prefixes, "shingle bigint, id bigint, root bigint, n bigint, place bigint, early boolean, " + ", ".join(
+        f"{p} bigint" for p in parities)))
+    # Their rows are few for the work they cause, so adaptive execution would join them all in one task.
+    dealt = keys.repartition(shuffle_partitions(keys.sparkSession), "shingle")
+    a, b = dealt.where("early").alias("a"), dealt.alias("b")
+    differ = " + ".join(["a.place + b.place", *(f"bit_count(a.{p} ^ b.{p})" for p in parities)])
+    met = F.expr(f"a.shingle = b.shingle and a.root <> b.root and a.n <= b.n and a.n >= {threshold} * b.n - 1e-6"
+                 f" and {differ} <= {(1 - threshold) / (1 + threshold)} * (a.n + b.n) + 1e-6")
     pairs = a.join(b, met).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
     return similar_pairs(pairs, texts, similar)
