@@ -105,3 +105,20 @@ def test_a_busy_session_is_spread_when_its_payment_is_looked_up(spark):
     assert sorted(r.action_id for r in until.collect()) == list(range(301))
     used = until.select(F.spark_partition_id().alias("p"), "action_id").groupBy("p").count().count()
     assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_what_a_user_does_within_minutes_is_deduplicated_together(spark):
+    """Counts per user then shrink before they are shuffled; a busy user still fills many partitions."""
+    rows = builders.actions(spark, [
+        dict(action_id=u * 100 + i, user_id=u, session_id="s", page_id=1, action_time=f"2025-06-03 {i % 24:02d}:0{i % 5}:00")
+        for u in range(4) for i in range(96)])
+    once = dedupe_actions(rows.unionAll(rows), "user_id", "action_time", keep_near=True)
+    assert once.count() == 4 * 96
+    parts = once.select("user_id", F.hour("action_time").alias("hour"), F.spark_partition_id().alias("part")).distinct().collect()
+    assert len(parts) == 4 * 24
+    assert len({r.part for r in parts if r.user_id == 0}) > 4
+
+
+def test_visits_read_the_actions_once(spark):
+    """Numbering the visits needs only the stored sums per session."""
+    assert "FileScan" not in _plan(jobs.visits_by_inactivity(spark, data_dir("sf0.001")))

@@ -1,7 +1,9 @@
 import collections
 
+from tests import builders
 from tests.conftest import data_root
 from visitlens import jobs
+from visitlens.operators.users import visits_by_inactivity
 
 
 def most(counts):
@@ -33,3 +35,16 @@ def test_profiles_equal_counting_row_by_row(spark):
         assert (str(r.last_active) if rows else r.last_active) == max((a.date for a in rows), default=None)
         assert tuple(r)[5:] == (len({a.session_id for a in rows}), len(orders), len(paid), most(collections.Counter(a.city_id for a in rows)),
                                 most(collections.Counter(a.click_category_id for a in clicks)), sum(ad.values()), most(ad))
+
+
+def test_visits_leave_out_actions_without_user_or_time(spark):
+    # Actions made up for the test: a delivery that comes twice, a missing session, user and time.
+    rows = builders.actions(spark, [
+        dict(action_id=i, user_id=user, session_id=session, page_id=1, action_time=time, date="2025-06-03")
+        for i, user, session, time in (
+            (1, 1, "a", "2025-06-03 23:50:00"), (1, 1, "a", "2025-06-03 23:50:00"), (2, 1, None, "2025-06-04 00:20:00"),
+            (3, 1, "a", "2025-06-04 00:50:01"), (4, None, "b", "2025-06-03 10:00:00"), (5, 1, "a", None), (6, 2, "c", None))])
+    visits = visits_by_inactivity(rows)
+    got = sorted(tuple(r) for r in visits.withColumns({c: visits[c].cast("string") for c in ("start_time", "end_time")}).collect())
+    assert got == [(1, 1, "2025-06-03 23:50:00", "2025-06-04 00:20:00", 2, 2), (1, 2, "2025-06-04 00:50:01", "2025-06-04 00:50:01", 1, 1)]
+    assert visits_by_inactivity(rows.limit(0)).count() == 0

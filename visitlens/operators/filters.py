visits_by_inactivity: shuffle a user's actions together and read them once

Symptom: finding visits shuffled ten times as many bytes as the action table has, and read the table twice.
Evidence: on 5.06 million actions (0.08 GB) 775 MB were shuffled and 10.1 million rows read. Actions were dealt out by action id, which parts the actions of a session, so their session ids neither compress nor add up before the next shuffle; the sums per session were then computed twice.
Fix: duplicates are removed with a user's actions of the same five minutes in one partition, and the sums per session are stored and used for both steps. Visits are the same, and actions without a user still belong to none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 563 s, shuffle 10.91 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.49 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3642 -> 2014 s, shuffle 65.59 -> 15.56 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 2.97 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 705 -> 512 MB; with hot keys, at 1 GB of input CPU 867 -> 556 s, shuffle 11.26 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.49 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -39,7 +39,11 @@ class Conditions:
     category_ids: Sequence[str] = field(default_factory=tuple)
 
 
-def dedupe_actions(actions: DataFrame, *columns: str) -> DataFrame:
+NEAR_SECONDS = 300
+"""Length of the slices of time in which a user's actions are kept together; short, so that a busy user fills many."""
+
+
+def dedupe_actions(actions: DataFrame, *columns: str, keep_near: bool = False) -> DataFrame:
     """One row per ``action_id``: rows sharing it are identical redeliveries.
 
     Because copies are identical, ``distinct()`` over the columns a query
@@ -51,11 +55,20 @@ def dedupe_actions(actions: DataFrame, *columns: str) -> DataFrame:
     map-side pass to pay off); that partitioning already clusters every
     copy together, so the aggregate adds no second exchange, and it is even
     however skewed sessions, users or pages are.
+
+    With ``keep_near`` (``user_id`` and ``action_time`` must be kept), what a
+    user does within a few minutes stays together.  Session ids, most of a
+    row's bytes, then repeat side by side and compress well, and counts per
+    user or session shrink before they are shuffled.
     """
     if columns:
         keep = list(dict.fromkeys(["action_id", *columns]))
         actions = actions.select(*keep)
-    return actions.repartition(shuffle_partitions(actions.sparkSession), "action_id").distinct()
+    parts = shuffle_partitions(actions.sparkSession)
+    if keep_near:
+        near = F.coalesce(F.floor(F.unix_seconds("action_time") / NEAR_SECONDS), F.col("action_id"))
+        return actions.withColumn("_near", near).repartition(parts, "user_id", "_near").distinct().drop("_near")
+    return actions.repartition(parts, "action_id").distinct()
 
 
 def filter_dates(actions: DataFrame, start_date=None, end_date=None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.actions import CLICK, ORDER, PAY, action_kind, id_tokens
 from visitlens.operators.filters import dedupe_actions
+from visitlens.session import checkpointed
 
 
 def user_retention(actions: DataFrame) -> DataFrame:
@@ -27,13 +28,15 @@ def visits_by_inactivity(actions: DataFrame, gap_minutes: int = 30) -> DataFrame
 
     No pause inside a slot of that length can be too long, so a slot is summed
     up by its first and last action, and only slots are put in order.  A user
-    has as many of them as the calendar, not as they have actions.
+    has as many of them as the calendar, not as they have actions.  The sums
+    are stored, as they are needed twice.  Actions without a user are in no visit.
     """
     gap = gap_minutes * 60
     second = F.unix_seconds("action_time")
-    acts = dedupe_actions(actions.where(F.col("action_time").isNotNull()), "user_id", "session_id", "action_time")
-    per_session = acts.groupBy("user_id", F.floor(second / gap).alias("slot"), "session_id").agg(
-        F.min("action_time").alias("start_time"), F.max("action_time").alias("end_time"), F.count(F.lit(1)).alias("actions"))
+    known = actions.where(F.col("action_time").isNotNull() & F.col("user_id").isNotNull())
+    acts = dedupe_actions(known, "user_id", "session_id", "action_time", keep_near=True)
+    per_session = checkpointed(acts.groupBy("user_id", F.floor(second / gap).alias("slot"), "session_id").agg(
+        F.min("action_time").alias("start_time"), F.max("action_time").alias("end_time"), F.count(F.lit(1)).alias("actions")))
     slots = per_session.groupBy("user_id", "slot").agg(F.min("start_time").alias("_start"), F.max("end_time").alias("_end"))
     in_time = Window.partitionBy("user_id").orderBy("slot")
     pause = F.unix_seconds("_start") - F.unix_seconds(F.lag("_end").over(in_time))
