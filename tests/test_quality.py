@@ -1,6 +1,7 @@
 """Validation, duplicates, session statistics, approximate counts and generated data."""
 
 import collections
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,24 @@ def test_validation_reasons(spark):
     assert got == [(2, "unknown_user"), (3, "unknown_city"), (4, "unknown_product"), (5, "bad_list"), (6, "date_mismatch")]
 
 
+def test_validation_of_repeated_rows_and_missing_values(spark):
+    # Actions made up for the test: each comes twice, without a user, a time or a city.
+    full = dict(user_id=1, session_id="s", page_id=1, action_time="2025-06-02 10:00:00", date="2025-06-02", city_id=1)
+    acts = builders.actions(spark, [full | {"action_id": i, missing: None} for i, missing in enumerate(("user_id", "action_time", "city_id", "session_id"), 1)])
+    users = builders.users(spark, [(1, 30, "student", "male"), (1, 30, "student", "male")])
+    cities = spark.createDataFrame([(1, "c", "north")], "city_id bigint, city_name string, area string")
+    products = spark.createDataFrame([(5, "p", "first_party")], "product_id bigint, product_name string, extend_info string")
+    got = sorted(tuple(r) for r in quality.validate_visit_actions(acts.unionAll(acts), users, cities, products).collect())
+    assert got == [(1, "unknown_user"), (2, "date_mismatch"), (3, "unknown_city")]
+
+
+def test_validation_shuffles_neighbouring_actions_together(spark):
+    """Whole rows are shuffled, and those of one session compress well side by side."""
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    checked = quality.action_problems(wh.visit_actions(), wh.users(), wh.cities(), wh.products())
+    assert re.search(r"hashpartitioning\(user_id#\d+L, _near", checked._jdf.queryExecution().executedPlan().toString())
+
+
 def test_duplicate_users(spark):
     users = builders.users(spark, [(1, 30, "a", "m"), (1, 30, "a", "m"), (2, 30, "a", "m"), (2, None, "a", "m"), (3, 1, "x", "y")])
     got = sorted(tuple(r) for r in quality.duplicate_user_report(users).collect())

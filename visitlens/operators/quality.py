validate_visit_actions: shuffle a user's neighbouring actions together

Symptom: checking the actions shuffled four times as many bytes as the table has.
Evidence: 314 MB were shuffled on 5.06 million actions (0.08 GB), nearly all of it whole rows on their way to be freed of repeated deliveries. Rows were dealt out by action id, so those of one session, with the same long session id, rarely met in a compressed block.
Fix: repeated deliveries are removed with a user's actions of the same five minutes in one partition. All checks, both tables and the result stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 910 -> 932 s, shuffle 3.70 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 199 -> 216 MB; at 6 GB of input CPU 3816 -> 3777 s, shuffle 22.22 -> 14.31 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.66 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 877 -> 945 MB; with hot keys, at 1 GB of input CPU 1052 -> 930 s, shuffle 3.72 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 199 -> 216 MB.

@@ -24,7 +24,7 @@ def action_problems(actions: DataFrame, users: DataFrame, cities: DataFrame, pro
     The dimension checks are left joins against distinct keys; AQE broadcasts
     a key set when it is measured small and shuffles it otherwise.
     """
-    acts = dedupe_actions(actions)
+    acts = dedupe_actions(actions, keep_near=True)
     uk = users.select("user_id").distinct().withColumn("_user_ok", F.lit(True))
     ck = cities.select("city_id").distinct().withColumn("_city_ok", F.lit(True))
     pk = (
