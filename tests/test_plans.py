@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,13 @@ def test_what_a_user_does_within_minutes_is_deduplicated_together(spark):
 def test_visits_read_the_actions_once(spark):
     """Numbering the visits needs only the stored sums per session."""
     assert "FileScan" not in _plan(jobs.visits_by_inactivity(spark, data_dir("sf0.001")))
+
+
+def test_preview_shows_the_first_rows_of_the_sorted_table(spark, monkeypatch):
+    """They are not looked for in the whole table again."""
+    shown = []
+    monkeypatch.setattr(type(spark.range(1)), "show", lambda df, rows: shown.append(df.limit(rows)))
+    numbered = jobs.preview_table(spark, data_dir("sf0.001"), rows=30, database=f"preview_{uuid.uuid4().hex[:8]}")
+    assert [("FileScan" in _plan(df), "Aggregate" in _plan(df)) for df in shown] == [(False, False)] + [(True, False)] * 3
+    first = numbered.where("position <= 30").orderBy("position").drop("position").collect()
+    assert len(first) == 30 and shown[0].collect() == first == sorted(first, key=lambda r: (r.action_id, r.date))

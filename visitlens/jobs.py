@@ -337,10 +337,14 @@ def preview_table(spark, data_dir, table="user_visit_action", rows=100, database
     """Loads the warehouse, prints the first rows of each table and returns one table in key order."""
     pin_utc(spark)
     warehouse.load_warehouse(spark, database, data_dir, location=new_run_dir(spark, "preview"))
+    numbered = numbered_table(spark.table(f"`{database}`.`{table}`"))
     for name in warehouse.WAREHOUSE_TABLES:
-        loaded = spark.table(f"`{database}`.`{name}`")
-        loaded.orderBy(*loaded.columns).show(rows)
-    return numbered_table(spark.table(f"`{database}`.`{table}`"))
+        if name == table:  # its rows are in order by now, so only the first are read
+            numbered.drop("position").show(rows)
+        else:
+            loaded = spark.table(f"`{database}`.`{name}`")
+            loaded.orderBy(*loaded.columns).show(rows)
+    return numbered
 
 
 def write_actions_by_date(spark, data_dir) -> DataFrame:

@@ -85,14 +85,15 @@ def numbered_table(df: DataFrame) -> DataFrame:
     """All rows in the order of their columns, with their ``position`` from 1.
 
     Rows are range-partitioned and sorted; each partition then starts where the
-    ones before it end, so no task sees the whole table.
+    ones before it end, so no task sees the whole table.  Sorted rows and ends
+    are stored: reading the first rows of the result reads no others.
     """
     order = [F.col(c) for c in df.columns]
     rows = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()))
     part = F.shiftright("_row", 33)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select(
-        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    offsets = checkpointed(rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
     position = F.col("_before") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)) + 1
     return rows.join(F.broadcast(offsets), part == F.col("_part")).select(position.alias("position"), *df.columns)
 
